@@ -11,8 +11,10 @@ RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
 # Class token that marks a star-rating element; it is not a rating word.
 STAR_RATING_CLASS = "star-rating"
 
-# Leading or trailing Unicode white space (separators included, e.g. U+00A0).
-_EDGE_WHITESPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space as Python's str.strip() sees it: ASCII white space, Unicode
+# separators (e.g. U+00A0), the information separators U+001C..U+001F and U+0085.
+_WHITESPACE = r"[\s\p{Z}\u001C-\u001F\u0085]"
+_EDGE_WHITESPACE = rf"^{_WHITESPACE}+|{_WHITESPACE}+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -54,7 +56,7 @@ def rating_from_class(c: str | Column) -> Column:
     """Rating word from a class attribute: its second white-space separated
     token with ``star-rating`` removed and surrounding white space stripped.
     Fewer than two tokens gives null."""
-    tokens = F.split(strip_whitespace(c), r"[\s\p{Z}]+")
+    tokens = F.split(strip_whitespace(c), rf"{_WHITESPACE}+")
     second = F.try_element_at(tokens, F.lit(2))
     return strip_whitespace(F.replace(second, F.lit(STAR_RATING_CLASS), F.lit("")))
 
