@@ -41,6 +41,16 @@ def rename_if_absent(df: DataFrame, old: str, new: str) -> DataFrame:
     return df.toDF(*[new if n == old else n for n in names])
 
 
+def select_exact(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Select columns by exact, case-sensitive name, even when the session
+    resolves names case-insensitively and another column differs only in
+    case."""
+    current = df.columns
+    positions = [current.index(n) for n in names]
+    numbered = df.toDF(*[f"__c{i}" for i in range(len(current))])
+    return numbered.select(*[F.col(f"__c{p}").alias(n) for p, n in zip(positions, names)])
+
+
 def when_present(df: DataFrame, column: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` only when ``column`` exists; otherwise pass ``df`` through.
 

@@ -75,6 +75,13 @@ def clean_web_lenient(raw: DataFrame) -> DataFrame:
     return when_present(df, "availability", lambda d: d.filter(F.col("availability").isNotNull()))
 
 
+def clean_optional_fields(raw: DataFrame) -> DataFrame:
+    """Parse ``price`` and require ``availability``, each only when the input
+    has that column."""
+    df = when_present(raw, "price", lambda d: d.withColumn("price", parse_price("price")))
+    return when_present(df, "availability", lambda d: d.filter(F.col("availability").isNotNull()))
+
+
 def _web(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_records")
 
@@ -293,4 +300,24 @@ AVAILABILITY_STRIPPING_SQL = (
 
 RATING_MAPPING_SQL = f"SELECT rating AS rating_word, {RATING_SQL} AS rating FROM web_records"
 
+LENIENT_WEB_FLOW_SQL = f"""
+SELECT *, CAST(scraped_at_ts AS DATE) AS scraped_date FROM (
+  SELECT availability, {PRICE_SQL} AS price, product_page_url, rating, scraped_at, title,
+         {SCRAPED_AT_SQL} AS scraped_at_ts
+  FROM web_records
+  WHERE title IS NOT NULL AND coalesce({PRICE_SQL} > 0, false) AND availability IS NOT NULL)
+""".replace("SELECT *, CAST", "SELECT availability, price, product_page_url, rating, scraped_at, title, CAST")
+
+RENAMED_TITLE_SQL = """
+SELECT 'A' AS variant, title, product_page_url, ingest_date FROM web_records
+UNION ALL SELECT 'B', title, product_page_url, ingest_date FROM web_records
+"""
+
+OPTIONAL_FIELDS_SQL = f"""
+SELECT 'full' AS variant, title, {PRICE_SQL} AS price, availability, product_page_url, ingest_date
+FROM web_records WHERE availability IS NOT NULL
+UNION ALL
+SELECT 'slim', title, {PRICE_SQL}, CAST(NULL AS VARCHAR), product_page_url, ingest_date FROM web_records
+"""
+
 CAPTURE_TIME_PARSING_SQL = f"SELECT scraped_at AS scraped_text, {SCRAPED_AT_SQL} AS scraped_at FROM web_records"
