@@ -65,7 +65,7 @@ def quality_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def quality_by_group(df: DataFrame, rules: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     """Per group of ``by``: raw rows, valid rows and distinct invalid rows.
 
-    Distinct rows are judged within their group (the ``by`` columns take part
+    Distinct rows are counted within their group (the ``by`` columns take part
     in the comparison).
     """
     by = list(by)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folio.functions import capture_date, capture_text, rating_from_class
 from folio.functions.temporal import logical_run_time

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import normalize_code, run_timestamp, trim_spaces
@@ -38,6 +38,10 @@ BOOK_TYPES = {
 # Inclusive range of acceptable book ratings.
 RATING_RANGE = (1, 5)
 
+# Fact rows per dimension key from which a lookup key may be salted
+# explicitly; by default adaptive execution splits skewed join partitions.
+HOT_KEY_ROWS = 5_000_000
+
 ENRICHED_COLUMNS = [
     "book_id",
     "title",
@@ -83,34 +87,53 @@ def clean_books(book_snaps: DataFrame) -> DataFrame:
     return newest.select("book_id", "title", "price", "rating", "stock", "author_id", "category_id", "created_at")
 
 
-def star_join(books: DataFrame, authors: DataFrame, categories: DataFrame) -> DataFrame:
-    """Clean books left-joined to clean authors, then to clean categories."""
+def star_join(
+    books: DataFrame, authors: DataFrame, categories: DataFrame, hot_key_rows: int | None = None
+) -> DataFrame:
+    """Clean books left-joined to clean authors, then to clean categories.
+    With ``hot_key_rows`` (for example ``HOT_KEY_ROWS``), keys referenced by
+    that many books or more are salted explicitly."""
     return star_lookup(
         books,
         [
             (authors, "author_id", {"name": "author_name", "country": "author_country"}),
             (categories, "category_id", {"category_name": "category_name"}),
         ],
+        hot_key_rows=hot_key_rows,
     )
 
 
-def enrich_books(books: DataFrame, authors: DataFrame, categories: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def enrich_books(
+    books: DataFrame,
+    authors: DataFrame,
+    categories: DataFrame,
+    run_ts: dt.datetime | Column,
+    hot_key_rows: int | None = None,
+) -> DataFrame:
     """One row per clean book with author and category attributes, a
-    completeness flag and the run's audit time."""
-    joined = star_join(books, authors, categories)
+    completeness flag and the run's audit time (a fixed instant, or a column
+    that is constant over the run)."""
+    joined = star_join(books, authors, categories, hot_key_rows)
+    stamp = run_ts if isinstance(run_ts, Column) else run_timestamp(run_ts)
     return joined.withColumns(
         {
             "data_quality": completeness(["author_name", "category_name"]),
-            "transform_timestamp": run_timestamp(run_ts),
+            "transform_timestamp": stamp,
         }
     ).select(*ENRICHED_COLUMNS)
 
 
-def default_run_time(*histories: DataFrame) -> dt.datetime:
-    """Logical run time of a batch over snapshot histories (see
-    ``logical_run_time``)."""
-    newest = newest_date(list(histories))
-    return logical_run_time(newest or dt.date(1970, 1, 1))
+def default_run_time(*histories: DataFrame) -> Column:
+    """Logical run time of a batch over snapshot histories: midnight UTC
+    after the newest snapshot day.
+
+    It is computed inside the query, as scalar subqueries over the day
+    column, so no separate job runs; being derived from the data, it is the
+    same for every action and destination of the run.
+    """
+    days = [h.select(F.max("ingest_date")).scalar() for h in histories]
+    newest = days[0] if len(days) == 1 else F.greatest(*days)
+    return F.timestamp_seconds((F.unix_date(newest) + 1) * F.lit(86_400))
 
 
 def enrich_histories(
@@ -154,7 +177,8 @@ def books_with_authors(spark: SparkSession, root: str) -> DataFrame:
     """Clean books left-joined to clean authors: one row per clean book."""
     books = cleaned_books(spark, root)
     authors = cleaned_authors(spark, root)
-    return star_lookup(books, [(authors, "author_id", {"name": "author_name", "country": "author_country"})]).select(
+    author_columns = {"name": "author_name", "country": "author_country"}
+    return star_lookup(books, [(authors, "author_id", author_columns)]).select(
         "book_id", "author_id", "author_name", "author_country"
     )
 

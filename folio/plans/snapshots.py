@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import normalize_code, run_timestamp, trim_spaces
-from folio.functions.temporal import logical_run_time
 from folio.operators.history import change_log, latest_state, restrict_days, value_periods
 from folio.operators.shaping import cast_columns, newest_per_key, preview, project
-from folio.plans.relational import BOOK_TYPES
-from folio.sources.tables import newest_date, read_table
+from folio.plans.relational import BOOK_TYPES, default_run_time
+from folio.sources.tables import read_table
 
 # Source tables of the relational flow: the snapshot table and its name in
 # reports.
@@ -89,9 +88,8 @@ def author_history(
 def audit_stamps(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Every book snapshot row stamped with the run's transform time."""
     books = _books(spark, root)
-    if run_ts is None:
-        run_ts = logical_run_time(newest_date([books]) or dt.date(1970, 1, 1))
-    return books.select("book_id", "ingest_date", run_timestamp(run_ts).alias("transform_timestamp"))
+    stamp = default_run_time(books) if run_ts is None else run_timestamp(run_ts)
+    return books.select("book_id", "ingest_date", stamp.alias("transform_timestamp"))
 
 
 def latest_book_state(spark: SparkSession, root: str) -> DataFrame:

@@ -223,14 +223,14 @@ FROM web_records
 
 TYPED_WEB_BY_DAY_SQL = TYPED_WEB_SQL.replace("title\nFROM", "title, ingest_date\nFROM")
 
-_VALID = (
+VALID_WEB_RULE_SQL = (
     "coalesce(title IS NOT NULL AND price IS NOT NULL AND price > 0 AND rating BETWEEN 1 AND 5"
     " AND scraped_at IS NOT NULL, false)"
 )
 
-VALID_WEB_SQL = f"SELECT * FROM ({TYPED_WEB_SQL}) WHERE {_VALID}"
+VALID_WEB_SQL = f"SELECT * FROM ({TYPED_WEB_SQL}) WHERE {VALID_WEB_RULE_SQL}"
 
-INVALID_WEB_SQL = f"SELECT DISTINCT * FROM ({TYPED_WEB_SQL}) WHERE NOT {_VALID}"
+INVALID_WEB_SQL = f"SELECT DISTINCT * FROM ({TYPED_WEB_SQL}) WHERE NOT {VALID_WEB_RULE_SQL}"
 
 WEB_QUALITY_COUNTS_SQL = f"""
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM web_records) AS raw_rows,
@@ -243,10 +243,10 @@ WEB_QUALITY_BY_DAY_SQL = f"""
 WITH t AS ({TYPED_WEB_BY_DAY_SQL})
 SELECT d.ingest_date, d.raw_rows, d.valid_rows, coalesce(i.invalid_rows, 0) AS invalid_rows
 FROM (SELECT ingest_date, CAST(count(*) AS BIGINT) AS raw_rows,
-             CAST(count(*) FILTER (WHERE {_VALID}) AS BIGINT) AS valid_rows
+             CAST(count(*) FILTER (WHERE {VALID_WEB_RULE_SQL}) AS BIGINT) AS valid_rows
       FROM t GROUP BY ingest_date) d
 LEFT JOIN (SELECT ingest_date, CAST(count(*) AS BIGINT) AS invalid_rows
-           FROM (SELECT DISTINCT * FROM t WHERE NOT {_VALID}) GROUP BY ingest_date) i
+           FROM (SELECT DISTINCT * FROM t WHERE NOT {VALID_WEB_RULE_SQL}) GROUP BY ingest_date) i
   ON d.ingest_date = i.ingest_date
 """
 
@@ -270,7 +270,7 @@ SELECT product_page_url, title, price, availability, rating, scraped_at, ingest_
   SELECT *, row_number() OVER (PARTITION BY product_page_url
       ORDER BY scraped_at DESC, ingest_date DESC, price ASC NULLS FIRST, title ASC NULLS FIRST,
                availability ASC NULLS FIRST, rating ASC NULLS FIRST) AS rn
-  FROM ({TYPED_WEB_BY_DAY_SQL}) WHERE {_VALID} AND product_page_url IS NOT NULL)
+  FROM ({TYPED_WEB_BY_DAY_SQL}) WHERE {VALID_WEB_RULE_SQL} AND product_page_url IS NOT NULL)
 WHERE rn = 1
 """
 

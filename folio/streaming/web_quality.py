@@ -26,7 +26,7 @@ def start_web_quality_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Type and judge a stream of raw web records.
+    """Type and check a stream of raw web records.
 
     Each micro-batch writes its valid rows, its invalid rows and one row of
     counts into folders keyed by batch id; a replayed batch (after a restart)

@@ -169,3 +169,15 @@ def test_quantiles_and_distinct_estimates(spark):
     for g in ("a", "b"):
         exact = len({v for k, v in rows if k == g})
         assert abs(est[g] - exact) <= 0.05 * exact
+
+
+def test_salted_lookup_equals_plain_lookup(spark):
+    rnd = random.Random(11)
+    facts = spark.createDataFrame(
+        [(i, 1 if rnd.random() < 0.4 else rnd.choice([2, 3, None, 99])) for i in range(3000)], "id int, k int"
+    )
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k int, name string")
+    plain = left_lookup(facts, dim, "k", {"name": "dim_name"})
+    salted = left_lookup(facts, dim, "k", {"name": "dim_name"}, hot_key_rows=500, salt_buckets=8)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
