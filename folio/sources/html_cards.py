@@ -112,12 +112,26 @@ def rating_word(class_text: str | None) -> str | None:
 
 
 def card_fields(card: Element) -> dict:
-    """Fields of one card; ``complete`` is False when any is missing."""
-    h3 = card.find(lambda e: e.tag == "h3")
+    """Fields of one card; ``complete`` is False when any is missing.
+
+    One walk over the card finds the first ``h3``, the first ``p`` and the
+    first elements with the price and availability classes.
+    """
+    h3 = first_p = price = avail = None
+    for e in card.descendants():
+        if h3 is None and e.tag == "h3":
+            h3 = e
+        if first_p is None and e.tag == "p":
+            first_p = e
+        if (price is None or avail is None) and "class" in e.attrs:
+            classes = e.classes()
+            if price is None and PRICE_CLASS in classes:
+                price = e
+            if avail is None and AVAILABILITY_CLASS in classes:
+                avail = e
+        if h3 is not None and first_p is not None and price is not None and avail is not None:
+            break
     link = h3.find(lambda e: e.tag == "a") if h3 is not None else None
-    price = card.find(lambda e: PRICE_CLASS in e.classes())
-    avail = card.find(lambda e: AVAILABILITY_CLASS in e.classes())
-    first_p = card.find(lambda e: e.tag == "p")
     class_text = first_p.attrs.get("class") if first_p is not None else None
     out = {
         "title": link.attrs.get("title") if link is not None else None,
