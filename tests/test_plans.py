@@ -82,3 +82,26 @@ def test_as_of_newest_day_equals_enrichment(spark):
     a = relational.enriched_books_as_of(spark, root, newest, run_ts)
     b = relational.enriched_books(spark, root, run_ts)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+ANSI_SENSITIVE = [
+    "clean_books",
+    "enriched_books",
+    "typed_web_records",
+    "invalid_web_records",
+    "cleaned_catalog",
+    "year_bounding",
+    "typed_books",
+    "web_latest_per_product",
+]
+
+
+@pytest.mark.parametrize("name", ANSI_SENSITIVE)
+def test_job_same_without_ansi(spark, name):
+    job, sql = PAIRS[name]
+    root = data_root("odd")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(job(spark, root), root, sql)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
