@@ -37,3 +37,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory()]

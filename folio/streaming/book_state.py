@@ -1,12 +1,19 @@
 """Current book table kept up to date from a stream of daily snapshots.
 
-The keyed target is stored merge-on-read: every micro-batch appends its
-newest row per book to a change log folder keyed by batch id (a replayed
-batch overwrites its own folder), and the current state is the newest row
-per book over the log.  Because "newest by snapshot day" is idempotent and
-order-free, replays and duplicate deliveries change nothing.  A ``base``
-folder, when present, holds a compacted earlier state and is merged the same
-way.
+The keyed target is stored merge-on-read:
+
+* every micro-batch appends its newest row per book to ``log/batch_id=<n>``
+  (a replayed batch overwrites its own folder),
+* ``compact`` folds everything up to batch ``n`` into
+  ``base/covered=<n>``,
+* the current state is the newest row per book over the newest committed
+  base and the log batches after it.
+
+"Newest by snapshot day" is idempotent and order-free, so replays and
+duplicate deliveries change nothing.  A base counts only once its write
+committed (Spark's ``_SUCCESS`` marker), so a compaction stopped midway is
+ignored.  Old folders are never deleted here; log batches covered by a base
+are pruned from reads by their partition value.
 """
 
 from __future__ import annotations
@@ -17,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folio.operators.shaping import newest_per_key
 from folio.sinks.snapshots import write_partitions
-from folio.sinks.storage import exists
+from folio.sinks.storage import exists, list_folders
 
 BATCH_COLUMN = "batch_id"
+COVERED_PREFIX = "covered="
 
 
 def start_upsert_stream(
@@ -41,17 +49,52 @@ def start_upsert_stream(
     return writer.start()
 
 
-def current_state(
-    spark: SparkSession, target: str, key: str = "book_id", date_column: str = "ingest_date"
-) -> DataFrame:
-    """One row per key: its row from the newest snapshot day seen, with that
-    day as ``last_seen_date``."""
+def _latest_base(spark: SparkSession, target: str) -> int | None:
+    covered = [
+        int(name[len(COVERED_PREFIX):])
+        for name in list_folders(spark, f"{target}/base")
+        if name.startswith(COVERED_PREFIX) and exists(spark, f"{target}/base/{name}/_SUCCESS")
+    ]
+    return max(covered) if covered else None
+
+
+def _merged(spark: SparkSession, target: str, key: str, date_column: str) -> tuple[DataFrame, int | None]:
+    """Newest row per key (day column kept) and the last log batch included."""
+    covered = _latest_base(spark, target)
     parts = []
-    if exists(spark, f"{target}/base"):
-        parts.append(spark.read.parquet(f"{target}/base"))
+    if covered is not None:
+        parts.append(spark.read.parquet(f"{target}/base/{COVERED_PREFIX}{covered}"))
+    last = covered
     if exists(spark, f"{target}/log"):
-        parts.append(spark.read.parquet(f"{target}/log").drop(BATCH_COLUMN))
+        log = spark.read.parquet(f"{target}/log")
+        if covered is not None:
+            log = log.filter(F.col(BATCH_COLUMN) > covered)
+        newest_batch = log.agg(F.max(BATCH_COLUMN)).first()[0]
+        if newest_batch is not None:
+            last = newest_batch
+        parts.append(log.drop(BATCH_COLUMN))
+    if not parts:
+        raise FileNotFoundError(f"no keyed state under {target}")
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return newest_per_key(merged, [key], date_column).withColumnRenamed(date_column, "last_seen_date")
+    return newest_per_key(merged, [key], date_column), last
+
+
+def current_state(
+    spark: SparkSession, target: str, key: str = "book_id", date_column: str = "ingest_date"
+) -> DataFrame:
+    """One row per key: its row from the newest snapshot day seen, with that
+    day as ``last_seen_date``."""
+    state, _ = _merged(spark, target, key, date_column)
+    return state.withColumnRenamed(date_column, "last_seen_date")
+
+
+def compact(spark: SparkSession, target: str, key: str = "book_id", date_column: str = "ingest_date") -> int | None:
+    """Fold the newest base and the log batches after it into a new base;
+    returns the last batch it covers (None when there is nothing yet)."""
+    state, last = _merged(spark, target, key, date_column)
+    if last is None or last == _latest_base(spark, target):
+        return last
+    state.write.mode("overwrite").parquet(f"{target}/base/{COVERED_PREFIX}{last}")
+    return last

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from folio.streaming.book_state import current_state, start_upsert_stream
+from folio.streaming.book_state import compact, current_state, start_upsert_stream
 from folio.streaming.crawl_cards import _ready_pages
 from folio.streaming.web_quality import read_batches, running_counts, start_web_quality_stream
 
@@ -54,3 +54,23 @@ def test_book_upsert_stream(spark, scratch):
         start_upsert_stream(spark.readStream.schema(schema).parquet(incoming), target, chk).awaitTermination()
     got = sorted(tuple(r) for r in current_state(spark, target).collect())
     assert got == [(1, "a2", D2), (2, "b", D1), (3, "c", D3)]
+
+
+def test_book_state_compaction(spark, scratch):
+    schema = "book_id bigint, title string, ingest_date date"
+    incoming = os.path.join(scratch, "in")
+    target, chk = os.path.join(scratch, "target"), os.path.join(scratch, "chk")
+    expected = []
+    for i, rows in enumerate(([(1, "a", D1), (2, "b", D1)], [(1, "a2", D2)], [(3, "c", D3)])):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(incoming)
+        start_upsert_stream(spark.readStream.schema(schema).parquet(incoming), target, chk).awaitTermination()
+        before = sorted(tuple(r) for r in current_state(spark, target).collect())
+        covered = compact(spark, target)
+        assert covered is not None
+        after = sorted(tuple(r) for r in current_state(spark, target).collect())
+        assert before == after
+        expected = after
+    assert expected == [(1, "a2", D2), (2, "b", D1), (3, "c", D3)]
+    # A stopped compaction (no commit marker) is ignored.
+    os.makedirs(os.path.join(target, "base", "covered=99"))
+    assert sorted(tuple(r) for r in current_state(spark, target).collect()) == expected
