@@ -25,7 +25,7 @@ from folio.plans.web import RAW_COLUMNS, clean_web_lenient, split_quality, type_
 from folio.sinks.publish import Destination, publish_mirrored, publish_overwrite
 from folio.sinks.snapshots import write_csv_snapshot, write_json_snapshot, write_parquet_snapshot, write_partitions
 from folio.sinks.storage import exists
-from folio.sources.files import read_export_csv, scan_bronze_csv, scan_json_arrays
+from folio.sources.files import read_export_csv, read_jdbc_table, scan_bronze_csv, scan_json_arrays
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,38 @@ def extract_relational_snapshot(
     return per_table.unionByName(total)
 
 
+@dataclass(frozen=True)
+class SourceTable:
+    """A database table read with a range split on a numeric key."""
+
+    table: str
+    key: str
+    lower: int
+    upper: int
+    ranges: int
+
+
+def extract_database(
+    spark: SparkSession,
+    url: str,
+    tables: Mapping[str, SourceTable],
+    bronze_root: str,
+    run_date: dt.date,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Full snapshot of each database table into dated Parquet bronze.
+
+    Each table is read whole with parallel range queries on its key (see
+    ``read_jdbc_table``), keeping declared types; the report is that of
+    ``extract_relational_snapshot``.
+    """
+    frames = {
+        name: read_jdbc_table(spark, url, t.table, t.key, t.lower, t.upper, t.ranges, properties)
+        for name, t in tables.items()
+    }
+    return extract_relational_snapshot(spark, frames, bronze_root, run_date)
+
+
 # Web flows -----------------------------------------------------------------
 
 
