@@ -47,45 +47,77 @@ def latest_state(history: DataFrame, key: str, date_column: str = "ingest_date")
     )
 
 
+def _indexed_versions(history: DataFrame, key: str, date_column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with their snapshot day's position, one row per key and day, and
+    the calendar.
+
+    Rows are hash-partitioned by key once; that partitioning also clusters
+    every (key, day), so the row number that drops exact copies of a (key,
+    day) row and the later windows per key need no further shuffle.
+    """
+    cal = F.broadcast(snapshot_calendar(history, date_column))
+    indexed = history.join(
+        cal.select(F.col("day").alias(date_column), "day_index", "next_day"), on=date_column
+    ).repartition(key)
+    copies = Window.partitionBy(key, "day_index").orderBy(*[F.col(c) for c in history.columns])
+    unique = indexed.withColumn("__copy", F.row_number().over(copies)).filter(F.col("__copy") == 1).drop("__copy")
+    return unique, cal
+
+
 def change_log(history: DataFrame, key: str, date_column: str = "ingest_date") -> DataFrame:
     """Inserted, updated and deleted keys between consecutive snapshot days.
 
     For each day ``d`` after the first, compared with the previous snapshot
     day ``p``: ``insert`` for keys in ``d`` only, ``delete`` for keys in ``p``
     only, ``update`` when any other column differs (null equals null), with
-    the differing column names in table order.  A full outer join on
-    ``(key, day)`` pairs each row with the same key's row of the previous day.
+    the differing column names in table order.
+
+    One shuffle by key: a window ordered by snapshot day pairs each row with
+    the same key's previous and next versions; the broadcast calendar tells
+    whether those are on the neighbouring snapshot days.  A window holds one
+    key's versions, at most one per snapshot day.
     """
-    history = history.dropDuplicates([key, date_column])
     values = [c for c in history.columns if c not in (key, date_column)]
-    cal = F.broadcast(snapshot_calendar(history, date_column))
-    current = history.join(
-        cal.filter(F.col("day_index") > 1).select(F.col("day").alias(date_column)), on=date_column, how="inner"
-    ).select(F.col(key), F.col(date_column).alias("__day"), *[F.col(c).alias(f"__cur_{c}") for c in values])
-    previous = history.join(
-        cal.filter(F.col("next_day").isNotNull()).select(F.col("day").alias(date_column), "next_day"),
-        on=date_column,
-        how="inner",
-    ).select(F.col(key), F.col("next_day").alias("__day"), *[F.col(c).alias(f"__prev_{c}") for c in values])
-    paired = current.withColumn("__in_cur", F.lit(True)).join(
-        previous.withColumn("__in_prev", F.lit(True)), on=[key, "__day"], how="full_outer"
+    rows, _ = _indexed_versions(history, key, date_column)
+    w = Window.partitionBy(key).orderBy("day_index")
+    paired = rows.select(
+        key,
+        date_column,
+        "day_index",
+        "next_day",
+        F.lag("day_index").over(w).alias("__prev_idx"),
+        F.lead("day_index").over(w).alias("__next_idx"),
+        F.filter(
+            F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in values]),
+            lambda x: x.isNotNull(),
+        ).alias("__diffs"),
+    )
+    idx, prev_idx, next_idx, diffs = F.col("day_index"), F.col("__prev_idx"), F.col("__next_idx"), F.col("__diffs")
+    no_columns = F.array().cast("array<string>")
+    own_day = (
+        F.when(idx == 1, F.lit(None))
+        .when(prev_idx.isNull() | (prev_idx != idx - 1), F.struct(F.lit("insert").alias("change"), no_columns.alias("cols")))
+        .when(F.size(diffs) > 0, F.struct(F.lit("update").alias("change"), diffs.alias("cols")))
     )
-    diffs = F.filter(
-        F.array(*[F.when(~F.col(f"__cur_{c}").eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in values]),
-        lambda x: x.isNotNull(),
+    gone_next_day = F.when(
+        F.col("next_day").isNotNull() & (next_idx.isNull() | (next_idx != idx + 1)),
+        F.struct(F.lit("delete").alias("change"), no_columns.alias("cols")),
     )
-    change = (
-        F.when(F.col("__in_prev").isNull(), F.lit("insert"))
-        .when(F.col("__in_cur").isNull(), F.lit("delete"))
-        .when(F.size(diffs) > 0, F.lit("update"))
+    events = paired.select(
+        key,
+        F.explode(
+            F.array(
+                F.struct(F.col(date_column).alias("day"), own_day.alias("event")),
+                F.struct(F.col("next_day").alias("day"), gone_next_day.alias("event")),
+            )
+        ).alias("e"),
     )
-    out = paired.select(
-        F.col("__day").alias(date_column),
+    return events.filter(F.col("e.event").isNotNull()).select(
+        F.col("e.day").alias(date_column),
         F.col(key),
-        change.alias("change"),
-        F.when(change == "update", diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.col("e.event.change").alias("change"),
+        F.col("e.event.cols").alias("changed_columns"),
     )
-    return out.filter(F.col("change").isNotNull())
 
 
 def value_periods(
@@ -99,31 +131,24 @@ def value_periods(
     null).
 
     ``valid_from`` is the run's first day; ``valid_to`` the first snapshot day
-    after it, null when the run reaches the newest day.  Runs are found with a
-    window per key, whose size is bounded by the number of snapshot days.
+    after it, null when the run reaches the newest day.  Runs are numbered
+    with a window per key (one shuffle; a window holds at most one row per
+    snapshot day) and folded by an aggregate on (key, run), which the key
+    partitioning already satisfies.
     """
-    cal = F.broadcast(snapshot_calendar(history, date_column))
-    rows = (
-        history.select(key, value, date_column)
-        .dropDuplicates([key, date_column])
-        .join(cal.select(F.col("day").alias(date_column), "day_index"), on=date_column)
-    )
+    rows, _ = _indexed_versions(history.select(key, value, date_column), key, date_column)
     w = Window.partitionBy(key).orderBy("day_index")
-    starts = (
-        F.lag("day_index").over(w).isNull()
-        | (F.lag("day_index").over(w) != F.col("day_index") - 1)
-        | ~F.lag(value).over(w).eqNullSafe(F.col(value))
-    )
-    runs = rows.withColumn("__start", starts.cast("int")).withColumn(
+    idx = F.col("day_index")
+    continues = (F.lag("day_index").over(w) == idx - 1) & F.lag(value).over(w).eqNullSafe(F.col(value))
+    runs = rows.withColumn("__start", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1)).withColumn(
         "__run", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     periods = runs.groupBy(key, "__run").agg(
         F.min(date_column).alias("valid_from"),
-        F.max("day_index").alias("__last"),
-        F.min(value).alias(value),
+        F.max_by("next_day", "day_index").alias("valid_to"),
+        F.first(value).alias(value),
     )
-    ends = cal.select((F.col("day_index") - 1).alias("__last"), F.col("day").alias("valid_to"))
-    return periods.join(ends, on="__last", how="left").select(key, "valid_from", "valid_to", value)
+    return periods.select(key, "valid_from", "valid_to", value)
 
 
 def restrict_days(history: DataFrame, start=None, end=None, date_column: str = "ingest_date") -> DataFrame:
