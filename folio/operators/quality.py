@@ -40,15 +40,15 @@ def invalid_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.filter(~passes_all(rules)).distinct()
 
 
-def quality_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """One row: raw rows, valid rows (repeats counted), distinct invalid rows
-    and whether any invalid row exists.
+def grouped_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Distinct rows with their number of occurrences (``__n``) and whether
+    they pass every rule (``__ok``).  One shuffle, combined map-side, so
+    heavily repeated rows collapse before they move."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("__ok", passes_all(rules))
 
-    Rows are first grouped by their full value (one shuffle, combined
-    map-side), then the groups are summed, so the three counts come from a
-    single pass over the input.
-    """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("__ok", passes_all(rules))
+
+def counts_from_groups(groups: DataFrame) -> DataFrame:
+    """Raw, valid and distinct invalid counts from ``grouped_rows`` output."""
     totals = groups.agg(
         F.sum("__n").cast("bigint").alias("raw_rows"),
         F.coalesce(F.sum(F.when(F.col("__ok"), F.col("__n"))), F.lit(0)).cast("bigint").alias("valid_rows"),
@@ -62,14 +62,29 @@ def quality_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def invalid_from_groups(groups: DataFrame) -> DataFrame:
+    """Distinct invalid rows from ``grouped_rows`` output."""
+    return groups.filter(~F.col("__ok")).drop("__n", "__ok")
+
+
+def quality_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """One row: raw rows, valid rows (repeats counted), distinct invalid rows
+    and whether any invalid row exists.
+
+    Rows are first grouped by their full value (one shuffle, combined
+    map-side), then the groups are summed, so the three counts come from a
+    single pass over the input.
+    """
+    return counts_from_groups(grouped_rows(df, rules))
+
+
 def quality_by_group(df: DataFrame, rules: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     """Per group of ``by``: raw rows, valid rows and distinct invalid rows.
 
     Distinct rows are counted within their group (the ``by`` columns take part
     in the comparison).
     """
-    by = list(by)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("__ok", passes_all(rules))
+    groups = grouped_rows(df, rules)
     return groups.groupBy(*by).agg(
         F.sum("__n").cast("bigint").alias("raw_rows"),
         F.coalesce(F.sum(F.when(F.col("__ok"), F.col("__n"))), F.lit(0)).cast("bigint").alias("valid_rows"),

@@ -11,17 +11,18 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.functions import parse_iso_instant
 from folio.functions.temporal import as_utc
-from folio.operators.quality import passes_all, quality_counts
+from folio.operators.quality import counts_from_groups, grouped_rows, invalid_from_groups, passes_all
 from folio.plans.catalog import MAX_YEAR, clean_catalog
 from folio.plans.crawl import captured_records, default_capture_time, failed_crawls
 from folio.plans.relational import default_run_time, enrich_histories
-from folio.plans.web import RAW_COLUMNS, clean_web_lenient, split_quality, type_web_records, web_rules
+from folio.plans.web import RAW_COLUMNS, clean_web_lenient, type_web_records, web_rules
 from folio.sinks.publish import Destination, publish_mirrored, publish_overwrite
 from folio.sinks.snapshots import write_csv_snapshot, write_json_snapshot, write_parquet_snapshot, write_partitions
 from folio.sinks.storage import exists
@@ -146,14 +147,22 @@ def web_quality_run(
     invalid_path: str | None = None,
 ) -> QualityRun:
     """Type raw records, publish valid rows to the destinations and keep
-    distinct invalid rows apart.  Invalid rows are a warning, not an error."""
+    distinct invalid rows apart.  Invalid rows are a warning, not an error.
+
+    Valid rows stream straight from the input.  Distinct invalid rows and
+    the counts both come from one grouping of the typed rows by their full
+    value, kept (memory, then disk) while both are written.
+    """
+    rules = web_rules()
     typed = type_web_records(raw)
-    valid, invalid = split_quality(typed)
-    counts = quality_counts(typed, web_rules())
+    valid = typed.filter(passes_all(rules))
+    groups = grouped_rows(typed, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    invalid, counts = invalid_from_groups(groups), counts_from_groups(groups)
     written = publish_mirrored(valid, destinations)
     if invalid_path is not None:
         publish_overwrite(invalid, invalid_path)
     summary = counts.first()
+    groups.unpersist()
     if summary.has_invalid:
         log.warning("%d distinct invalid web records", summary.invalid_rows)
     return QualityRun(valid, invalid, counts, written)
