@@ -48,9 +48,11 @@ class QualityRun:
     written: list[bool]
 
 
-def _log_preview(df: DataFrame, n: int, what: str) -> None:
-    if n > 0 and log.isEnabledFor(logging.INFO):
-        log.info("%s preview:\n%s", what, "\n".join(str(r) for r in df.take(n)))
+def _log_preview(df: DataFrame, n: int, what: str) -> list:
+    """Take ``n`` rows for inspection (a limit, not a scan of everything) and log them."""
+    rows = df.take(n) if n > 0 else []
+    log.info("%s preview:\n%s", what, "\n".join(str(r) for r in rows))
+    return rows
 
 
 # Relational flow ---------------------------------------------------------
