@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Plausible publication years start here.
 MIN_YEAR = 1000
 
-# Optional spaces, optional sign, digits, optional dot and digits, optional spaces.
-_YEAR_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+# Optional spaces, optional sign, digits, optionally a dot and digits, optional spaces.
+YEAR_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
 
 
 def bounded_year(c: str | Column, max_year: int, min_year: int = MIN_YEAR) -> Column:
@@ -20,8 +20,8 @@ def bounded_year(c: str | Column, max_year: int, min_year: int = MIN_YEAR) -> Co
     never dropped.
     """
     col = F.col(c) if isinstance(c, str) else c
-    whole = F.regexp_extract(col, _YEAR_TEXT, 1)
-    year = F.when(col.rlike(_YEAR_TEXT), whole).try_cast("int")
+    whole = F.regexp_extract(col, YEAR_TEXT, 1)
+    year = F.when(col.rlike(YEAR_TEXT), whole).try_cast("int")
     return F.when(year.between(min_year, max_year), year)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import bounded_year, decade_of, first_character
+from folio.functions.numeric import YEAR_TEXT
 from folio.operators.sketches import group_distinct_estimates
 from folio.sources.tables import read_table
 
@@ -56,6 +57,22 @@ def author_initials(spark: SparkSession, root: str) -> DataFrame:
     return _rows(spark, root).select("book_author", first_character("book_author").alias("Author_Initial"))
 
 
+def catalog_year_rejections(spark: SparkSession, root: str, max_year: int = MAX_YEAR) -> DataFrame:
+    """Rows per landing day whose publication year was nulled, by reason:
+    ``unreadable`` (text that is not a plain number) or ``out_of_range``
+    (a number outside 1000..max_year).  Missing years are not counted."""
+    rows = _rows(spark, root)
+    text = F.col("year_of_publication")
+    readable = text.rlike(YEAR_TEXT)
+    reason = (
+        F.when(text.isNull(), F.lit(None))
+        .when(~readable, F.lit("unreadable"))
+        .when(bounded_year(text, max_year).isNull(), F.lit("out_of_range"))
+    )
+    tagged = rows.select("ingest_date", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return tagged.groupBy("ingest_date", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
 def catalog_decade_counts(spark: SparkSession, root: str, max_year: int = MAX_YEAR) -> DataFrame:
     """Rows and distinct book numbers per decade of the cleaned history."""
     clean = cleaned_catalog(spark, root, max_year)
@@ -114,6 +131,15 @@ SELECT Decade, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT isbn) AS BI
 FROM ({CLEANED_CATALOG_SQL}) GROUP BY Decade
 """
 
+CATALOG_YEAR_REJECTIONS_SQL = f"""
+SELECT ingest_date, reason, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT ingest_date,
+         CASE WHEN NOT regexp_full_match(year_of_publication, ' *([+-]?[0-9]+)(\\.[0-9]+)? *') THEN 'unreadable'
+              WHEN ({YEAR_SQL}) IS NULL THEN 'out_of_range' END AS reason
+  FROM catalog_rows WHERE year_of_publication IS NOT NULL)
+WHERE reason IS NOT NULL GROUP BY ingest_date, reason
+"""
+
 CATALOG_ISBN_CONFLICTS_SQL = """
 SELECT ingest_date, isbn, CAST(count(*) AS BIGINT) AS variants, CAST(sum(n) AS BIGINT) AS rows
 FROM (SELECT ingest_date, isbn, book_title, book_author, count(*) AS n

@@ -102,6 +102,17 @@ def book_change_log(spark: SparkSession, root: str) -> DataFrame:
     return change_log(_books(spark, root), "book_id")
 
 
+def author_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted, renamed or re-located and deleted authors between
+    consecutive snapshots (raw values, compared exactly)."""
+    return change_log(_authors(spark, root), "author_id")
+
+
+def category_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Created, renamed and deleted categories between consecutive snapshots."""
+    return change_log(read_table(spark, root, "category_snaps"), "category_id")
+
+
 def book_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Price validity periods of each book."""
     return value_periods(_books(spark, root), "book_id", "price")
@@ -191,22 +202,32 @@ SELECT book_id, title, price, rating, stock, author_id, category_id, created_at,
 FROM ({NEWEST_BOOK_VERSIONS_SQL})
 """
 
-_CHANGED_SQL = "list_filter([CASE WHEN c.title IS DISTINCT FROM p.title THEN 'title' END, CASE WHEN c.price IS DISTINCT FROM p.price THEN 'price' END, CASE WHEN c.rating IS DISTINCT FROM p.rating THEN 'rating' END, CASE WHEN c.stock IS DISTINCT FROM p.stock THEN 'stock' END, CASE WHEN c.author_id IS DISTINCT FROM p.author_id THEN 'author_id' END, CASE WHEN c.category_id IS DISTINCT FROM p.category_id THEN 'category_id' END, CASE WHEN c.created_at IS DISTINCT FROM p.created_at THEN 'created_at' END], lambda x: x IS NOT NULL)"
-
-BOOK_CHANGE_LOG_SQL = f"""
+def change_log_sql(table: str, key: str, columns: list[str]) -> str:
+    """DuckDB statement of ``change_log`` over snapshot table ``table``."""
+    diffs = ", ".join(f"CASE WHEN c.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in columns)
+    changed = f"list_filter([{diffs}], lambda x: x IS NOT NULL)"
+    return f"""
 WITH days AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev_day
-              FROM (SELECT DISTINCT ingest_date AS day FROM book_snaps)),
-b AS (SELECT DISTINCT * FROM book_snaps),
+              FROM (SELECT DISTINCT ingest_date AS day FROM {table})),
+b AS (SELECT DISTINCT * FROM {table}),
 cur AS (SELECT b.* FROM b JOIN days d ON b.ingest_date = d.day WHERE d.prev_day IS NOT NULL),
 prv AS (SELECT b.*, d.day AS next_day FROM b JOIN days d ON b.ingest_date = d.prev_day)
-SELECT coalesce(c.ingest_date, p.next_day) AS ingest_date, coalesce(c.book_id, p.book_id) AS book_id,
-  CASE WHEN p.book_id IS NULL THEN 'insert' WHEN c.book_id IS NULL THEN 'delete' ELSE 'update' END AS change,
-  CASE WHEN p.book_id IS NULL OR c.book_id IS NULL THEN CAST([] AS VARCHAR[]) ELSE {_CHANGED_SQL} END
-    AS changed_columns
-FROM cur c FULL OUTER JOIN prv p ON c.book_id = p.book_id AND c.ingest_date = p.next_day
-WHERE p.book_id IS NULL OR c.book_id IS NULL OR len({_CHANGED_SQL}) > 0
+SELECT coalesce(c.ingest_date, p.next_day) AS ingest_date, coalesce(c.{key}, p.{key}) AS {key},
+  CASE WHEN p.{key} IS NULL THEN 'insert' WHEN c.{key} IS NULL THEN 'delete' ELSE 'update' END AS change,
+  CASE WHEN p.{key} IS NULL OR c.{key} IS NULL THEN CAST([] AS VARCHAR[]) ELSE {changed} END AS changed_columns
+FROM cur c FULL OUTER JOIN prv p ON c.{key} = p.{key} AND c.ingest_date = p.next_day
+WHERE p.{key} IS NULL OR c.{key} IS NULL OR len({changed}) > 0
 """
 
+
+BOOK_CHANGE_LOG_SQL = change_log_sql(
+    "book_snaps", "book_id", ["title", "price", "rating", "stock", "author_id", "category_id", "created_at"]
+)
+
+AUTHOR_CHANGE_LOG_SQL = change_log_sql("author_snaps", "author_id", ["name", "country"])
+
+CATEGORY_CHANGE_LOG_SQL = change_log_sql("category_snaps", "category_id", ["category_name"])
+
 BOOK_PRICE_HISTORY_SQL = """
 WITH days AS (SELECT day, row_number() OVER (ORDER BY day) AS idx
               FROM (SELECT DISTINCT ingest_date AS day FROM book_snaps)),

@@ -52,6 +52,9 @@ PAIRS = {
     "latest_book_state": (snapshots.latest_book_state, snapshots.LATEST_BOOK_STATE_SQL),
     "book_change_log": (snapshots.book_change_log, snapshots.BOOK_CHANGE_LOG_SQL),
     "book_price_history": (snapshots.book_price_history, snapshots.BOOK_PRICE_HISTORY_SQL),
+    "author_change_log": (snapshots.author_change_log, snapshots.AUTHOR_CHANGE_LOG_SQL),
+    "category_change_log": (snapshots.category_change_log, snapshots.CATEGORY_CHANGE_LOG_SQL),
+    "catalog_year_rejections": (catalog.catalog_year_rejections, catalog.CATALOG_YEAR_REJECTIONS_SQL),
     "snapshot_ingest_totals": (snapshots.snapshot_ingest_totals, snapshots.SNAPSHOT_INGEST_TOTALS_SQL),
     "book_snapshot_scan": (scans.book_snapshot_scan, scans.BOOK_SNAPSHOT_SCAN_SQL),
     "capture_stamps": (crawl.capture_stamps, crawl.CAPTURE_STAMPS_SQL),
