@@ -8,7 +8,6 @@ are only ever shuffled by key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,8 +161,3 @@ def restrict_days(history: DataFrame, start=None, end=None, date_column: str = "
     if end is not None:
         cond = cond & (F.col(date_column) <= F.lit(end).cast("date"))
     return history.filter(cond) if (start is not None or end is not None) else history
-
-
-def key_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
-    """Columns of ``df`` other than ``exclude``, in table order."""
-    return [c for c in df.columns if c not in exclude]

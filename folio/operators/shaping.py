@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns in place, keeping column order."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def project(df: DataFrame, columns: Sequence[str], rename: Mapping[str, str] | None = None) -> DataFrame:
     """Select ``columns`` in order, renaming those listed in ``rename``."""
     rename = rename or {}
@@ -65,8 +61,12 @@ def _descending_key(df: DataFrame, name: str) -> list[Column]:
     c = F.col(name)
     if isinstance(dtype, T.DateType):
         neg = -F.unix_date(c)
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        neg = -F.unix_micros(c.cast("timestamp"))
+    elif isinstance(dtype, T.TimestampType):
+        neg = -F.unix_micros(c)
+    elif isinstance(dtype, T.TimestampNTZType):
+        # Microseconds from a fixed wall-clock epoch: no time zone involved.
+        epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+        neg = -F.timestamp_diff("MICROSECOND", epoch, c)
     elif isinstance(dtype, T.NumericType):
         neg = -c
     else:

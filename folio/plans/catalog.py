@@ -18,8 +18,6 @@ from folio.sources.tables import read_table
 # Latest plausible publication year used by the catalogue jobs.
 MAX_YEAR = 2026
 
-CATALOG_COLUMNS = ["isbn", "book_title", "book_author", "year_of_publication", "publisher"]
-
 
 def clean_catalog(rows: DataFrame, max_year: int = MAX_YEAR) -> DataFrame:
     """Bound the year, add ``Decade`` and ``Author_Initial``; other columns

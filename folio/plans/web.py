@@ -57,12 +57,6 @@ def type_web_records(raw: DataFrame, keep: list[str] | None = None) -> DataFrame
     return raw.select(*[typed[c].alias(c) for c in TYPED_COLUMNS], *(keep or []))
 
 
-def split_quality(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid rows (repeats kept) and distinct invalid rows of typed records."""
-    rules = web_rules()
-    return valid_rows(typed, rules), invalid_rows(typed, rules)
-
-
 def clean_web_lenient(raw: DataFrame) -> DataFrame:
     """Lenient cleaning: a title, a positive price and, when the column
     exists, availability are required; rating and capture time stay text.

@@ -181,3 +181,14 @@ def test_salted_lookup_equals_plain_lookup(spark):
     salted = left_lookup(facts, dim, "k", {"name": "dim_name"}, hot_key_rows=500, salt_buckets=8)
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_first_per_key_orders_wall_clock_times_in_any_zone(spark):
+    # Two wall-clock times inside a daylight-saving fall-back hour.
+    rows = [(1, dt.datetime(2025, 11, 2, 1, 10), "early"), (1, dt.datetime(2025, 11, 2, 1, 50), "late")]
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, v string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert first_per_key(df, ["k"], [("t", True)]).first().v == "late"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
