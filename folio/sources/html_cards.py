@@ -70,9 +70,8 @@ class _TreeBuilder(HTMLParser):
         self.open: list[Element] = [self.root]
 
     def handle_starttag(self, tag, attrs):
-        values: dict[str, str] = {}
-        for name, value in attrs:
-            values.setdefault(name, "" if value is None else value)
+        # A repeated attribute keeps its last value; a bare attribute is "".
+        values = {name: "" if value is None else value for name, value in attrs}
         el = Element(tag, values, self.open[-1])
         self.open[-1].children.append(el)
         if tag not in VOID_ELEMENTS:

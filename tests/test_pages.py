@@ -66,6 +66,16 @@ def test_unclosed_tags_and_nested_text():
     assert c["rating"] == "Two"
 
 
+def test_repeated_and_bare_attributes():
+    html = (
+        '<article class="product_pod"><p class="star-rating Four"></p>'
+        '<h3><a href="first" href="second" title="One" title="Two" hidden>x</a></h3>'
+        '<span class="price_color">£2</span><p class="availability">ok</p></article>'
+    )
+    (c,) = page_cards(html)
+    assert (c["title"], c["product_page_url"]) == ("Two", "second")
+
+
 def test_null_page_has_no_cards():
     assert page_cards(None) == []
 
