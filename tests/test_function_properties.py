@@ -71,3 +71,52 @@ def test_strip_whitespace_rule(spark, values):
                                               max_size=4).map(" ".join)), min_size=1, max_size=40))
 def test_rating_from_class_rule(spark, values):
     assert run(spark, values, rating_from_class) == [rating_rule(v) for v in values]
+
+
+ISO_TEXT = st.one_of(
+    st.from_regex(
+        r"20[0-9]{2}-[01][0-9]-[0-3][0-9]([T ][0-2][0-9]:[0-5][0-9](:[0-5][0-9])?(\.[0-9]{1,7})?(Z|[+-][01][0-9]:[0-5][0-9])?)?",
+        fullmatch=True,
+    ),
+    st.text(st.sampled_from(list("0123456789-:TZ+. /")), max_size=22),
+    st.none(),
+)
+
+
+def instant_rule(text):
+    """Microseconds since the epoch (UTC) of accepted ISO text, else None."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    m = re.fullmatch(
+        r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]{1,6})?"
+        r"(Z|[+-][0-9]{2}:[0-9]{2})?)?",
+        text,
+    )
+    if not m:
+        return None
+    date, hm, sec, frac, zone = m.groups()
+    try:
+        t = dt.datetime.fromisoformat(f"{date}T{hm or '00:00'}{sec or ':00'}{(frac or '').ljust(7, '0') if frac else ''}")
+        if zone and zone != "Z":
+            sign = 1 if zone[0] == "+" else -1
+            hours, minutes = int(zone[1:3]), int(zone[4:6])
+            if hours > 18 or minutes > 59:
+                return None
+            t -= sign * dt.timedelta(hours=hours, minutes=minutes)
+    except ValueError:
+        return None
+    t = t.replace(tzinfo=dt.timezone.utc)
+    return int(t.timestamp()) * 1_000_000 + t.microsecond
+
+
+@SETTINGS
+@given(st.lists(ISO_TEXT, min_size=1, max_size=60))
+def test_parse_iso_instant_rule(spark, values):
+    from pyspark.sql import functions as F
+
+    from folio.functions import parse_iso_instant
+
+    got = run(spark, values, lambda c: F.unix_micros(parse_iso_instant(c)))
+    assert got == [instant_rule(v) for v in values]
