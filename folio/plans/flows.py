@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 # Bronze folders of the relational source tables.
 RELATIONAL_TABLES = ("authors", "categories", "books")
 
+# How many failed crawls are named in the log; all of them are returned.
+FAILED_CRAWLS_LOGGED = 20
+
 # Six text fields of a scraped web record.
 WEB_RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
@@ -216,8 +219,13 @@ def extract_web_snapshot(
     records = captured_records(pages, run_ts)
     write_json_snapshot(records.select(*RAW_COLUMNS), bronze_path, as_utc(run_ts).date())
     failed = failed_crawls(pages)
-    for row in failed.toLocalIterator():
-        log.warning("crawl %s on %s produced no records", row.crawl_id, row.crawl_date)
+    sample = failed.orderBy("crawl_id").limit(FAILED_CRAWLS_LOGGED).collect()
+    if sample:
+        log.warning(
+            "crawls without records (first %d shown; the full list is returned): %s",
+            len(sample),
+            ", ".join(f"{r.crawl_id} ({r.crawl_date})" for r in sample),
+        )
     return records, failed
 
 
