@@ -4,13 +4,19 @@ Files matching a pattern are copied byte for byte, keeping their path
 relative to the source root (and so any partition folders).  The copy runs
 in Spark tasks: the file listing is a distributed ``binaryFile`` scan and
 each file is written by the task that read it, through ``pyarrow.fs``.
-Rows are then reconciled by reading both sides with Spark.
+
+Destinations that ``pyarrow.fs`` cannot open (Hadoop-only schemes such as
+``s3a://``) are copied as rows instead: Spark reads the matching files and
+writes them with the same partition folders.  Either way rows are then
+reconciled by reading both sides with Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +62,26 @@ def _copy_files(spark: SparkSession, source: str, destination: str, pattern: str
     return write_file_contents(files, destination)
 
 
+def _byte_copy_supported(destination: str) -> bool:
+    try:
+        pafs.FileSystem.from_uri(destination.rstrip("/"))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, ValueError, OSError):
+        return False
+    return True
+
+
+def _copy_rows(spark: SparkSession, source: str, destination: str, pattern: str, fmt: str, keys: list[str]) -> int:
+    """Copy the dataset as rows, keeping partition folders; returns the number
+    of data files written."""
+    partition_columns = [part.split("=", 1)[0] for part in keys[0].split("/")[:-1] if "=" in part]
+    rows = spark.read.format(fmt).option("pathGlobFilter", pattern).load(source)
+    writer = rows.write.mode("overwrite").format(fmt)
+    if partition_columns:
+        writer = writer.partitionBy(*partition_columns)
+    writer.save(destination)
+    return file_manifest(spark, destination, pattern).count()
+
+
 def _rows(spark: SparkSession, path: str, fmt: str, pattern: str) -> int:
     return spark.read.format(fmt).option("pathGlobFilter", pattern).load(path).count()
 
@@ -67,12 +93,16 @@ def promote_dataset(
     pattern: str = "*.parquet",
     fmt: str = "parquet",
     allow_empty: bool = False,
+    method: str = "auto",
 ) -> DataFrame:
     """Copy a staged dataset and report files found, files copied, rows at
     the source and rows read back at the destination.
 
-    An empty or missing source fails unless ``allow_empty``; a copy that
-    fails, or a destination whose rows differ from the source, fails.
+    ``method`` is ``bytes`` (file copies), ``rows`` (Spark read and write,
+    keeping partition folders; files copied counts the files written) or
+    ``auto`` (bytes when ``pyarrow.fs`` can open the destination).  An empty
+    or missing source fails unless ``allow_empty``; a copy that fails, or a
+    destination whose rows differ from the source, fails.
     """
     manifest = file_manifest(spark, source, pattern)
     found = manifest.count()
@@ -80,10 +110,18 @@ def promote_dataset(
         if not allow_empty:
             raise PromotionError(f"nothing to promote under {source}")
         return spark.createDataFrame([(0, 0, 0, 0)], PROMOTION_SCHEMA)
-    copied = _copy_files(spark, source, destination, pattern)
+    if method not in ("auto", "bytes", "rows"):
+        raise ValueError(f"unknown copy method {method!r}")
+    if method == "bytes" or (method == "auto" and _byte_copy_supported(destination)):
+        copied = _copy_files(spark, source, destination, pattern)
+        complete = copied == found
+    else:
+        sample = [r.key for r in manifest.limit(1).collect()]
+        copied = _copy_rows(spark, source, destination, pattern, fmt, sample)
+        complete = copied > 0
     rows_source = _rows(spark, source, fmt, pattern)
     rows_target = _rows(spark, destination, fmt, pattern)
-    if copied != found or rows_source != rows_target:
+    if not complete or rows_source != rows_target:
         raise PromotionError(
             f"promotion of {source} incomplete: {copied}/{found} files, {rows_target}/{rows_source} rows"
         )

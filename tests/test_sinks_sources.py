@@ -108,6 +108,11 @@ def test_manifest_and_promotion(spark, scratch):
     assert report.rows_source == report.rows_target == 57
     back = spark.read.parquet(os.path.join(scratch, "lake", "books"))
     assert sorted(back.groupBy("d").count().collect()) == sorted([(D1, 50), (D2, 7)])
+    by_rows = promote_dataset(spark, src, os.path.join(scratch, "lake", "rows"), method="rows").first()
+    assert by_rows.files_total == len(keys) and by_rows.files_copied >= 1
+    assert by_rows.rows_source == by_rows.rows_target == 57
+    back_rows = spark.read.parquet(os.path.join(scratch, "lake", "rows"))
+    assert sorted(back_rows.groupBy("d").count().collect()) == sorted([(D1, 50), (D2, 7)])
     with pytest.raises(PromotionError):
         promote_dataset(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "lake", "x"))
     totals = promote_sources(
