@@ -74,8 +74,11 @@ def relational_flow(
     if run_ts is None:
         run_ts = default_run_time(authors, categories, books)
     enriched = enrich_histories(authors, categories, books, run_ts)
-    _log_preview(enriched, preview, "enriched books")
-    publish_mirrored(enriched, destinations)
+    written = publish_mirrored(enriched, destinations)
+    # Preview the published rows: reading a few rows of a written file is cheap,
+    # while previewing the plan itself would run its aggregations a second time.
+    published = [d.path for d, w in zip(destinations, written) if w]
+    _log_preview(spark.read.parquet(published[0]) if published else enriched, preview, "enriched books")
     return enriched
 
 
