@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,12 +196,16 @@ def lenient_web_flow(spark: SparkSession, source: str, destination: str) -> tupl
     """JSON array files to silver partitioned by capture day.
 
     Returns the cleaned rows with ``scraped_date`` and the raw and kept row
-    counts.  The target is fully replaced.
+    counts.  The target is fully replaced.  Each file is parsed once.
     """
     raw = scan_json_arrays(spark, source)
-    clean = clean_web_lenient(raw).withColumn("scraped_date", utc_date(parse_iso_instant("scraped_at")))
+    seen = Observation("lenient_web_raw")
+    observed = raw.observe(seen, F.count(F.lit(1)).alias("raw_rows"))
+    clean = clean_web_lenient(observed).withColumn("scraped_date", utc_date(parse_iso_instant("scraped_at")))
     publish_overwrite(clean, destination, partition_by=["scraped_date"])
-    raw_rows = raw.count()
+    # The raw count is collected during the write; the kept count comes from
+    # the written files' metadata.
+    raw_rows = seen.get["raw_rows"]
     kept = spark.read.parquet(destination).count()
     return clean, raw_rows, kept
 

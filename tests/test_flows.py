@@ -98,3 +98,28 @@ def test_crawl_to_silver(spark, scratch):
     counts = run.counts.first()
     assert counts.raw_rows == bronze.count()
     assert spark.read.parquet(silver).count() == counts.valid_rows
+
+
+def test_lenient_web_flow_counts(spark, scratch):
+    import json
+
+    folder = os.path.join(scratch, "arrays")
+    os.makedirs(folder)
+    # Records made up for the test: kept, no title, zero price, no availability.
+    records = [
+        {"Title": "A", "price": "£1.50", "availability": "x", "rating": "One", "product_page_url": "a",
+         "scraped_at": "2025-06-01T23:30:00-02:00"},
+        {"Title": None, "price": "£2", "availability": "x", "rating": "One", "product_page_url": "b",
+         "scraped_at": "2025-06-01"},
+        {"Title": "C", "price": "£0.00", "availability": "x", "rating": "One", "product_page_url": "c",
+         "scraped_at": "2025-06-01"},
+        {"Title": "D", "price": "£3", "availability": None, "rating": "One", "product_page_url": "d",
+         "scraped_at": "2025-06-01"},
+    ]
+    with open(os.path.join(folder, "books.json"), "w", encoding="utf-8") as f:
+        json.dump(records, f)
+    target = os.path.join(scratch, "silver")
+    _, raw_rows, kept = flows.lenient_web_flow(spark, os.path.join(folder, "*.json"), target)
+    assert (raw_rows, kept) == (4, 1)
+    row = spark.read.parquet(target).first()
+    assert (row.title, row.price, row.scraped_date) == ("A", 1.5, dt.date(2025, 6, 2))
