@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions import capture_date, capture_text, rating_from_class
 from folio.functions.temporal import logical_run_time
-from folio.sources.pages import CARD_FIELDS, card_classes, crawl_report, listing_cards, product_cards
+from folio.sources.pages import (
+    CARD_FIELDS,
+    card_classes,
+    cards_of_crawls,
+    crawl_report,
+    listing_cards,
+    product_cards,
+    report_of_crawls,
+)
 from folio.sources.tables import newest_date, read_table
 
 
@@ -46,9 +54,9 @@ def crawl_page_report(spark: SparkSession, root: str) -> DataFrame:
     return crawl_report(_pages(spark, root))
 
 
-def failed_crawls(pages: DataFrame) -> DataFrame:
-    """Crawls that produced no record."""
-    return crawl_report(pages).filter("failed").select("crawl_id", "crawl_date")
+def failed_crawls(parsed: DataFrame) -> DataFrame:
+    """Crawls that produced no record, from parsed crawl pages."""
+    return report_of_crawls(parsed).filter("failed").select("crawl_id", "crawl_date")
 
 
 def card_rating_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -66,10 +74,10 @@ def capture_stamps(spark: SparkSession, root: str, run_ts: dt.datetime | None =
     return pages.select("page_id", capture_text(run_ts).alias("scraped_at"), capture_date(run_ts).alias("ingest_date"))
 
 
-def captured_records(pages: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Cut-off cards as bronze records: the six text fields plus crawl_id and
-    page_no."""
-    cards = listing_cards(pages)
+def captured_records(parsed: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Cut-off cards of parsed crawl pages as bronze records: the six text
+    fields plus crawl_id and page_no."""
+    cards = cards_of_crawls(parsed)
     return stamp_records(cards, run_ts).select("crawl_id", "page_no", *CARD_FIELDS, "scraped_at")
 
 

@@ -21,6 +21,7 @@ from folio.functions.temporal import as_utc
 from folio.operators.quality import counts_from_groups, grouped_rows, invalid_from_groups, passes_all
 from folio.plans.catalog import MAX_YEAR, clean_catalog
 from folio.plans.crawl import captured_records, default_capture_time, failed_crawls
+from folio.sources.pages import crawl_pages
 from folio.plans.relational import default_run_time, enrich_histories
 from folio.plans.web import RAW_COLUMNS, clean_web_lenient, type_web_records, web_rules
 from folio.sinks.publish import Destination, publish_mirrored, publish_overwrite
@@ -39,6 +40,13 @@ FAILED_CRAWLS_LOGGED = 20
 # Six text fields of a scraped web record.
 WEB_RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
+# Bronze record of a crawl: its crawl and page, the six text fields and the day.
+CAPTURED_RECORD_SCHEMA = T.StructType(
+    [T.StructField("crawl_id", T.LongType()), T.StructField("page_no", T.IntegerType())]
+    + WEB_RECORD_SCHEMA.fields
+    + [T.StructField("ingest_date", T.DateType())]
+)
+
 
 @dataclass
 class QualityRun:
@@ -218,22 +226,31 @@ def extract_web_snapshot(
 ) -> tuple[DataFrame, DataFrame]:
     """Listing pages to dated JSON bronze records.
 
-    Returns the kept cards (with crawl_id and page_no) and the crawls that
-    produced no record, which are reported as failed; other crawls still land.
+    Each record keeps the crawl and page it came from next to its six text
+    fields.  Returns the landed records of the day (read back) and the
+    crawls that produced no record, which are reported as failed; other
+    crawls still land.
     """
     if run_ts is None:
         run_ts = default_capture_time(pages)
-    records = captured_records(pages, run_ts)
-    write_json_snapshot(records.select(*RAW_COLUMNS), bronze_path, as_utc(run_ts).date())
-    failed = failed_crawls(pages)
-    sample = failed.orderBy("crawl_id").limit(FAILED_CRAWLS_LOGGED).collect()
+    day = as_utc(run_ts).date()
+    # Pages are parsed once; records and the failure report both come from
+    # the parsed pages (HTML dropped), kept while both are computed.
+    parsed = crawl_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_json_snapshot(captured_records(parsed, run_ts), bronze_path, day)
+        failed = failed_crawls(parsed)
+        sample = failed.orderBy("crawl_id").limit(FAILED_CRAWLS_LOGGED).collect()
+    finally:
+        parsed.unpersist()
     if sample:
         log.warning(
             "crawls without records (first %d shown; the full list is returned): %s",
             len(sample),
             ", ".join(f"{r.crawl_id} ({r.crawl_date})" for r in sample),
         )
-    return records, failed
+    landed = spark.read.schema(CAPTURED_RECORD_SCHEMA).json(bronze_path).filter(F.col("ingest_date") == F.lit(day))
+    return landed.drop("ingest_date"), failed
 
 
 def crawl_to_silver(
