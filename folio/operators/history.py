@@ -46,14 +46,23 @@ def latest_state(history: DataFrame, key: str, date_column: str = "ingest_date")
     )
 
 
-def _indexed_versions(history: DataFrame, key: str, date_column: str) -> tuple[DataFrame, DataFrame]:
+def _indexed_versions(
+    history: DataFrame, key: str, date_column: str, collapse_copies: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Rows with their snapshot day's position, one row per key and day, and
     the calendar.
 
     Rows are hash-partitioned by key once; that partitioning also clusters
     every (key, day), so the row number that drops exact copies of a (key,
     day) row and the later windows per key need no further shuffle.
+
+    With ``collapse_copies``, exact copies are first removed by a distinct
+    that combines map-side, so heavily repeated rows never reach one task;
+    this costs one more shuffle and is only needed for histories that are
+    not free of repeated rows.
     """
+    if collapse_copies:
+        history = history.distinct()
     cal = F.broadcast(snapshot_calendar(history, date_column))
     indexed = history.join(
         cal.select(F.col("day").alias(date_column), "day_index", "next_day"), on=date_column
@@ -63,7 +72,9 @@ def _indexed_versions(history: DataFrame, key: str, date_column: str) -> tuple[D
     return unique, cal
 
 
-def change_log(history: DataFrame, key: str, date_column: str = "ingest_date") -> DataFrame:
+def change_log(
+    history: DataFrame, key: str, date_column: str = "ingest_date", collapse_copies: bool = False
+) -> DataFrame:
     """Inserted, updated and deleted keys between consecutive snapshot days.
 
     For each day ``d`` after the first, compared with the previous snapshot
@@ -77,7 +88,7 @@ def change_log(history: DataFrame, key: str, date_column: str = "ingest_date") -
     key's versions, at most one per snapshot day.
     """
     values = [c for c in history.columns if c not in (key, date_column)]
-    rows, _ = _indexed_versions(history, key, date_column)
+    rows, _ = _indexed_versions(history, key, date_column, collapse_copies)
     w = Window.partitionBy(key).orderBy("day_index")
     paired = rows.select(
         key,
@@ -124,6 +135,7 @@ def value_periods(
     key: str,
     value: str,
     date_column: str = "ingest_date",
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """Validity periods of ``value`` per key: maximal runs of consecutive
     snapshot days on which the key appears with the same value (null equals
@@ -135,7 +147,7 @@ def value_periods(
     snapshot day) and folded by an aggregate on (key, run), which the key
     partitioning already satisfies.
     """
-    rows, _ = _indexed_versions(history.select(key, value, date_column), key, date_column)
+    rows, _ = _indexed_versions(history.select(key, value, date_column), key, date_column, collapse_copies)
     w = Window.partitionBy(key).orderBy("day_index")
     idx = F.col("day_index")
     continues = (F.lag("day_index").over(w) == idx - 1) & F.lag(value).over(w).eqNullSafe(F.col(value))

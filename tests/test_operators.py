@@ -192,3 +192,15 @@ def test_first_per_key_orders_wall_clock_times_in_any_zone(spark):
         assert first_per_key(df, ["k"], [("t", True)]).first().v == "late"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_history_with_heavy_copies(spark):
+    df, _ = _history(spark)
+    copies = df.unionByName(df).unionByName(df.filter(F.col("id") == 1))
+    for collapse in (False, True):
+        assert sorted(map(tuple, change_log(copies, "id", collapse_copies=collapse).collect())) == sorted(
+            map(tuple, change_log(df, "id").collect())
+        )
+        assert sorted(map(tuple, value_periods(copies, "id", "price", collapse_copies=collapse).collect()), key=repr) == sorted(
+            map(tuple, value_periods(df, "id", "price").collect()), key=repr
+        )
