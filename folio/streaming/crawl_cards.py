@@ -1,7 +1,8 @@
 """Product cards from listing pages arriving in any order.
 
 Pages are parsed as they arrive (stateless).  Per crawl, a small state keeps
-the pages seen so far with their complete cards.  Once every page up to the
+the pages seen so far (by page id, so a refetched page keeps both rows) with
+their complete cards.  Once every page up to the
 crawl's cut-off has arrived (or every listing page, when no loaded page is
 empty), the crawl's cards are emitted once and the state shrinks to an
 "emitted" marker, so later pages of that crawl are ignored.  A crawl has at
@@ -28,15 +29,15 @@ OUTPUT_SCHEMA = "crawl_id long, page_no int, " + ", ".join(f"{f} string" for f i
 STATE_SCHEMA = "emitted boolean, pages string"
 
 
-def _ready_pages(pages: dict[int, dict]) -> list[int] | None:
+def _ready_pages(pages: dict[str, dict]) -> set[int] | None:
     """Page numbers whose cards are final, or None while the cut-off is not
-    yet known."""
-    empty = [p for p, v in pages.items() if v["loaded"] and not v["cards"]]
+    yet known.  ``pages`` maps page ids to ``{page_no, loaded, cards}``."""
+    arrived = {v["page_no"] for v in pages.values()}
+    empty = [v["page_no"] for v in pages.values() if v["loaded"] and not v["cards"]]
     limit = min(empty) if empty else MAX_PAGES + 1
-    needed = range(1, limit if empty else MAX_PAGES + 1)
-    if any(p not in pages for p in needed):
+    if any(p not in arrived for p in range(1, limit)):
         return None
-    return [p for p in needed if pages[p]["loaded"]]
+    return set(range(1, limit))
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,26 +45,32 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     emitted, pages = False, {}
     if state.exists:
         emitted, raw = state.get
-        pages = {int(k): v for k, v in json.loads(raw or "{}").items()}
+        pages = json.loads(raw or "{}")
     for batch in batches:
         if emitted:
             continue
-        for page_no, loaded, cards in zip(batch["page_no"], batch["loaded"], batch["cards_json"]):
-            pages[int(page_no)] = {"loaded": bool(loaded), "cards": json.loads(cards) if cards else []}
+        rows = zip(batch["page_id"], batch["page_no"], batch["loaded"], batch["cards_json"])
+        for page_id, page_no, loaded, cards in rows:
+            pages[str(page_id)] = {
+                "page_no": int(page_no),
+                "loaded": bool(loaded),
+                "cards": json.loads(cards) if cards else [],
+            }
     if emitted:
         return
     ready = _ready_pages(pages)
     if ready is None:
         state.update((False, json.dumps(pages)))
         return
-    rows = [
-        {"crawl_id": crawl_id, "page_no": p, **{f: card.get(f) for f in CARD_FIELDS}}
-        for p in ready
-        for card in pages[p]["cards"]
+    out = [
+        {"crawl_id": crawl_id, "page_no": v["page_no"], **{f: card.get(f) for f in CARD_FIELDS}}
+        for v in pages.values()
+        if v["loaded"] and v["page_no"] in ready
+        for card in v["cards"]
     ]
     state.update((True, ""))
-    if rows:
-        yield pd.DataFrame(rows, columns=["crawl_id", "page_no", *CARD_FIELDS])
+    if out:
+        yield pd.DataFrame(out, columns=["crawl_id", "page_no", *CARD_FIELDS])
 
 
 # Ship this module and the page parser with the tasks so executors need no
@@ -79,10 +86,11 @@ def start_card_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Emit each crawl's cut-off cards to Parquet ``output`` once known."""
-    parsed = parse_pages(pages.filter(F.col("page_no") <= MAX_PAGES), ["crawl_id", "page_no"])
+    parsed = parse_pages(pages.filter(F.col("page_no") <= MAX_PAGES), ["crawl_id", "page_id", "page_no"])
     complete = F.filter("cards", lambda c: c["complete"])
     facts = parsed.select(
         "crawl_id",
+        "page_id",
         "page_no",
         "loaded",
         F.to_json(F.transform(complete, lambda c: F.struct(*[c[f].alias(f) for f in CARD_FIELDS]))).alias(

@@ -13,14 +13,17 @@ D1, D2, D3 = dt.date(2025, 6, 1), dt.date(2025, 6, 2), dt.date(2025, 6, 3)
 
 
 def test_ready_pages_waits_for_every_page_up_to_the_cutoff():
-    full = {"loaded": True, "cards": [{"title": "x"}]}
-    empty = {"loaded": True, "cards": []}
-    failed = {"loaded": False, "cards": []}
-    assert _ready_pages({1: full, 3: empty}) is None
-    assert _ready_pages({1: full, 2: failed, 3: empty}) == [1]
-    assert _ready_pages({1: full, 2: failed, 3: empty, 4: full}) == [1]
-    assert _ready_pages({p: full for p in range(1, 50)}) is None
-    assert _ready_pages({p: full for p in range(1, 51)}) == list(range(1, 51))
+    def pages(spec):
+        return {str(i): {"page_no": no, "loaded": loaded, "cards": cards} for i, (no, loaded, cards) in enumerate(spec)}
+
+    full, empty = [{"title": "x"}], []
+    assert _ready_pages(pages([(1, True, full), (3, True, empty)])) is None
+    assert _ready_pages(pages([(1, True, full), (2, False, empty), (3, True, empty)])) == {1, 2}
+    assert _ready_pages(pages([(1, True, full), (2, False, empty), (3, True, empty), (4, True, full)])) == {1, 2}
+    assert _ready_pages(pages([(p, True, full) for p in range(1, 50)])) is None
+    assert _ready_pages(pages([(p, True, full) for p in range(1, 51)])) == set(range(1, 51))
+    # A refetched page: both rows are kept.
+    assert _ready_pages(pages([(1, False, empty), (1, True, full), (2, True, empty)])) == {1}
 
 
 WEB_SCHEMA = "title string, price string, availability string, rating string, product_page_url string, scraped_at string"
