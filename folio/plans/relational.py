@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import normalize_code, run_timestamp, trim_spaces
-from folio.functions.temporal import logical_run_time
 from folio.operators.lookup import completeness, orphan_keys, star_lookup
 from folio.operators.sketches import group_quantiles
 from folio.operators.shaping import cast_columns, newest_per_key
-from folio.sources.tables import newest_date, read_table
+from folio.sources.tables import read_table
 
 AUTHOR_TYPES = {"author_id": "int"}
 CATEGORY_TYPES = {"category_id": "int"}
@@ -210,14 +209,22 @@ def enriched_books_as_of(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Enriched book table as it was on ``as_of``, using only snapshots up to
-    that day.  By default ``as_of`` is the day before the newest snapshot."""
+    that day.  By default ``as_of`` is the day before the newest book
+    snapshot, computed inside the query.  The default run time is midnight
+    UTC after ``as_of``."""
     authors, categories, books = _histories(spark, root)
     if as_of is None:
-        as_of = newest_date([books]) - dt.timedelta(days=1)
-    if run_ts is None:
-        run_ts = logical_run_time(as_of)
-    keep = F.col("ingest_date") <= F.lit(as_of)
-    return enrich_histories(authors.filter(keep), categories.filter(keep), books.filter(keep), run_ts=run_ts)
+        day = F.date_sub(books.select(F.max("ingest_date")).scalar(), 1)
+    else:
+        day = F.lit(as_of).cast("date")
+    stamp = F.timestamp_seconds((F.unix_date(day) + 1) * F.lit(86_400)) if run_ts is None else run_timestamp(run_ts)
+    keep = F.col("ingest_date") <= day
+    return enrich_books(
+        clean_books(books.filter(keep)),
+        clean_authors(authors.filter(keep)),
+        clean_categories(categories.filter(keep)),
+        stamp,
+    )
 
 
 def enriched_quality_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
