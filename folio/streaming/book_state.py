@@ -37,12 +37,20 @@ def start_upsert_stream(
     key: str = "book_id",
     date_column: str = "ingest_date",
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of snapshot rows into the keyed target."""
+    """Upsert each micro-batch of snapshot rows into the keyed target.
+
+    With ``compact_every`` set, every that many batches the log is folded
+    into a new base after the batch is written, which bounds the log a read
+    has to merge.  A replayed batch repeats the same, idempotent compaction.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         newest = newest_per_key(batch, [key], date_column)
         write_partitions(newest.withColumn(BATCH_COLUMN, F.lit(batch_id)), f"{target}/log", "parquet", [BATCH_COLUMN])
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, target, key, date_column)
 
     writer = snapshots.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -77,3 +77,16 @@ def test_book_state_compaction(spark, scratch):
     # A stopped compaction (no commit marker) is ignored.
     os.makedirs(os.path.join(target, "base", "covered=99"))
     assert sorted(tuple(r) for r in current_state(spark, target).collect()) == expected
+
+
+def test_book_upsert_stream_compacts_on_its_own(spark, scratch):
+    schema = "book_id bigint, title string, ingest_date date"
+    incoming = os.path.join(scratch, "in")
+    target, chk = os.path.join(scratch, "target"), os.path.join(scratch, "chk")
+    for rows in ([(1, "a", D1)], [(1, "a2", D2), (2, "b", D2)], [(3, "c", D3)], [(2, "b3", D3)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(incoming)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+    start_upsert_stream(stream, target, chk, compact_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(target, "base"))) == ["covered=1", "covered=3"]
+    got = sorted(tuple(r) for r in current_state(spark, target).collect())
+    assert got == [(1, "a2", D2), (2, "b3", D3), (3, "c", D3)]
