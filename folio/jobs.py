@@ -41,6 +41,7 @@ JOBS: dict[str, Job] = {
     "web_quality_by_day": web.web_quality_by_day,
     "web_rejection_reasons": web.web_rejection_reasons,
     "web_latest_per_product": web.web_latest_per_product,
+    "web_price_changes": web.web_price_changes,
     "web_distinct_products": web.web_distinct_products,
     "web_duplicate_records": web.web_duplicate_records,
     "clean_web_lenient": web.lenient_web_records,

@@ -9,7 +9,7 @@ rows and never fail a run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions import parse_iso_instant, parse_price, rating_number, strip_whitespace
@@ -20,6 +20,7 @@ from folio.operators.quality import (
     rule_failures,
     valid_rows,
 )
+from folio.operators.history import snapshot_calendar
 from folio.operators.shaping import first_per_key, rename_if_absent, when_present
 from folio.operators.sketches import group_distinct_estimates
 from folio.sources.tables import read_table
@@ -135,6 +136,37 @@ def web_latest_per_product(spark: SparkSession, root: str) -> DataFrame:
     return best.select("product_page_url", "title", "price", "availability", "rating", "scraped_at", "ingest_date")
 
 
+def web_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose price changed from one crawl day to the next.
+
+    A product's price on a crawl day is that of its newest valid observation
+    that day (greatest capture time, then smallest price).  One row per
+    product and day whose price differs from the product's price on the
+    previous crawl day of the table, with both prices; a product missing on
+    the previous day gives no row.  One shuffle by product; a window holds a
+    product's days, one row per crawl day.
+    """
+    typed = type_web_records(_web(spark, root), keep=["ingest_date"])
+    valid = valid_rows(typed, web_rules()).filter(F.col("product_page_url").isNotNull())
+    daily = first_per_key(
+        valid.select("product_page_url", "ingest_date", "scraped_at", "price"),
+        ["product_page_url", "ingest_date"],
+        [("scraped_at", True), ("price", False)],
+    )
+    calendar = F.broadcast(snapshot_calendar(typed.select("ingest_date")))
+    indexed = daily.join(calendar.select(F.col("day").alias("ingest_date"), "day_index"), on="ingest_date")
+    w = Window.partitionBy("product_page_url").orderBy("day_index")
+    paired = indexed.repartition("product_page_url").select(
+        "product_page_url",
+        "ingest_date",
+        F.lag("price").over(w).alias("previous_price"),
+        "price",
+        (F.lag("day_index").over(w) == F.col("day_index") - 1).alias("__adjacent"),
+    )
+    changed = F.coalesce(F.col("__adjacent"), F.lit(False)) & ~F.col("previous_price").eqNullSafe(F.col("price"))
+    return paired.filter(changed).drop("__adjacent")
+
+
 def web_distinct_products(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows and an estimate of distinct products per crawl day."""
     typed = type_web_records(_web(spark, root), keep=["ingest_date"])
@@ -259,6 +291,25 @@ SELECT t.ingest_date, r.rule,
 FROM t, r GROUP BY t.ingest_date, r.rule
 """
 
+WEB_PRICE_CHANGES_SQL = f"""
+WITH days AS (SELECT day, row_number() OVER (ORDER BY day) AS idx
+              FROM (SELECT DISTINCT ingest_date AS day FROM web_records)),
+daily AS (
+  SELECT product_page_url, ingest_date, price FROM (
+    SELECT product_page_url, ingest_date, price,
+           row_number() OVER (PARTITION BY product_page_url, ingest_date
+                              ORDER BY scraped_at DESC, price ASC NULLS FIRST) AS rn
+    FROM ({TYPED_WEB_BY_DAY_SQL}) WHERE {VALID_WEB_RULE_SQL} AND product_page_url IS NOT NULL)
+  WHERE rn = 1),
+paired AS (
+  SELECT d.product_page_url, d.ingest_date, days.idx, d.price,
+         lag(d.price) OVER w AS previous_price, lag(days.idx) OVER w AS previous_idx
+  FROM daily d JOIN days ON d.ingest_date = days.day
+  WINDOW w AS (PARTITION BY d.product_page_url ORDER BY days.idx))
+SELECT product_page_url, ingest_date, previous_price, price FROM paired
+WHERE previous_idx = idx - 1 AND previous_price IS DISTINCT FROM price
+"""
+
 WEB_LATEST_PER_PRODUCT_SQL = f"""
 SELECT product_page_url, title, price, availability, rating, scraped_at, ingest_date FROM (
   SELECT *, row_number() OVER (PARTITION BY product_page_url

@@ -27,6 +27,7 @@ PAIRS = {
     "web_rejection_reasons": (web.web_rejection_reasons, web.WEB_REJECTION_REASONS_SQL),
     "web_latest_per_product": (web.web_latest_per_product, web.WEB_LATEST_PER_PRODUCT_SQL),
     "web_duplicate_records": (web.web_duplicate_records, web.WEB_DUPLICATE_RECORDS_SQL),
+    "web_price_changes": (web.web_price_changes, web.WEB_PRICE_CHANGES_SQL),
     "lenient_web_records": (web.lenient_web_records, web.LENIENT_WEB_SQL),
     "required_web_fields": (web.required_web_fields, web.REQUIRED_WEB_FIELDS_SQL),
     "price_parsing": (web.price_parsing, web.PRICE_PARSING_SQL),
