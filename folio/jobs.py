@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "books_with_dimensions": relational.books_with_dimensions,
     "book_completeness": relational.book_completeness,
     "orphan_book_keys": relational.orphan_book_keys,
+    "author_book_counts": relational.author_book_counts,
     "enriched_quality_summary": relational.enriched_quality_summary,
     "category_price_quantiles": relational.category_price_quantiles,
     # Snapshot histories.

@@ -227,6 +227,20 @@ def enriched_books_as_of(
     )
 
 
+def author_book_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean books per author key (null keys as one group) with the author's
+    clean name and country, how many of the books are incomplete and that
+    share.  A grouped aggregate, combined map-side, so a prolific author is
+    summed in pieces."""
+    joined = books_with_dimensions(spark, root)
+    incomplete = completeness(["author_name", "category_name"]) == "INCOMPLETE"
+    counts = joined.groupBy("author_id", "author_name", "author_country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("books"),
+        F.count_if(incomplete).cast("bigint").alias("incomplete"),
+    )
+    return counts.withColumn("incomplete_share", F.col("incomplete") / F.col("books"))
+
+
 def enriched_quality_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Complete and incomplete enriched books per category name."""
     enriched = enriched_books(spark, root, run_ts)
@@ -347,6 +361,13 @@ SELECT category_name, CAST(count(*) AS BIGINT) AS books,
 FROM ({ENRICHED_BOOKS_SQL}) GROUP BY category_name
 """
 
+AUTHOR_BOOK_COUNTS_SQL = f"""
+SELECT author_id, author_name, author_country, CAST(count(*) AS BIGINT) AS books,
+       CAST(count(*) FILTER (WHERE author_name IS NULL OR category_name IS NULL) AS BIGINT) AS incomplete,
+       count(*) FILTER (WHERE author_name IS NULL OR category_name IS NULL) / count(*) AS incomplete_share
+FROM ({STAR_JOIN_SQL}) GROUP BY author_id, author_name, author_country
+"""
+
 ORPHAN_BOOK_KEYS_SQL = f"""
 WITH b AS ({CLEAN_BOOKS_SQL}), a AS ({CLEAN_AUTHORS_SQL}), c AS ({CLEAN_CATEGORIES_SQL})
 SELECT book_id, 'author' AS dimension, author_id AS missing_key FROM b

@@ -17,6 +17,7 @@ PAIRS = {
     "books_with_dimensions": (relational.books_with_dimensions, relational.STAR_JOIN_SQL),
     "book_completeness": (relational.book_completeness, relational.COMPLETENESS_SQL),
     "orphan_book_keys": (relational.orphan_book_keys, relational.ORPHAN_BOOK_KEYS_SQL),
+    "author_book_counts": (relational.author_book_counts, relational.AUTHOR_BOOK_COUNTS_SQL),
     "enriched_quality_summary": (relational.enriched_quality_summary, relational.ENRICHED_QUALITY_SUMMARY_SQL),
     "enriched_books_as_of": (relational.enriched_books_as_of, relational.ENRICHED_BOOKS_AS_OF_SQL),
     "typed_web_records": (web.typed_web_records, web.TYPED_WEB_SQL),
