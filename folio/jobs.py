@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "catalog_isbn_conflicts": catalog.catalog_isbn_conflicts,
     "catalog_distinct_estimates": catalog.catalog_distinct_estimates,
     "catalog_year_rejections": catalog.catalog_year_rejections,
+    "catalog_publisher_profile": catalog.catalog_publisher_profile,
     # Crawled listing pages.
     "product_cards": crawl.page_product_cards,
     "listing_cards": crawl.page_cutoff_cards,

@@ -71,6 +71,21 @@ def catalog_year_rejections(spark: SparkSession, root: str, max_year: int = MAX_
     return tagged.groupBy("ingest_date", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
+def catalog_publisher_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day and publisher (null as one group): rows, distinct
+    non-null book numbers, and the share of rows whose year text is present
+    but not a plain number."""
+    rows = _rows(spark, root)
+    text = F.col("year_of_publication")
+    unreadable = text.isNotNull() & ~text.rlike(YEAR_TEXT)
+    profile = rows.groupBy("ingest_date", "publisher").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("isbn").cast("bigint").alias("distinct_isbn"),
+        F.count_if(unreadable).alias("__unreadable"),
+    )
+    return profile.withColumn("unreadable_year_share", F.col("__unreadable") / F.col("rows")).drop("__unreadable")
+
+
 def catalog_decade_counts(spark: SparkSession, root: str, max_year: int = MAX_YEAR) -> DataFrame:
     """Rows and distinct book numbers per decade of the cleaned history."""
     clean = cleaned_catalog(spark, root, max_year)
@@ -138,6 +153,14 @@ SELECT ingest_date, reason, CAST(count(*) AS BIGINT) AS rows FROM (
 WHERE reason IS NOT NULL GROUP BY ingest_date, reason
 """
 
+CATALOG_PUBLISHER_PROFILE_SQL = """
+SELECT ingest_date, publisher, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT isbn) AS BIGINT) AS distinct_isbn,
+       count(*) FILTER (WHERE year_of_publication IS NOT NULL
+                        AND NOT regexp_full_match(year_of_publication, ' *([+-]?[0-9]+)(\\.[0-9]+)? *')) / count(*)
+         AS unreadable_year_share
+FROM catalog_rows GROUP BY ingest_date, publisher
+"""
+
 CATALOG_ISBN_CONFLICTS_SQL = """
 SELECT ingest_date, isbn, CAST(count(*) AS BIGINT) AS variants, CAST(sum(n) AS BIGINT) AS rows
 FROM (SELECT ingest_date, isbn, book_title, book_author, count(*) AS n

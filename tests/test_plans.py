@@ -57,6 +57,7 @@ PAIRS = {
     "author_change_log": (snapshots.author_change_log, snapshots.AUTHOR_CHANGE_LOG_SQL),
     "category_change_log": (snapshots.category_change_log, snapshots.CATEGORY_CHANGE_LOG_SQL),
     "catalog_year_rejections": (catalog.catalog_year_rejections, catalog.CATALOG_YEAR_REJECTIONS_SQL),
+    "catalog_publisher_profile": (catalog.catalog_publisher_profile, catalog.CATALOG_PUBLISHER_PROFILE_SQL),
     "snapshot_ingest_totals": (snapshots.snapshot_ingest_totals, snapshots.SNAPSHOT_INGEST_TOTALS_SQL),
     "book_snapshot_scan": (scans.book_snapshot_scan, scans.BOOK_SNAPSHOT_SCAN_SQL),
     "capture_stamps": (crawl.capture_stamps, crawl.CAPTURE_STAMPS_SQL),
