@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -55,25 +53,6 @@ def when_present(df: DataFrame, column: str, step: Callable[[DataFrame], DataFra
     return step(df) if column in df.columns else df
 
 
-def _descending_key(df: DataFrame, name: str) -> list[Column]:
-    """Sort-key fields that order ``name`` newest/greatest first, nulls last."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.DateType):
-        neg = -F.unix_date(c)
-    elif isinstance(dtype, T.TimestampType):
-        neg = -F.unix_micros(c)
-    elif isinstance(dtype, T.TimestampNTZType):
-        # Microseconds from a fixed wall-clock epoch: no time zone involved.
-        epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-        neg = -F.timestamp_diff("MICROSECOND", epoch, c)
-    elif isinstance(dtype, T.NumericType):
-        neg = -c
-    else:
-        raise TypeError(f"cannot order {name} ({dtype.simpleString()}) descending")
-    return [c.isNull(), neg]
-
-
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -82,22 +61,21 @@ def first_per_key(
     """One row per key: the first row by ``order``, ties broken by the
     remaining columns in table order, ascending with nulls first.
 
-    ``order`` lists ``(column, descending)`` pairs.  Null keys form one group.
-    The survivor does not depend on how the input is split or ordered.
+    ``order`` lists ``(column, descending)`` pairs; descending columns put
+    nulls last.  Null keys form one group.  The survivor does not depend on
+    how the input is split or ordered.
 
-    This is a grouped ``min`` over a struct, so Spark aggregates partially
-    before the shuffle: a key holding a large share of the rows sends one row
-    per map task, not all of its rows, to a single reducer.
+    This is ``row_number() == 1`` over a window per key.  Spark limits every
+    key to its first row inside each map task before the shuffle (a partial
+    window group limit), so a key holding a large share of the rows sends one
+    row per map task, not all of its rows, to a single reducer.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    sort_fields: list[Column] = []
-    for i, (name, descending) in enumerate(order):
-        parts = _descending_key(df, name) if descending else [F.col(name)]
-        sort_fields += [p.alias(f"__o{i}_{j}") for j, p in enumerate(parts)]
-    packed = F.struct(*sort_fields, *[F.col(c) for c in payload]).alias("__best")
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
+    ordered = [name for name, _ in order]
+    rest = [c for c in df.columns if c not in keys and c not in ordered]
+    sort = [F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_first() for name, descending in order]
+    w = Window.partitionBy(*keys).orderBy(*sort, *[F.col(c).asc_nulls_first() for c in rest])
+    return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], date_column: str = "ingest_date") -> DataFrame:

@@ -38,12 +38,11 @@ def test_book_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(price), IsNotNull(rating), GreaterThanOrEqual(rating,1), LessThanOrEqual(rating,5)]" in plan
 
 
-def test_newest_per_key_combines_before_the_shuffle(spark):
+def test_newest_per_key_limits_before_the_shuffle(spark):
     plan = physical(snapshots.newest_book_versions(spark, data_root("sf0.001")))
-    partial = plan.index("partial_min")
     exchange = plan.index("Exchange hashpartitioning(book_id")
-    # The plan prints top-down, so the partial aggregate sits below (after) the exchange.
-    assert exchange < partial
+    # The plan prints top-down: a group limit sits below (after) the exchange too.
+    assert "WindowGroupLimit" in plan[exchange:]
 
 
 def test_projection_prunes_columns(spark):
