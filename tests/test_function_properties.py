@@ -120,3 +120,40 @@ def test_parse_iso_instant_rule(spark, values):
 
     got = run(spark, values, lambda c: F.unix_micros(parse_iso_instant(c)))
     assert got == [instant_rule(v) for v in values]
+
+
+ROWS = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.one_of(st.none(), st.integers(0, 4)),
+        st.one_of(st.none(), st.sampled_from(["a", "b", "B", ""])),
+        st.one_of(st.none(), st.integers(-2, 2)),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def first_rule(rows):
+    """Per key: greatest day (nulls last), then smallest text, then smallest
+    number (nulls first)."""
+
+    def sort_key(r):
+        day_key = (1, 0) if r[1] is None else (0, -r[1])
+        return (day_key, (r[2] is not None, r[2] or ""), (r[3] is not None, r[3] or 0))
+
+    best = {}
+    for r in rows:
+        if r[0] not in best or sort_key(r) < sort_key(best[r[0]]):
+            best[r[0]] = r
+    return sorted(best.values(), key=repr)
+
+
+@SETTINGS
+@given(ROWS, st.integers(1, 5))
+def test_first_per_key_rule(spark, rows, parts):
+    from folio.operators.shaping import first_per_key
+
+    df = spark.createDataFrame(rows, "k int, d int, s string, n int").repartition(parts)
+    got = sorted(map(tuple, first_per_key(df, ["k"], [("d", True)]).collect()), key=repr)
+    assert got == first_rule(rows)
