@@ -157,3 +157,40 @@ def test_first_per_key_rule(spark, rows, parts):
     df = spark.createDataFrame(rows, "k int, d int, s string, n int").repartition(parts)
     got = sorted(map(tuple, first_per_key(df, ["k"], [("d", True)]).collect()), key=repr)
     assert got == first_rule(rows)
+
+
+HISTORIES = st.lists(
+    st.tuples(st.integers(1, 4), st.integers(0, 4), st.one_of(st.none(), st.sampled_from(["x", "y"]))),
+    min_size=1,
+    max_size=30,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+def change_rule(rows):
+    import datetime as dt
+
+    days = sorted({r[1] for r in rows})
+    by_day = {d: {r[0]: r[2] for r in rows if r[1] == d} for d in days}
+    out = []
+    for prev, cur in zip(days, days[1:]):
+        p, c = by_day[prev], by_day[cur]
+        day = dt.date(2025, 1, 1) + dt.timedelta(days=cur)
+        out += [(day, k, "insert", ()) for k in c.keys() - p.keys()]
+        out += [(day, k, "delete", ()) for k in p.keys() - c.keys()]
+        out += [(day, k, "update", ("v",)) for k in c.keys() & p.keys() if c[k] != p[k]]
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(HISTORIES)
+def test_change_log_rule(spark, rows):
+    from pyspark.sql import functions as F
+
+    from folio.operators.history import change_log
+
+    df = spark.createDataFrame(rows, "id int, d int, v string").select(
+        "id", "v", F.date_add(F.lit("2025-01-01").cast("date"), F.col("d")).alias("ingest_date")
+    )
+    got = sorted(((r[0], r[1], r[2], tuple(r[3])) for r in change_log(df, "id").collect()), key=repr)
+    assert got == change_rule(rows)
