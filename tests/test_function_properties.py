@@ -194,3 +194,38 @@ def test_change_log_rule(spark, rows):
     )
     got = sorted(((r[0], r[1], r[2], tuple(r[3])) for r in change_log(df, "id").collect()), key=repr)
     assert got == change_rule(rows)
+
+
+def periods_rule(rows):
+    import datetime as dt
+
+    days = sorted({r[1] for r in rows})
+    index = {d: i for i, d in enumerate(days)}
+    out = []
+    for key in {r[0] for r in rows}:
+        seen = sorted((index[r[1]], r[2]) for r in rows if r[0] == key)
+        start = None
+        for j, (i, v) in enumerate(seen):
+            if start is None or not (seen[j - 1][0] == i - 1 and seen[j - 1][1] == v):
+                start = i
+            last = j == len(seen) - 1 or not (seen[j + 1][0] == i + 1 and seen[j + 1][1] == v)
+            if last:
+                to = days[i + 1] if i + 1 < len(days) else None
+                out.append((key, days[start], to, v))
+    base = dt.date(2025, 1, 1)
+    return sorted(((k, base + dt.timedelta(days=f), None if t is None else base + dt.timedelta(days=t), v)
+                   for k, f, t, v in out), key=repr)
+
+
+@SETTINGS
+@given(HISTORIES)
+def test_value_periods_rule(spark, rows):
+    from pyspark.sql import functions as F
+
+    from folio.operators.history import value_periods
+
+    df = spark.createDataFrame(rows, "id int, d int, v string").select(
+        "id", "v", F.date_add(F.lit("2025-01-01").cast("date"), F.col("d")).alias("ingest_date")
+    )
+    got = sorted(map(tuple, value_periods(df, "id", "v").collect()), key=repr)
+    assert got == periods_rule(rows)
