@@ -123,3 +123,20 @@ def test_lenient_web_flow_counts(spark, scratch):
     assert (raw_rows, kept) == (4, 1)
     row = spark.read.parquet(target).first()
     assert (row.title, row.price, row.scraped_date) == ("A", 1.5, dt.date(2025, 6, 2))
+
+
+def test_crawl_extract_rerun_replaces_the_day(spark, scratch):
+    root = data_root("sf0.001")
+    pages = _table(spark, root, "listing_pages")
+    bronze = os.path.join(scratch, "bronze")
+    first = dt.datetime(2025, 7, 1, 8, 0, tzinfo=dt.timezone.utc)
+    second = dt.datetime(2025, 7, 1, 9, 30, 0, 250000, tzinfo=dt.timezone.utc)
+    other_day = dt.datetime(2025, 7, 2, 8, 0, tzinfo=dt.timezone.utc)
+    records, _ = flows.extract_web_snapshot(spark, pages, bronze, first)
+    n = records.count()
+    flows.extract_web_snapshot(spark, pages, bronze, other_day)
+    flows.extract_web_snapshot(spark, pages, bronze, second)
+    landed = spark.read.json(bronze)
+    stamps = {(r.ingest_date, r.scraped_at) for r in landed.select("ingest_date", "scraped_at").distinct().collect()}
+    assert stamps == {(dt.date(2025, 7, 1), "2025-07-01T09:30:00.250000"), (dt.date(2025, 7, 2), "2025-07-02T08:00:00")}
+    assert landed.count() == 2 * n
