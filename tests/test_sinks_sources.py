@@ -163,3 +163,20 @@ def test_json_array_scan(spark, scratch):
     df = scan_json_arrays(spark, os.path.join(folder, "*.json"))
     assert df.columns == ["price", "title"]
     assert sorted(map(tuple, df.collect()), key=repr) == sorted([(None, "Café"), ("£1", "B")] * 2, key=repr)
+
+
+def test_mirrored_publishing_computes_once(spark, scratch):
+    from pyspark.sql.functions import udf
+
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @udf("long")
+    def counted(x):
+        evaluated.add(1)
+        return x
+
+    df = spark.range(100).select(counted("id").alias("id"))
+    dests = [Destination(os.path.join(scratch, n), "overwrite") for n in ("a", "b", "c")]
+    assert publish_mirrored(df, dests) == [True, True, True]
+    assert evaluated.value == 100
+    assert all(spark.read.parquet(d.path).count() == 100 for d in dests)
