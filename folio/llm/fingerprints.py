@@ -37,10 +37,13 @@ def term_codes(text: Column | str) -> Column:
     return F.array_distinct(codes)
 
 
-def lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> DataFrame:
-    """One row with ``bits``, an array of 64-bit masks: the codes whose share of documents is within ``band``."""
-    terms = docs.select(F.explode(term_codes(text)).alias("code"))
-    total = docs.agg(F.count("*")).first()[0]
+def lexicon(coded: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
+    """One row with ``bits``, an array of 64-bit masks: the codes whose share of documents is within ``band``.
+
+    ``coded`` has the distinct term ``codes`` of every document.
+    """
+    terms = coded.select(F.explode("codes").alias("code"))
+    total = coded.agg(F.count("*")).first()[0]
     low, high = (share * total for share in band)
     masks = (
         terms.groupBy("code")
@@ -49,7 +52,7 @@ def lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAN
         .groupBy(F.shiftright("code", 6).alias("id"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("code").bitwiseAND(63))).alias("mask"))
     )
-    slots = docs.sparkSession.range(1 << (CODE_BITS - 6))
+    slots = coded.sparkSession.range(1 << (CODE_BITS - 6))
     filled = slots.join(masks, "id", "left").select("id", F.coalesce("mask", F.lit(0)).alias("mask"))
     ordered = F.array_sort(F.collect_list(F.struct("id", "mask")))
     return stored(filled.agg(F.transform(ordered, lambda x: x["mask"]).alias("bits")))
@@ -73,8 +76,12 @@ def family_hashes(known: Column, subsets: int, rate: int, skipped: int) -> Colum
     return bound(F.filter(known, lambda code: place(code) < subsets), hashed)
 
 
-def subset_hashes(codes: Column, bits: Column, text: Column) -> Column:
-    """Eight hexadecimal digits for each lexicon subset; a text without lexicon terms has hashes of the whole text."""
+def subset_hashes(codes: Column, bits: Column, whole_text: Column) -> Column:
+    """Eight hexadecimal digits for each lexicon subset.
+
+    A text without lexicon terms has hashes of ``whole_text``, a number that
+    stands for all of it.
+    """
 
     def is_known(code: Column) -> Column:
         mask = F.element_at(bits, F.shiftright(code, 6) + 1)
@@ -82,17 +89,23 @@ def subset_hashes(codes: Column, bits: Column, text: Column) -> Column:
 
     def hashed(known: Column) -> Column:
         parts = F.concat(*(family_hashes(known, *family) for family in FAMILIES))
-        whole = F.transform(F.sequence(F.lit(1), F.lit(sum(f[0] for f in FAMILIES))), lambda k: F.xxhash64(k, text))
+        whole = F.transform(F.sequence(F.lit(1), F.lit(sum(f[0] for f in FAMILIES))), lambda k: F.xxhash64(k, whole_text))
         return F.when(F.size(known) > 0, parts).otherwise(whole)
 
     hashes = bound(F.array_sort(F.filter(codes, is_known)), hashed)
     return F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
-def fingerprinted(docs: DataFrame, lexicon_row: DataFrame, text: str, name: str) -> DataFrame:
-    """``docs`` with the subset hashes of ``text`` in ``name``."""
-    held = docs.withColumns({"_bits": lexicon_row.scalar(), "_codes": term_codes(text)})
-    return held.withColumn(name, subset_hashes(F.col("_codes"), F.col("_bits"), F.col(text))).drop("_bits", "_codes")
+def coded_texts(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with the term ``codes`` and ``whole_text`` of a text column."""
+    return docs.withColumns({"codes": term_codes(text), "whole_text": F.xxhash64(text)})
+
+
+def fingerprinted(coded: DataFrame, lexicon_row: DataFrame, name: str) -> DataFrame:
+    """``coded`` with the subset hashes of its ``codes`` in ``name`` in place of ``codes`` and ``whole_text``."""
+    held = coded.withColumn("_bits", lexicon_row.scalar())
+    hashes = subset_hashes(F.col("codes"), F.col("_bits"), F.col("whole_text"))
+    return held.withColumn(name, hashes).drop("_bits", "codes", "whole_text")
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

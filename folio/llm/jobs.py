@@ -132,13 +132,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     Null texts count as empty.
     """
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    terms = fingerprints.lexicon(docs)
-    own = stored(
-        fingerprints.fingerprinted(docs, terms, "text", "hashes").select("doc_id", F.length("text").cast("long").alias("n_chars"), "hashes")
-    )
-    edited = fingerprints.fingerprinted(fingerprints.half_replaced(docs), terms, "edited", "edited_hashes").select(
-        "doc_id", "next_key", F.sha2("edited", 256).alias("edited_sha256"), "edited_hashes"
+    coded = stored(
+        fingerprints.coded_texts(docs, "text").select("doc_id", F.length("text").cast("long").alias("n_chars"), "codes", "whole_text")
     )
+    terms = fingerprints.lexicon(coded)
+    own = stored(fingerprints.fingerprinted(coded, terms, "hashes"))
+    halves = fingerprints.half_replaced(docs).withColumn("edited_sha256", F.sha2("edited", 256))
+    edited = fingerprints.fingerprinted(fingerprints.coded_texts(halves, "edited").drop("edited"), terms, "edited_hashes")
     following = own.select(F.col("doc_id").alias("next_key"), F.col("hashes").alias("next_hashes"))
     return (
         own.join(edited, "doc_id")
