@@ -27,7 +27,7 @@ SHINGLE = 5
 #: Kinds of notes about documents: their set size, an equal set read with them, and a band with too few segments.
 SIZE, EQUAL, SHORT = 2, 3, 4
 #: Documents compared at once, and documents sent to one comparing task.
-BLOCK = 512
+BLOCK = 1024
 TASK = 4000
 
 
@@ -215,7 +215,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     members, notes = candidates(docs)
     members = stored(members)
-    leads = stored(members.groupBy("segment").agg(F.min("doc_id").alias("lead")))
+    # The document with the most shared segments leads, so that copies of one text meet in few groups.
+    known = stored(members.groupBy("doc_id").agg((-F.count("*")).alias("fewest")))
+    leads = members.join(known, "doc_id").groupBy("segment").agg(F.min(F.struct("fewest", "doc_id"))["doc_id"].alias("lead"))
+    leads = stored(leads)
     pairs = stored(members.join(leads, "segment").select("lead", "doc_id").distinct())
     # A large group is cut into blocks; every block meets itself and every other block once.
     groups = stored(pairs.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1"))
