@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MIN_YEAR = 1000
 
 # Optional spaces, optional sign, digits, optionally a dot and digits, optional spaces.
-YEAR_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+YEAR_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 
 def bounded_year(c: str | Column, max_year: int, min_year: int = MIN_YEAR) -> Column:

@@ -8,63 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def left_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    columns: Mapping[str, str],
-    hot_key_rows: int | None = None,
-    salt_buckets: int = 32,
-) -> DataFrame:
+#: A key's fact rows are spread over this many sub-keys.
+SALTS = 16
+
+
+def left_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Mapping[str, str], salts: int = SALTS) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``key``, adding ``dim``'s ``columns``
     renamed as given (``{dim_column: output_name}``).
 
     ``dim`` must hold at most one row per key, so fact rows never multiply;
     null or unmatched keys keep the fact row with nulls.
 
-    No join strategy is forced.  With adaptive execution Spark measures the
-    de-duplicated dimension at runtime and broadcasts it only when it is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it runs a
-    sort-merge join whose skewed partitions are split by the skew-join rule.
-
-    With ``hot_key_rows`` set, keys referenced by at least that many fact
-    rows are also salted explicitly: their fact rows are spread over
-    ``salt_buckets`` sub-keys (a hash of the row, so retries repeat it) and
-    their dimension row is copied to each sub-key, so no single task receives
-    a hot key's rows.  The hot-key list holds at most ``rows / hot_key_rows``
-    keys, which bounds what is broadcast.
+    Fact rows are spread over ``salts`` sub-keys by a hash of the row, null
+    keys included, and every dimension row is copied to each sub-key.  A key
+    that many rows share, or that is missing from many, is thus never one
+    task's work.  No join strategy is forced: Spark measures the dimension at
+    runtime and broadcasts it when it is small; otherwise both sides are
+    shuffled, which also lets the skew-join rule split what is still large.
     """
     picked = dim.select(F.col(key), *[F.col(c).alias(o) for c, o in columns.items()])
-    if hot_key_rows is None:
-        return fact.join(picked, on=key, how="left").select(*fact.columns, *columns.values())
-    hot = (
-        fact.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") >= hot_key_rows)
-        .select(key, F.lit(True).alias("__hot"))
-    )
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.join(F.broadcast(hot), on=key, how="left").withColumn(
-        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
-    )
-    salted_dim = picked.join(F.broadcast(hot), on=key, how="left").withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    joined = salted_fact.drop("__hot").join(salted_dim.drop("__hot"), on=[key, "__salt"], how="left")
-    return joined.drop("__salt").select(*fact.columns, *columns.values())
-
-
-def star_lookup(
-    fact: DataFrame,
-    dims: Sequence[tuple[DataFrame, str, Mapping[str, str]]],
-    hot_key_rows: int | None = None,
-) -> DataFrame:
+    salted_fact = fact.withColumn("__salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salts)).cast("int"))
+    salted_dim = picked.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_fact.join(salted_dim, on=[key, "__salt"], how="left").select(*fact.columns, *columns.values())
+
+
+def star_lookup(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Mapping[str, str]]]) -> DataFrame:
     """Chain ``left_lookup`` over several dimensions, in the given order."""
     out = fact
     for dim, key, columns in dims:
-        out = left_lookup(out, dim, key, columns, hot_key_rows=hot_key_rows)
+        out = left_lookup(out, dim, key, columns)
     return out
 
 

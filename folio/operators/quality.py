@@ -40,11 +40,18 @@ def invalid_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.filter(~passes_all(rules)).distinct()
 
 
-def grouped_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Distinct rows with their number of occurrences (``__n``) and whether
-    they pass every rule (``__ok``).  One shuffle, combined map-side, so
-    heavily repeated rows collapse before they move."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("__ok", passes_all(rules))
+def grouped_rows(df: DataFrame, rules: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct failing rows and one group of all passing rows, with their
+    number of occurrences (``__n``) and whether they pass every rule
+    (``__ok``).
+
+    Columns are null in the group of passing rows, apart from ``keep``, which
+    stays apart.  Passing rows therefore collapse to one row per task before
+    the shuffle; only failing rows move.
+    """
+    flagged = df.withColumn("__ok", passes_all(rules))
+    shown = [F.col(c) if c in keep else F.when(~F.col("__ok"), F.col(c)).alias(c) for c in df.columns]
+    return flagged.select("__ok", *shown).groupBy("__ok", *df.columns).agg(F.count(F.lit(1)).alias("__n"))
 
 
 def counts_from_groups(groups: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def quality_by_group(df: DataFrame, rules: Mapping[str, Column], by: Sequence[st
     Distinct rows are counted within their group (the ``by`` columns take part
     in the comparison).
     """
-    groups = grouped_rows(df, rules)
+    groups = grouped_rows(df, rules, keep=by)
     return groups.groupBy(*by).agg(
         F.sum("__n").cast("bigint").alias("raw_rows"),
         F.coalesce(F.sum(F.when(F.col("__ok"), F.col("__n"))), F.lit(0)).cast("bigint").alias("valid_rows"),

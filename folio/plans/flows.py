@@ -210,12 +210,13 @@ def lenient_web_flow(spark: SparkSession, source: str, destination: str) -> tupl
     seen = Observation("lenient_web_raw")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("raw_rows"))
     clean = clean_web_lenient(observed).withColumn("scraped_date", utc_date(parse_iso_instant("scraped_at")))
-    publish_overwrite(clean, destination, partition_by=["scraped_date"])
-    # The raw count is collected during the write; the kept count comes from
-    # the written files' metadata.
-    raw_rows = seen.get["raw_rows"]
-    kept = spark.read.parquet(destination).count()
-    return clean, raw_rows, kept
+    # Both counts are collected during the write.  A folder without any rows
+    # holds no schema, so nothing is read back.
+    survived = Observation("lenient_web_kept")
+    publish_overwrite(
+        clean.observe(survived, F.count(F.lit(1)).alias("kept_rows")), destination, partition_by=["scraped_date"]
+    )
+    return clean, seen.get["raw_rows"], survived.get["kept_rows"]
 
 
 def extract_web_snapshot(
@@ -293,6 +294,10 @@ def incremental_web_flow(
     typed = type_web_records(batch, keep=["ingest_date"])
     valid = typed.filter(passes_all(web_rules()))
     write_partitions(valid, silver_path, "parquet", ["ingest_date"])
+    # A day without valid rows is written too, so that nothing of a stopped run stays.
+    filled = {r.ingest_date for r in valid.select("ingest_date").distinct().toLocalIterator()}
+    for day in sorted(set(todo) - filled):
+        write_parquet_snapshot(valid.drop("ingest_date").limit(0), silver_path, day)
     spark.createDataFrame([(d,) for d in todo], "ingest_date date").write.mode("append").parquet(ledger_path)
     return todo
 

@@ -33,3 +33,26 @@ def write_file_contents(df: DataFrame, root: str) -> int:
 
     total = df.select("key", "content").mapInArrow(write, "written long").agg(F.sum("written")).first()[0]
     return int(total or 0)
+
+
+def copy_files(manifest: DataFrame, source: str, destination: str) -> int:
+    """Copy the files named by ``key`` in ``manifest`` from one root URI to another; returns how many.
+
+    Tasks receive names only and stream each file's bytes, so file size does
+    not matter.  A retried task rewrites the same files.
+    """
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, origin = pafs.FileSystem.from_uri(source)
+        write, target = pafs.FileSystem.from_uri(destination)
+        for batch in batches:
+            keys = batch.column("key").to_pylist()
+            for key in keys:
+                write.create_dir(f"{target}/{key}".rsplit("/", 1)[0], recursive=True)
+                with read.open_input_stream(f"{origin}/{key}") as src, write.open_output_stream(f"{target}/{key}") as out:
+                    while block := src.read(8 << 20):
+                        out.write(block)
+            yield pa.RecordBatch.from_arrays([pa.array([len(keys)], pa.int64())], names=["written"])
+
+    total = manifest.select("key").mapInArrow(copy, "written long").agg(F.sum("written")).first()[0]
+    return int(total or 0)

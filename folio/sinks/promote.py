@@ -2,12 +2,13 @@
 
 Files matching a pattern are copied byte for byte, keeping their path
 relative to the source root (and so any partition folders).  The copy runs
-in Spark tasks: the file listing is a distributed ``binaryFile`` scan and
-each file is written by the task that read it, through ``pyarrow.fs``.
+in Spark tasks, which receive paths and stream the bytes through
+``pyarrow.fs``.
 
-Destinations that ``pyarrow.fs`` cannot open (Hadoop-only schemes such as
-``s3a://``) are copied as rows instead: Spark reads the matching files and
-writes them with the same partition folders.  Either way rows are then
+A destination that already holds other data files, or that ``pyarrow.fs``
+cannot open (Hadoop-only schemes such as ``s3a://``), is overwritten as rows
+instead: Spark reads the matching files and writes them with the same partition
+folders.  Either way rows are then
 reconciled by reading both sides with Spark.
 """
 
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.sinks.files import write_file_contents
-from folio.sinks.storage import exists, qualified
+from folio.sinks.files import copy_files
+from folio.sinks.storage import exists, file_uri
 from folio.sources.files import file_manifest
 
 PROMOTION_SCHEMA = T.StructType(
@@ -50,21 +51,18 @@ class PromotionError(RuntimeError):
 
 def _copy_files(spark: SparkSession, source: str, destination: str, pattern: str) -> int:
     """Copy matching non-empty files; returns how many were written."""
-    base = qualified(spark, source).rstrip("/") + "/"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .load(source)
-        .filter(F.col("length") > 0)
-        .select(F.substring("path", len(base) + 1, 1 << 30).alias("key"), "content")
-    )
-    return write_file_contents(files, destination)
+    return copy_files(file_manifest(spark, source, pattern), file_uri(spark, source), file_uri(spark, destination))
+
 
+def _holds_others(spark: SparkSession, source_files: DataFrame, destination: str, pattern: str) -> bool:
+    """True when ``destination`` has data files that the source does not have."""
+    return not file_manifest(spark, destination, pattern).join(source_files, "key", "left_anti").isEmpty()
 
-def _byte_copy_supported(destination: str) -> bool:
+
+def _byte_copy_supported(*paths: str) -> bool:
     try:
-        pafs.FileSystem.from_uri(destination.rstrip("/"))
+        for path in paths:
+            pafs.FileSystem.from_uri(path)
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError, ValueError, OSError):
         return False
     return True
@@ -100,7 +98,8 @@ def promote_dataset(
 
     ``method`` is ``bytes`` (file copies), ``rows`` (Spark read and write,
     keeping partition folders; files copied counts the files written) or
-    ``auto`` (bytes when ``pyarrow.fs`` can open the destination).  An empty
+    ``auto`` (bytes when ``pyarrow.fs`` can open both sides and the
+    destination holds no other data files).  An empty
     or missing source fails unless ``allow_empty``; a copy that fails, or a
     destination whose rows differ from the source, fails.
     """
@@ -112,7 +111,12 @@ def promote_dataset(
         return spark.createDataFrame([(0, 0, 0, 0)], PROMOTION_SCHEMA)
     if method not in ("auto", "bytes", "rows"):
         raise ValueError(f"unknown copy method {method!r}")
-    if method == "bytes" or (method == "auto" and _byte_copy_supported(destination)):
+    by_bytes = method == "bytes" or (
+        method == "auto"
+        and _byte_copy_supported(file_uri(spark, source), file_uri(spark, destination))
+        and not _holds_others(spark, manifest, destination, pattern)
+    )
+    if by_bytes:
         copied = _copy_files(spark, source, destination, pattern)
         complete = copied == found
     else:

@@ -42,7 +42,14 @@ def _shaped(df: DataFrame, files: int | None) -> DataFrame:
 
 
 def publish_overwrite(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> bool:
-    """Replace whatever ``path`` held with ``df``."""
+    """Replace whatever ``path`` held with ``df``.
+
+    Without a fixed number of files, partitioned output is first rebalanced by
+    its partition columns: each folder gets few files, and large ones are
+    written by several tasks.
+    """
+    if partition_by and not files:
+        df = df.hint("rebalance", *partition_by)
     writer = _shaped(df, files).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -69,9 +76,12 @@ def publish(df: DataFrame, dest: Destination) -> bool:
 
 def publish_mirrored(df: DataFrame, destinations: Sequence[Destination]) -> list[bool]:
     """Publish the same result to every destination, each under its own
-    policy.  The result is persisted (memory, spilling to disk) so it is
-    computed once; a lost executor's blocks are recomputed from lineage.  A
-    failure at any destination raises."""
+    policy.  When two or more will write, the result is persisted (memory,
+    spilling to disk) so it is computed once; a lost executor's blocks are
+    recomputed from lineage.  A failure at any destination raises."""
+    writing = [d for d in destinations if d.policy != "once" or not holds_anything(df.sparkSession, d.path)]
+    if len(writing) < 2:
+        return [publish(df, d) for d in destinations]
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return [publish(cached, d) for d in destinations]

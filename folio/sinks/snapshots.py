@@ -1,8 +1,8 @@
 """Dated bronze snapshots.
 
-A snapshot is a dataset partitioned by its day column.  Writing uses dynamic
-partition overwrite, so a rerun of a day replaces exactly that day's folder
-(including a partial write left by a stopped run) and keeps every other day.
+A snapshot is a dataset partitioned by its day column.  A day is written to its
+own folder, so a rerun replaces exactly that day, also when it has no rows any
+more or a stopped run left part of it, and keeps every other day.
 """
 
 from __future__ import annotations
@@ -10,25 +10,22 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folio.sources.dialects import BRONZE_CSV_WRITE
 
 
 @contextmanager
-def session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Temporarily set SQL configuration values."""
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
+def _microseconds(spark: SparkSession, fmt: str):
+    """Parquet timestamps in microseconds; Spark has no writer option for this."""
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key, None)
+    if fmt == "parquet":
+        spark.conf.set(key, "TIMESTAMP_MICROS")
     try:
         yield
     finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        if fmt == "parquet":
+            spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
 def write_dated_snapshot(
@@ -41,10 +38,11 @@ def write_dated_snapshot(
 ) -> None:
     """Write ``df`` as the snapshot of ``day`` under ``path``.
 
-    ``df`` must not hold ``date_column``; it is added with value ``day``.
+    ``df`` must not hold ``date_column``; the folder name carries it.
     """
-    dated = df.withColumn(date_column, F.lit(day).cast("date"))
-    write_partitions(dated, path, fmt, [date_column], options)
+    folder = f"{path.rstrip('/')}/{date_column}={day}"
+    with _microseconds(df.sparkSession, fmt):
+        df.write.mode("overwrite").format(fmt).options(**(options or {})).save(folder)
 
 
 def write_partitions(
@@ -55,15 +53,11 @@ def write_partitions(
     options: dict[str, str] | None = None,
 ) -> None:
     """Replace the partitions of ``path`` that ``df`` holds, keeping the rest."""
-    spark = df.sparkSession
-    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    if fmt == "parquet":
-        settings["spark.sql.parquet.outputTimestampType"] = "TIMESTAMP_MICROS"
-    with session_conf(spark, settings):
+    with _microseconds(df.sparkSession, fmt):
         (
             df.write.mode("overwrite")
             .format(fmt)
-            .options(**(options or {}))
+            .options(**(options or {}), partitionOverwriteMode="dynamic")
             .partitionBy(*partition_columns)
             .save(path)
         )

@@ -34,6 +34,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString())
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that other libraries read like Spark does, with the session's default file system."""
+    full = qualified(spark, path).rstrip("/")
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)

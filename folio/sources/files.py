@@ -35,10 +35,9 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is the header plus one overflow column plus Spark's
     corrupt-record column.  Spark marks a row whose field count differs from
-    the schema's as malformed (keeping the fields it parsed), so a row is
-    kept exactly when it is marked malformed and has no overflow value: it
-    had at most the header's width.  Every kept row therefore carries its raw
-    text through the scan; the column is dropped right after the filter.
+    the schema's as malformed and keeps its raw text, in which the separators
+    outside quotes are counted.  A row as wide as the schema is not malformed
+    and one field too wide.  The raw text is dropped right after the filter.
     """
     header = spark.read.options(**EXPORT_CSV_READ).csv(path).columns
     schema = T.StructType(
@@ -49,7 +48,9 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
-    within_header = F.col(OVERFLOW_COLUMN).isNull() & F.col(RAW_RECORD_COLUMN).isNotNull()
+    unquoted = F.regexp_replace(RAW_RECORD_COLUMN, '"[^"]*"', "")
+    separators = F.length(F.regexp_replace(unquoted, "[^,]+", ""))
+    within_header = F.col(RAW_RECORD_COLUMN).isNotNull() & (separators < len(header))
     return rows.filter(within_header).select(*header)
 
 
@@ -118,5 +119,5 @@ def read_jdbc_table(
         lowerBound=lower,
         upperBound=upper,
         numPartitions=ranges,
-        properties=properties or {},
+        properties={"preferTimestampNTZ": "true"} | (properties or {}),
     )

@@ -177,10 +177,25 @@ def test_salted_lookup_equals_plain_lookup(spark):
         [(i, 1 if rnd.random() < 0.4 else rnd.choice([2, 3, None, 99])) for i in range(3000)], "id int, k int"
     )
     dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k int, name string")
-    plain = left_lookup(facts, dim, "k", {"name": "dim_name"})
-    salted = left_lookup(facts, dim, "k", {"name": "dim_name"}, hot_key_rows=500, salt_buckets=8)
-    assert salted.columns == plain.columns
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    salted = left_lookup(facts, dim, "k", {"name": "dim_name"})
+    names = {1: "one", 2: "two", 3: "three"}
+    assert salted.columns == ["id", "k", "dim_name"]
+    assert sorted(map(tuple, salted.collect())) == sorted((r.id, r.k, names.get(r.k)) for r in facts.collect())
+
+
+def test_hot_key_is_spread_when_the_dimension_is_large(spark):
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    facts = spark.range(4000).selectExpr("id", "if(id % 10 < 4, 1, id) AS k")
+    dim = spark.range(4000).selectExpr("id AS k", "string(id) AS name")
+    try:
+        for k, v in zip(before, ("-1", "false"), strict=True):
+            spark.conf.set(k, v)
+        joined = left_lookup(facts, dim, "k", {"name": "dim_name"}).withColumn("task", F.spark_partition_id())
+        hot = joined.filter("k = 1").groupBy("task").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(r["count"] for r in hot) == 1600 and len(hot) > 3
 
 
 def test_first_per_key_orders_wall_clock_times_in_any_zone(spark):
