@@ -210,13 +210,12 @@ def lenient_web_flow(spark: SparkSession, source: str, destination: str) -> tupl
     seen = Observation("lenient_web_raw")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("raw_rows"))
     clean = clean_web_lenient(observed).withColumn("scraped_date", utc_date(parse_iso_instant("scraped_at")))
-    # Both counts are collected during the write.  A folder without any rows
-    # holds no schema, so nothing is read back.
-    survived = Observation("lenient_web_kept")
-    publish_overwrite(
-        clean.observe(survived, F.count(F.lit(1)).alias("kept_rows")), destination, partition_by=["scraped_date"]
-    )
-    return clean, seen.get["raw_rows"], survived.get["kept_rows"]
+    publish_overwrite(clean, destination, partition_by=["scraped_date"])
+    # The kept count comes from the written files' metadata.  If no record
+    # survives, Spark drops the observed part of the plan and the records are
+    # counted again.
+    kept = spark.read.schema(clean.schema).parquet(destination).count()
+    return clean, seen.get["raw_rows"] if kept else raw.count(), kept
 
 
 def extract_web_snapshot(
