@@ -7,23 +7,30 @@ crawl's cut-off has arrived (or every listing page, when no loaded page is
 empty), the crawl's cards are emitted once and the state shrinks to an
 "emitted" marker, so later pages of that crawl are ignored.  A crawl has at
 most ``MAX_PAGES`` pages, which bounds the state per key.
+
+A listing that ends without an empty page stays pending, since another page
+could still arrive.  ``finish_crawls`` closes such crawls once all pages are
+there, and corrects those whose pages were fetched again after they were
+emitted; ``read_cards`` reads both.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+import time
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from folio.sinks.storage import exists
 from folio.sources import pages as page_source
-from folio.sources.pages import CARD_FIELDS, MAX_PAGES, parse_pages
+from folio.sources.pages import CARD_FIELDS, MAX_PAGES, listing_cards, parse_pages
 
 OUTPUT_SCHEMA = "crawl_id long, page_no int, " + ", ".join(f"{f} string" for f in CARD_FIELDS)
 STATE_SCHEMA = "emitted boolean, pages string"
@@ -103,3 +110,39 @@ def start_card_stream(
     writer = cards.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(output)
+
+
+def read_cards(spark: SparkSession, output: str) -> DataFrame:
+    """Cards of all emitted crawls; for crawls that ``finish_crawls`` closed, its newest version."""
+    streamed = spark.read.schema(OUTPUT_SCHEMA).parquet(output)
+    if not exists(spark, _closed_folder(output)):
+        return streamed
+    closed = spark.read.parquet(_closed_folder(output)).groupBy("crawl_id").agg(F.max_by("cards", "closed_at").alias("cards"))
+    cards = closed.select("crawl_id", F.explode("cards").alias("card")).select("crawl_id", "card.*")
+    return streamed.join(closed, "crawl_id", "left_anti").unionByName(cards)
+
+
+def finish_crawls(pages: DataFrame, output: str) -> None:
+    """Close all crawls of ``pages``, the pages that arrived so far, under the batch cut-off rule.
+
+    Only crawls whose cards differ from those emitted are written, so running
+    it again adds nothing.  Run it while the stream is stopped.
+    """
+    cards = listing_cards(pages)
+
+    def summary(rows: DataFrame, name: str) -> DataFrame:
+        """Equal for equal cards in any order."""
+        total = F.sum(F.xxhash64("page_no", *CARD_FIELDS).cast("decimal(38,0)"))
+        return rows.groupBy("crawl_id").agg(F.struct(F.count("*"), total).alias(name))
+
+    both = summary(cards, "wanted").join(summary(read_cards(pages.sparkSession, output), "emitted"), "crawl_id", "full")
+    arrived = pages.select("crawl_id").distinct()
+    changed = both.filter(~F.col("wanted").eqNullSafe(F.col("emitted"))).join(arrived, "crawl_id", "left_semi")
+    # A crawl has at most MAX_PAGES pages of cards, so they fit one row.
+    whole = cards.groupBy("crawl_id").agg(F.collect_list(F.struct("page_no", *CARD_FIELDS)).alias("cards"))
+    closed = changed.select("crawl_id").join(whole, "crawl_id", "left").withColumn("closed_at", F.lit(time.time_ns()))
+    closed.write.mode("append").parquet(_closed_folder(output))
+
+
+def _closed_folder(output: str) -> str:
+    return f"{output.rstrip('/')}-closed"

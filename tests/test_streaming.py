@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from folio.sources.pages import listing_cards
 from folio.streaming.book_state import compact, current_state, start_upsert_stream
-from folio.streaming.crawl_cards import _ready_pages
+from folio.streaming.crawl_cards import _ready_pages, finish_crawls, read_cards, start_card_stream
 from folio.streaming.web_quality import read_batches, running_counts, start_web_quality_stream
 
 D1, D2, D3 = dt.date(2025, 6, 1), dt.date(2025, 6, 2), dt.date(2025, 6, 3)
@@ -90,3 +91,28 @@ def test_book_upsert_stream_compacts_on_its_own(spark, scratch):
     assert sorted(os.listdir(os.path.join(target, "base"))) == ["covered=1", "covered=3"]
     got = sorted(tuple(r) for r in current_state(spark, target).collect())
     assert got == [(1, "a2", D2), (2, "b3", D3), (3, "c", D3)]
+
+
+def test_short_crawls_and_late_pages_end_like_the_batch(spark, scratch):
+    # Listing pages made up for the test.
+    card = (
+        '<article class="product_pod"><h3><a href="b{0}.html" title="Book {0}">b</a></h3><p class="star-rating One"></p>'
+        '<div><p class="price_color">£1.00</p><p class="instock availability">In stock</p></div></article>'
+    )
+    schema = "crawl_id long, crawl_date date, page_id long, page_no int, html string"
+    incoming, output, chk = (os.path.join(scratch, n) for n in ("in", "cards", "chk"))
+    arrivals = [
+        [(1, D1, 1, 1, card.format(1)), (1, D1, 2, 2, card.format(2)), (2, D1, 4, 1, None), (2, D1, 5, 2, "<p></p>")],
+        [(1, D1, 3, 3, card.format(3)), (2, D1, 6, 1, card.format(6))],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(incoming)
+        start_card_stream(spark.readStream.schema(schema).parquet(incoming), output, chk).awaitTermination()
+    assert read_cards(spark, output).count() == 0
+    pages = spark.read.parquet(incoming)
+    expected = sorted((r.crawl_id, r.page_no, r.title) for r in listing_cards(pages).collect())
+    assert expected == [(1, 1, "Book 1"), (1, 2, "Book 2"), (1, 3, "Book 3"), (2, 1, "Book 6")]
+    for _ in range(2):
+        finish_crawls(pages, output)
+        assert sorted((r.crawl_id, r.page_no, r.title) for r in read_cards(spark, output).collect()) == expected
+    assert spark.read.parquet(output + "-closed").count() == 2
