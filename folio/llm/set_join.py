@@ -7,8 +7,9 @@ document can absorb more differences than that, two similar documents share a
 segment.  How many segments there are, and whether segments also count with one
 shingle left out, is decided per band of set sizes by what it costs.
 
-Segments shared by several documents name candidates.  The candidates of one
-leading document are compared with each other exactly, large groups in blocks,
+Similar documents share more segments than one, so each document can leave out
+its most common ones: as many as it has beyond what the differences can spoil.
+The segments still shared name candidates.  The candidates of one leading document are compared with each other exactly, large groups in blocks,
 and only a spanning forest of the links found leaves the task.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm import recurrence, wordarrays
@@ -24,8 +25,9 @@ from folio.llm.components import components, spanning_links
 from folio.llm.storage import stored
 
 SHINGLE = 5
-#: Kinds of notes about documents: their set size, an equal set read with them, and a band with too few segments.
-SIZE, EQUAL, SHORT = 2, 3, 4
+#: Kinds of notes about documents: their set size, an equal set read with them, a band with too few segments, and
+#: how many segments they can leave out in bands of even and of odd number.
+SIZE, EQUAL, SHORT, ROOM = 2, 3, 4, (5, 6)
 #: Documents compared at once, and documents sent to one comparing task.
 BLOCK = 1024
 TASK = 4000
@@ -66,19 +68,26 @@ def allocation(top: int, slack: int) -> tuple[int, bool]:
 
     Whole segments must outnumber the differences, so they are many and small;
     segments with a shingle to spare can be half as many but add an entry per
-    shingle.  The cost counts entries and the chance meetings of small segments.
+    shingle.  Both are a third more than needed, to leave room for dropping
+    common ones.  The cost counts entries and the chance meetings of small segments.
     """
     options = []
-    for spare, differences in ((False, top * 0.28), (True, top * 0.15)):
+    for spare, differences in ((False, top * 0.36), (True, top * 0.2)):
         segments = int(np.ceil(differences)) + slack
         entries = segments + top * spare
-        options.append((entries * (1 + 500 * 0.2 ** (top / segments)), segments, spare))
+        options.append((entries * (1 + 60 * 0.2 ** (top / segments)), segments, spare))
     return min(options)[1:]
 
 
 def segment_keys(shingles: np.ndarray, sizes: np.ndarray, band: np.ndarray, edges: np.ndarray, slack: dict[int, int]):
-    """Keys of the segments of every set when dealt for the given band: (key, set index), and the sets that fall short."""
-    keys, owners, short = [], [], []
+    """Keys of the segments of every set when dealt for the given band: (key, set index), and every set's room.
+
+    The room is how many keys can go while any similar set still shares one; a
+    segment with a shingle to spare counts as two differences, so its keys take
+    twice the room.  It is negative for sets with too few segments.  The top bit of a key
+    tells odd bands from even ones.
+    """
+    keys, owners, room = [], [], np.zeros(len(sizes), np.int64)
     start = np.cumsum(sizes) - sizes
     for b in np.unique(band[sizes > 0]):
         sets = np.flatnonzero((band == b) & (sizes > 0))
@@ -93,18 +102,20 @@ def segment_keys(shingles: np.ndarray, sizes: np.ndarray, band: np.ndarray, edge
         filled = np.bincount(cell, minlength=len(sums))
         absorbs = np.minimum(filled, 1 + spare).reshape(len(sets), segments).sum(axis=1)
         differences = (size + np.minimum(size * 5 // 4, top)) // 9
-        short.append(sets[absorbs <= differences])
+        left_over = absorbs - differences - 1
+        room[sets] = left_over // (1 + spare)
         name = wordarrays.mixed(np.arange(segments, dtype=np.uint64) + (np.uint64(b) << np.uint64(32)))
+        odd = np.uint64(b & 1) << np.uint64(63)
         used = np.flatnonzero(filled)
-        keys.append(wordarrays.mixed(sums[used] + name[used % segments]))
+        keys.append(wordarrays.mixed(sums[used] + name[used % segments]) >> np.uint64(1) | odd)
         owners.append(sets[used // segments])
         if spare:
             left = filled[cell] > 1
-            keys.append(wordarrays.mixed(sums[cell[left]] - value[left] + name[cell[left] % segments]))
+            keys.append(wordarrays.mixed(sums[cell[left]] - value[left] + name[cell[left] % segments]) >> np.uint64(1) | odd)
             owners.append(sets[own[left]])
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(short)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), room
+    return np.concatenate(keys), np.concatenate(owners), room
 
 
 def segment_entries(slack: dict[int, int]):
@@ -126,20 +137,22 @@ def segment_entries(slack: dict[int, int]):
         shingles = shingles[np.repeat(lone, sizes)]
         own, sizes_own = np.flatnonzero(lone), sizes[lone]
         band = np.searchsorted(edges, sizes_own, side="right") - 1
-        found, short = [], []
+        found, dealt = [], []
         for up in (0, 1):
             reaches = (sizes_own * 5 // 4 >= edges[band + 1]) if up else np.ones(len(own), bool)
             if slack:
                 reaches &= np.isin(band + up, list(slack))
-            keys, owners, lacking = segment_keys(shingles[np.repeat(reaches, sizes_own)], sizes_own[reaches], band[reaches] + up, edges, slack)
+            keys, owners, room = segment_keys(shingles[np.repeat(reaches, sizes_own)], sizes_own[reaches], band[reaches] + up, edges, slack)
             found.append((keys, own[reaches][owners]))
-            short.append((own[reaches][lacking], band[reaches][lacking] + up))
+            dealt.append((ids[own[reaches]], band[reaches] + up, room))
         keys = np.concatenate([k for k, _ in found])
         docs = ids[np.concatenate([o for _, o in found])]
+        dealt_to, bands, room = (np.concatenate(c) for c in zip(*dealt, strict=True))
         notes = [
             (SIZE, ids, sizes),
             (EQUAL, ids[copies], ids[stands[copies]]),
-            *((SHORT, ids[at], bands) for at, bands in short),
+            (SHORT, dealt_to[room < 0], bands[room < 0]),
+            *((kind, dealt_to[at], np.maximum(room[at], 0)) for odd, kind in enumerate(ROOM) for at in [bands % 2 == odd]),
         ]
         return recurrence.Entries(keys, docs, keys.view(np.int64)), notes if not slack else notes[2:]
 
@@ -193,45 +206,64 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Should the segments of some document be too few for the guarantee, its
     band is dealt again with more segments.
     """
-    found = stored(recurrence.recurring(docs, segment_entries({}), recurrence.shared))
-    members, latest, slack = found.where(F.col("kind") == recurrence.FOUND), found, {}
+    latest = notes = stored(recurrence.recurring(docs, segment_entries({}), recurrence.shared))
+    slack = {}
     while short := {
         r[0] for r in latest.where(F.col("kind") == SHORT).select(F.explode("found")).distinct().collect()
     }:
         slack = {band: 4 * slack.get(band, 6) for band in short}
         latest = stored(recurrence.recurring(docs, segment_entries(slack), recurrence.shared))
-        members = members.union(latest.where(F.col("kind") == recurrence.FOUND))
-    return members.select(F.explode("found").alias("segment"), "doc_id"), found
+        notes = notes.union(latest)
+    members = notes.where(F.col("kind") == recurrence.FOUND).select(F.explode("found").alias("segment"), "doc_id")
+    return without_common(stored(members), notes), notes
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every document of ``docs`` (``doc_id``, ``text``).
+def without_common(members: DataFrame, notes: DataFrame) -> DataFrame:
+    """``members`` without the most common segments of each document, as many as it has room for.
 
-    Shingles are five consecutive words, A to Z read as a to z.  The component
-    is the smallest ``doc_id`` reachable by links.  Null and blank texts have
-    no shingles and link with nothing.  Rows that share a ``doc_id`` give one
-    row with the largest of their sizes; rows without one are left out.
+    Of the segments that two similar documents share, the least common one
+    stays in both: each has more shared segments than it leaves out.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    members, notes = candidates(docs)
-    members = stored(members)
+    odd = F.col("segment") < 0
+    room = notes.where(F.col("kind").isin(*ROOM)).groupBy("doc_id", (F.col("kind") == ROOM[1]).alias("odd"))
+    room = room.agg(F.min(F.array_min("found")).alias("room"))
+    common = members.groupBy("segment").agg(F.count("*").alias("n"))
+    by_use = Window.partitionBy("doc_id", "odd").orderBy(F.desc("n"), "segment")
+    ranked = members.join(common, "segment").withColumn("odd", odd).withColumn("rank", F.row_number().over(by_use))
+    return ranked.join(room, ["doc_id", "odd"]).where("rank > room").select("segment", "doc_id")
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """Which documents are compared: those of one ``lead``, ``low`` and ``high`` with each other."""
     # The document with the most shared segments leads, so that copies of one text meet in few groups.
     known = stored(members.groupBy("doc_id").agg((-F.count("*")).alias("fewest")))
     leads = members.join(known, "doc_id").groupBy("segment").agg(F.min(F.struct("fewest", "doc_id"))["doc_id"].alias("lead"))
-    leads = stored(leads)
-    pairs = stored(members.join(leads, "segment").select("lead", "doc_id").distinct())
+    pairs = stored(members.join(stored(leads), "segment").select("lead", "doc_id").distinct())
     # A large group is cut into blocks; every block meets itself and every other block once.
     groups = stored(pairs.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    meetings = (
+    return (
         pairs.join(groups, "lead")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("lead", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    tasks = max(1, -(-pairs.count() // TASK))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every document of ``docs`` (``doc_id``, ``text``).
+
+    Shingles are five consecutive words, A to Z read as a to z.  The component
+    is the smallest ``doc_id`` reachable by links.  Null and blank texts have
+    no shingles and link with nothing.  Rows that share a ``doc_id`` give one
+    row with the largest of their sizes; rows without one are left out.
+    """
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    members, notes = candidates(docs)
+    compared = stored(meetings(stored(members)))
+    tasks = max(1, -(-compared.count() // TASK))
     links = (
-        meetings.join(docs, "doc_id")
+        compared.join(docs, "doc_id")
         .withColumn("task", F.pmod(F.xxhash64("lead", "low", "high"), F.lit(tasks)))
         .groupBy("task")
         .applyInArrow(compare, "a long, b long")

@@ -143,22 +143,48 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert following == {i: (i + 1) % len(rows) for i in range(len(rows))}
 
 
-def test_jaccard_components_match_all_pairs(docs, empty):
+def jaccard_components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and component of every text, from all pairs."""
     sets = {}
-    for r in docs.collect():
-        words = WORD.findall((r.text or "").translate({c: c + 32 for c in range(65, 91)}))
-        sets[r.doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    for i, text in texts.items():
+        words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
+        sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     label = {i: i for i in sets}
     for i in sorted(sets):
         for j in sorted(sets):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = {k: low if v == high else v for k, v in label.items()}
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def test_jaccard_components_match_all_pairs(docs, empty):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.near_duplicates(docs).collect()}
-    assert found == {i: (len(sets[i]), label[i]) for i in sets}
+    assert found == jaccard_components({r.doc_id: r.text for r in docs.collect()})
     assert set_join.near_duplicates(empty).count() == 0
 
 
+def test_barely_similar_texts_link_although_a_passage_is_common_to_all(spark):
+    draw = random.Random(8)
+    passage = [f"common{i}" for i in range(40)]
+    texts = []
+    for n in [6, 12, 25, 40, 60, 90, 150, 300] * 12:
+        words = [f"w{draw.randrange(10**6)}" for _ in range(n)] + passage
+        texts.append(" ".join(words))
+        # As many words changed or added as bring the pair near a similarity of 0.8.
+        changed = list(words)
+        for at in draw.sample(range(len(words)), max(1, round(len(words) * draw.uniform(0.018, 0.026)))):
+            changed[at] = f"new{at}"
+        texts.append(" ".join(changed))
+        texts.append(" ".join(words + [f"more{i}" for i in range(round(len(words) * draw.uniform(0.22, 0.26)))]))
+    expected = jaccard_components(dict(enumerate(texts)))
+    linked = sum(component != i for i, (_, component) in expected.items())
+    assert 50 < linked < 180
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.near_duplicates(rows).collect()}
+    assert found == expected
+
+
 def test_passages_that_start_earlier_go(docs, empty):
     seen, expected = set(), {}
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):
