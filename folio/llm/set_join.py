@@ -15,6 +15,9 @@ and only a spanning forest of the links found leaves the task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -49,17 +52,24 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         only = np.isin(w.text[at], short)
         shingles = np.append(shingles, wordarrays.mixed(whole[only] + np.uint64(n)))
         text = np.append(text, w.text[at][only])
-    order = np.lexsort((shingles, text))
+    order = np.argsort(text, kind="stable")
     shingles, text = shingles[order], text[order]
+    bounds = np.searchsorted(text, np.arange(len(column) + 1)).tolist()
+    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+        shingles[begin:end].sort()
     new = recurrence.runs(text, shingles)
     return shingles[new], np.bincount(text[new], minlength=len(column))
 
 
+def next_edge(edge: int) -> int:
+    return edge * 5 // 4 + 1
+
+
 def band_edges(largest: int) -> np.ndarray:
     """Smallest set size of every band; a set's larger partners are in its own band or the next."""
     edges = [1]
     while edges[-1] <= largest * 2:
-        edges.append(edges[-1] * 5 // 4 + 1)
+        edges.append(next_edge(edges[-1]))
     return np.array(edges, np.int64)
 
 
@@ -154,7 +164,7 @@ def segment_entries(slack: dict[int, int]):
             (SHORT, dealt_to[room < 0], bands[room < 0]),
             *((kind, dealt_to[at], np.maximum(room[at], 0)) for odd, kind in enumerate(ROOM) for at in [bands % 2 == odd]),
         ]
-        return recurrence.Entries(keys, docs, keys.view(np.int64)), notes if not slack else notes[2:]
+        return recurrence.Entries(keys, docs, keys.view(np.int64)), notes
 
     return read
 
@@ -203,8 +213,8 @@ def compare(group: pa.Table) -> pa.Table:
 def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents that share a segment, as ``segment`` and ``doc_id``, and the notes on all documents.
 
-    Should the segments of some document be too few for the guarantee, its
-    band is dealt again with more segments.
+    Should the segments of some document be too few for the guarantee, the
+    documents of its band are dealt again with more segments.
     """
     latest = notes = stored(recurrence.recurring(docs, segment_entries({}), recurrence.shared))
     slack = {}
@@ -212,12 +222,22 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         r[0] for r in latest.where(F.col("kind") == SHORT).select(F.explode("found")).distinct().collect()
     }:
         slack = {band: 4 * slack.get(band, 6) for band in short}
-        latest = stored(recurrence.recurring(docs, segment_entries(slack), recurrence.shared))
+        latest = stored(recurrence.recurring(docs.join(in_bands(notes, short), "doc_id", "left_semi"), segment_entries(slack), recurrence.shared))
         notes = notes.union(latest)
     members = notes.where(F.col("kind") == recurrence.FOUND).select(F.explode("found").alias("segment"), "doc_id")
     return without_common(stored(members), notes), notes
 
 
+def in_bands(notes: DataFrame, bands: set[int]) -> DataFrame:
+    """``doc_id`` of the sets that are dealt for any of ``bands``: those of the band and of the one below."""
+    edges = [1]
+    while len(edges) < max(bands) + 2:
+        edges.append(next_edge(edges[-1]))
+    sizes = notes.where(F.col("kind") == SIZE).select("doc_id", F.explode("found").alias("size"))
+    dealt = [F.col("size").between(edges[max(b - 1, 0)], edges[b + 1] - 1) for b in sorted(bands)]
+    return stored(sizes.where(reduce(or_, dealt)).select("doc_id").distinct())
+
+
 def without_common(members: DataFrame, notes: DataFrame) -> DataFrame:
     """``members`` without the most common segments of each document, as many as it has room for.
 
