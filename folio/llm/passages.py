@@ -93,7 +93,7 @@ def run_entries(batch: pa.RecordBatch) -> tuple[recurrence.Entries, recurrence.N
 
 def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the words covered by the runs in ``later``."""
-    for batch in batches:
+    for batch in wordarrays.pieces(batches):
         t = wordarrays.texts(batch.column("text"))
         w = wordarrays.words(t)
         raw = t.raw.tobytes()

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from folio.llm import wordarrays
+
 UNSETTLED, FOUND = 0, 1
 
 
@@ -76,7 +78,7 @@ def recurring(
         return np.lexsort((e.values, e.docs, e.keys))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in wordarrays.pieces(batches):
             e, notes = read(batch)
             e = Entries(*(c[order] for order in [ordered(e)] for c in e))
             told, stays, settled = rule(e, np.zeros(len(e.keys), bool))

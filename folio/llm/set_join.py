@@ -197,7 +197,8 @@ def similar(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def compare(group: pa.Table) -> pa.Table:
     """Links within every (lead, low, high) of this task's rows: each document and the smallest one it reaches."""
     group = group.sort_by([("lead", "ascending"), ("low", "ascending"), ("high", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-    shingles, sizes = shingle_sets(group.column("text").combine_chunks() if group.column("text").num_chunks != 1 else group.column("text").chunk(0))
+    read = [shingle_sets(piece.column("text")) for piece in wordarrays.pieces(group.to_batches())]
+    shingles, sizes = (np.concatenate(c) for c in zip(*read, strict=True))
     ids = group.column("doc_id").to_numpy()
     new = recurrence.runs(*(group.column(c).to_numpy() for c in ("lead", "low", "high")))
     bounds, ends = np.append(np.flatnonzero(new), len(ids)), np.append(0, np.cumsum(sizes))

@@ -7,6 +7,7 @@ is no Python object per text or word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes hashed at a time.
 CHUNK = 1 << 20
+#: Bytes of text turned into arrays at a time; the arrays take many times as much memory.
+PIECE = 8 << 20
 
 
 class Texts(NamedTuple):
@@ -39,6 +42,15 @@ def texts(column: pa.Array) -> Texts:
     return Texts(raw, bounds - bounds[0])
 
 
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PIECE`` bytes of ``text``; a longer text is a batch of its own."""
+    for batch in batches:
+        piece = texts(batch.column("text")).offsets[1:] // PIECE
+        bounds = [0, *(np.flatnonzero(piece[1:] != piece[:-1]) + 1).tolist(), len(batch)]
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield batch.slice(begin, end - begin)
+
+
 def words(t: Texts) -> Words:
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
