@@ -32,8 +32,8 @@ SHINGLE = 5
 #: how many segments they can leave out in bands of even and of odd number.
 SIZE, EQUAL, SHORT, ROOM = 2, 3, 4, (5, 6)
 #: Documents compared at once, and documents sent to one comparing task.
-BLOCK = 1024
-TASK = 4000
+BLOCK = 512
+TASK = 1500
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +181,7 @@ def similar(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     column = (np.cumsum(new & common) - 1)[common]
     owner = owner[common]
     both = np.zeros((n, n), np.float32)
-    step = 1 << 13
+    step = 1 << 12
     bounds = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + step + 1, step))
     for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         if b > a:

@@ -19,7 +19,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes hashed at a time.
 CHUNK = 1 << 20
 #: Bytes of text turned into arrays at a time; the arrays take many times as much memory.
-PIECE = 8 << 20
+PIECE = 4 << 20
 
 
 class Texts(NamedTuple):
