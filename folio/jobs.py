@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folio.plans import catalog, crawl, relational, scans, snapshots, web
+from folio.plans import catalog, crawl, overview, relational, scans, snapshots, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -57,4 +57,7 @@ JOBS: dict[str, Job] = {
     "product_cards": crawl.page_product_cards,
     "listing_cards": crawl.page_cutoff_cards,
     "crawl_page_report": crawl.crawl_page_report,
+    # Several sources together.
+    "bronze_column_profile": overview.bronze_column_profile,
+    "titles_across_sources": overview.titles_across_sources,
 }

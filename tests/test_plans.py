@@ -6,9 +6,10 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, data_root
 
-from folio.plans import catalog, crawl, relational, scans, snapshots, web
+from folio.plans import catalog, crawl, overview, relational, scans, snapshots, web
 
 PAIRS = {
+    "titles_across_sources": (overview.titles_across_sources, overview.TITLES_ACROSS_SOURCES_SQL),
     "clean_authors": (relational.cleaned_authors, relational.CLEAN_AUTHORS_SQL),
     "clean_categories": (relational.cleaned_categories, relational.CLEAN_CATEGORIES_SQL),
     "clean_books": (relational.cleaned_books, relational.CLEAN_BOOKS_SQL),
@@ -111,3 +112,17 @@ def test_job_same_without_ansi(spark, name):
         assert_same_rows(job(spark, root), root, sql)
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_column_profile_counts_nulls_blanks_and_values(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", "d1"), (2, " \t", "d1"), (2, "", "d1"), (None, None, "d1"), (None, "A", "d2")],
+        "n int, t string, ingest_date string",
+    )
+    found = {tuple(r) for r in overview.profile_columns(rows, "x").collect()}
+    assert found == {
+        ("x", "d1", "n", 4, 1, None, 2),
+        ("x", "d1", "t", 4, 1, 2, 3),
+        ("x", "d2", "n", 1, 1, None, 0),
+        ("x", "d2", "t", 1, 0, 0, 1),
+    }
