@@ -16,8 +16,8 @@ from folio.sources.tables import read_table
 # Tables landed day by day.
 LANDED_TABLES = ("author_snaps", "category_snaps", "book_snaps", "web_records", "catalog_rows")
 
-# Relative standard deviation of the distinct estimates.
-DISTINCT_ERROR = 0.01
+# Size of the distinct sketches as a power of two; the standard error is below 1%.
+SKETCH_BITS = 14
 
 
 def profile_columns(rows: DataFrame, table_name: str, day: str = "ingest_date") -> DataFrame:
@@ -33,7 +33,7 @@ def profile_columns(rows: DataFrame, table_name: str, day: str = "ingest_date")
                 F.lit(f.name).alias("column_name"),
                 F.count_if(value.isNull()).alias("null_count"),
                 (F.count_if(strip_whitespace(value) == "") if text else F.lit(None).cast("bigint")).alias("blank_count"),
-                F.approx_count_distinct(value, DISTINCT_ERROR).alias("distinct_approx"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string"), SKETCH_BITS)).alias("distinct_approx"),
             )
         )
     days = rows.groupBy(day).agg(F.count(F.lit(1)).alias("row_count"), F.array(*profiles).alias("profiles"))
