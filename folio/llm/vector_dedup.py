@@ -57,6 +57,8 @@ def compare(group: pa.Table, least: float) -> pa.Table:
 
     A pair counts only in the first table in which it shares a cell.
     """
+    # The smallest index that a row reaches is then also its smallest class.
+    group = group.sort_by("class_id")
     table = group.column("table")[0].as_py()
     ids, n = group.column("class_id").to_numpy(), group.column("n").to_numpy()
     codes = np.array(group.column("codes").to_pylist(), np.int64)
@@ -69,8 +71,7 @@ def compare(group: pa.Table, least: float) -> pa.Table:
     np.fill_diagonal(linked, False)
     if side.any():
         linked &= side[:, None] != side
-    reach = ids[spanning_links(linked)]
-    return pa.table({"class_id": ids, "links": linked @ n, "reach": np.minimum(reach, ids)})
+    return pa.table({"class_id": ids, "links": linked @ n, "reach": ids[spanning_links(linked)]})
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:

@@ -131,6 +131,23 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_near_vectors_join_whatever_their_order(spark):
+    draw = np.random.default_rng(9)
+    ids = draw.permutation(240)
+    group = np.arange(240) % 12
+    x = draw.normal(size=(12, 16))[group] + draw.normal(size=(240, 16)) * 0.01
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x, strict=True)], "vec_id long, embedding array<float>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {r.vec_id: r for r in vector_dedup.near_vectors(rows.repartition(7)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [found[int(i)].component_id for i in ids] == [int(ids[group == g].min()) for g in group]
+    assert sum(r.kept for r in found.values()) == 12
+
+
 def test_fingerprints_of_equal_and_edited_texts(docs):
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     coded = fingerprints.coded_texts(texts, "text")
