@@ -28,12 +28,14 @@ def profile_columns(rows: DataFrame, table_name: str, day: str = "ingest_date")
     for f in fields:
         value = F.col(f"`{f.name}`")
         text = isinstance(f.dataType, T.StringType)
+        # Sketches leave out empty texts, so every value gets a character in front.
+        sketched = F.concat(F.lit("="), value.cast("string"))
         profiles.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.count_if(value.isNull()).alias("null_count"),
                 (F.count_if(strip_whitespace(value) == "") if text else F.lit(None).cast("bigint")).alias("blank_count"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string"), SKETCH_BITS)).alias("distinct_approx"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(sketched, SKETCH_BITS)).alias("distinct_approx"),
             )
         )
     days = rows.groupBy(day).agg(F.count(F.lit(1)).alias("row_count"), F.array(*profiles).alias("profiles"))

@@ -4,7 +4,7 @@ smallest tables and on the copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_root
+from conftest import assert_same_rows, data_root, duck
 
 from folio.plans import catalog, crawl, overview, relational, scans, snapshots, web
 
@@ -126,3 +126,12 @@ def test_column_profile_counts_nulls_blanks_and_values(spark):
         ("x", "d2", "n", 1, 1, None, 0),
         ("x", "d2", "t", 1, 0, 0, 1),
     }
+
+
+def test_column_profile_estimates_within_five_percent(spark):
+    root = data_root("sf0.1")
+    rows = spark.read.parquet(f"{root}/web_records.parquet")
+    found = {(str(r.ingest_date), r.column_name): r.distinct_approx for r in overview.profile_columns(rows, "web_records").collect()}
+    for name in ("availability", "rating"):
+        exact = duck(root).execute(f"SELECT ingest_date, count(DISTINCT {name}) FROM web_records GROUP BY 1").fetchall()
+        assert all(abs(found[str(day), name] - n) <= 0.05 * n for day, n in exact)
