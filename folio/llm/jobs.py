@@ -53,7 +53,7 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
             F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
             F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
             F.log2(size).alias("length"),
-            (F.octet_length("text") / F.length("text")).alias("script"),
+            F.try_divide(F.octet_length("text"), F.length("text")).alias("script"),
             F.log2(F.length(F.regexp_replace("text", r"[^\n]+", "")) + 1).alias("lines"),
         )
     )

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from folio.llm import boosting, fingerprints, line_dedup, mixing, packing, passages, quality, set_join, sharding, token_trees, vector_dedup
+from folio.llm import boosting, fingerprints, jobs, line_dedup, mixing, packing, passages, quality, set_join, sharding, token_trees, vector_dedup
 from folio.llm.components import components
 from folio.llm.text import byte_count, word_count
 
@@ -76,6 +76,14 @@ def test_shards_have_equal_bytes_and_gapless_slots(docs, empty):
             assert sorted(r.slot for r in own) == list(range(len(own)))
 
 
+def test_shards_take_null_and_empty_texts(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert docs.where("text is null").count() and docs.where("text = ''").count()
+    rows = jobs.balanced_shards(spark, scratch).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in docs.collect())
+    assert {r["size"] for r in rows if r.text_crc32 == 0} == {1}
+
+
 def test_packed_pieces_are_the_texts_again(docs, empty):
     rows = packing.pack_documents(docs, lengths=(64, 128, 512)).collect()
     pieces = [p for r in rows for p in r.pieces]
