@@ -4,7 +4,9 @@ Terms that occur in very few or very many documents say little about what a
 text is; those within a band of document frequency form the lexicon.  A
 fingerprint hashes the sorted distinct lexicon terms of a text once for each of
 several random subsets of the lexicon, so that texts which share most terms
-agree in some subsets.  Only built-in column functions are used.
+agree in some subsets.  Texts that have many near copies hold hardly any lexicon
+terms; all their terms are hashed instead, so that they still agree.  Only
+built-in column functions are used.
 
 Terms are hashed to 2**20 codes.  The lexicon is therefore one bit per code,
 128 KB at any number of documents.
@@ -23,6 +25,8 @@ from folio.llm.text import column, words
 CODE_BITS = 20
 #: Share of all documents in which a lexicon term occurs.
 BAND = (0.001, 0.05)
+#: A text is told apart by all its terms if fewer than one in so many are in the lexicon.
+FEWEST = 8
 #: Families of subsets: (subsets, one subset holds one in so many terms, code bits that the choice skips).
 #: Dense subsets tell short texts apart, sparse ones find what long texts share.
 FAMILIES = ((8, 8, 0), (32, 64, 3), (16, 1024, 9))
@@ -38,12 +42,14 @@ def term_codes(text: Column | str) -> Column:
 
 
 def lexicon(coded: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
-    """One row with ``bits``, an array of 64-bit masks: the codes whose share of documents is within ``band``.
+    """One row with ``bits``, an array of 64-bit masks: the codes whose share of distinct texts is within ``band``.
 
-    ``coded`` has the distinct term ``codes`` of every document.
+    ``coded`` has the distinct term ``codes`` and the ``whole_text`` of every
+    document.  Copies count once, so that a text's terms stay in the lexicon
+    however often it is repeated.
     """
-    terms = coded.select(F.explode("codes").alias("code"))
-    total = coded.agg(F.count("*")).first()[0]
+    terms = coded.dropDuplicates(["whole_text"]).select(F.explode("codes").alias("code"))
+    total = coded.agg(F.count_distinct("whole_text")).first()[0]
     low, high = (share * total for share in band)
     masks = (
         terms.groupBy("code")
@@ -77,22 +83,25 @@ def family_hashes(known: Column, subsets: int, rate: int, skipped: int) -> Colum
 
 
 def subset_hashes(codes: Column, bits: Column, whole_text: Column) -> Column:
-    """Eight hexadecimal digits for each lexicon subset.
+    """Eight hexadecimal digits for each subset of a text's lexicon terms, or of all its terms if too few are known.
 
-    A text without lexicon terms has hashes of ``whole_text``, a number that
-    stands for all of it.
+    A text without terms has hashes of ``whole_text``, a number that stands
+    for all of it.
     """
 
     def is_known(code: Column) -> Column:
         mask = F.element_at(bits, F.shiftright(code, 6) + 1)
         return F.call_function("shiftright", mask, code.bitwiseAND(63)).bitwiseAND(1) == 1
 
-    def hashed(known: Column) -> Column:
-        parts = F.concat(*(family_hashes(known, *family) for family in FAMILIES))
+    def telling(own: Column) -> Column:
+        return bound(F.filter(own, is_known), lambda known: F.when(F.size(known) * FEWEST < F.size(own), own).otherwise(known))
+
+    def hashed(terms: Column) -> Column:
+        parts = F.concat(*(family_hashes(terms, *family) for family in FAMILIES))
         whole = F.transform(F.sequence(F.lit(1), F.lit(sum(f[0] for f in FAMILIES))), lambda k: F.xxhash64(k, whole_text))
-        return F.when(F.size(known) > 0, parts).otherwise(whole)
+        return F.when(F.size(terms) > 0, parts).otherwise(whole)
 
-    hashes = bound(F.array_sort(F.filter(codes, is_known)), hashed)
+    hashes = bound(F.array_sort(bound(codes, telling)), hashed)
     return F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 

@@ -168,6 +168,21 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert following == {i: (i + 1) % len(rows) for i in range(len(rows))}
 
 
+def test_fingerprints_of_common_texts_still_find_near_copies(spark):
+    others = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(60)]
+    copied, edited = ([f"{name}{k}" for k in range(60)] for name in ("copied", "edited"))
+    copies = [" ".join(copied)] * 40 + [" ".join([*copied[:-1], "changed"])]
+    near = [" ".join([*edited[:i], f"new{i}", *edited[i + 1 :]]) for i in range(30)]
+    texts = spark.createDataFrame(list(enumerate(copies + near + others)), "doc_id long, text string")
+    coded = fingerprints.coded_texts(texts, "text")
+    rows = fingerprints.fingerprinted(coded, fingerprints.lexicon(coded), "hashes")
+    pairs = rows.alias("a").join(rows.alias("b"), F.expr("a.doc_id + 1 = b.doc_id"))
+    alike = {r[0]: r[1] for r in pairs.select("a.doc_id", fingerprints.likeness("a.hashes", "b.hashes")).collect()}
+    assert alike[0] == 1 and alike[39] > 0.5
+    assert all(alike[i] > 0.5 for i in range(41, 70))
+    assert all(alike[i] < 0.1 for i in range(71, 130))
+
+
 def jaccard_components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     """Set size and component of every text, from all pairs."""
     sets = {}
