@@ -8,7 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import boosting, fingerprints, line_dedup, mixing, packing, passages, quality, set_join, sharding, vector_dedup
+from folio.llm import (
+    boosting,
+    fingerprints,
+    line_dedup,
+    mixing,
+    packing,
+    passages,
+    periodic_runs,
+    quality,
+    resampling,
+    set_join,
+    sharding,
+    url_rules,
+    vector_dedup,
+)
 from folio.llm.storage import stored
 from folio.llm.text import byte_count, word_count
 
@@ -153,3 +167,47 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             fingerprints.likeness("hashes", "next_hashes").alias("near_next"),
         )
     )
+
+
+#: Which addresses a crawl may keep: hosts with the start of a path.
+PAGE_RULES = """
+    values ('org', '/', 'allow'),
+           ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'),
+           ('com', '/de/', 'block')
+    as rules(host, path, verdict)
+"""
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_rules.judge(pages, spark.sql(PAGE_RULES)).drop("url")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; the tenth that is drawn has a rank."""
+    return resampling.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def run_figures(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one with most rounds, and checksums of all runs and of the collapsed text.
+
+    Of several runs with equally many rounds the first counts, then the one with the shorter period.
+    """
+    rounds = F.array_sort(
+        "runs",
+        lambda x, y: F.signum(y["length"] * x["period"] - x["length"] * y["period"]).cast("int"),  # keeps the order of equals
+    )
+    most = F.get(rounds, F.lit(0))
+    line = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(line, F.lit("\n"))).otherwise("")
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(most[c].alias(c) for c in ("start", "length", "period")),
+        F.floor(F.lit(1000) * most["length"] / most["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

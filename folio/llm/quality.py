@@ -89,17 +89,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> boos
     )
 
     def measure(batches):
-        for batch in batches:
+        for batch in wordarrays.pieces(batches):
             x = text_statistics(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(list(x), pa.list_(pa.float64()))], names=["quality", "x"])
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
     found = labelled.mapInArrow(measure, "quality int, x array<double>").toArrow()
     x = np.array(found.column("x").to_pylist(), float)
-    order = np.lexsort(x.T) if len(x) else []  # the same model whatever order the rows arrive in
     x = x.reshape(len(x), -1) if len(x) else np.zeros((0, text_statistics(pa.array([""])).shape[1]))
     y = found.column("quality").to_numpy().astype(float)
-    order = np.lexsort((y, *x.T)) if len(x) else np.zeros(0, int)
+    order = np.lexsort((y, *x.T)) if len(x) else np.zeros(0, int)  # the same model whatever order the rows arrive in
     return boosting.fit(x[order], y[order])
 
 
@@ -108,6 +107,8 @@ def quality_score(model: boosting.Trees, text: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(boosting.probability(model, text_statistics(column)))
+        whole = pa.RecordBatch.from_arrays([column], names=["text"])
+        read = [text_statistics(piece.column("text")) for piece in wordarrays.pieces([whole])]
+        return pa.array(boosting.probability(model, np.concatenate(read)))
 
     return score(text)

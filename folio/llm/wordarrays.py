@@ -107,3 +107,21 @@ def sequence_hashes(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.nd
         runs = runs * np.uint64(BASE) + hashes[i : count + i]
     whole = np.flatnonzero(text[:count] == text[n - 1 :])
     return mixed(runs[whole]), whole
+
+
+def joined(t: Texts, w: Words, stays: np.ndarray) -> pa.Array:
+    """Every text with only the words marked in ``stays``, joined by single spaces."""
+    text, start, end = w.text[stays], w.start[stays], w.end[stays]
+    more = np.zeros(len(text), bool)
+    more[:-1] = text[1:] == text[:-1]
+    edges = np.zeros(len(t.raw) + 1, np.int8)
+    edges[start] += 1
+    edges[end] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    inside[end[more]] = True
+    raw = t.raw.copy()
+    raw[end[more]] = ord(" ")
+    n = len(t.offsets) - 1
+    offsets = np.zeros(n + 1, np.int64)
+    offsets[1:] = np.cumsum(np.bincount(text, end - start + more, n))
+    return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets), pa.py_buffer(raw[inside])])
