@@ -27,7 +27,8 @@ from folio.plans.web import RAW_COLUMNS, clean_web_lenient, type_web_records, we
 from folio.sinks.publish import Destination, publish_mirrored, publish_overwrite
 from folio.sinks.snapshots import write_csv_snapshot, write_json_snapshot, write_parquet_snapshot, write_partitions
 from folio.sinks.storage import exists
-from folio.sources.files import read_export_csv, read_jdbc_table, scan_bronze_csv, scan_json_arrays
+from folio.sources.exports import read_export_csv
+from folio.sources.files import read_jdbc_table, scan_bronze_csv, scan_json_arrays
 
 log = logging.getLogger(__name__)
 

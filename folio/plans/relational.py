@@ -34,6 +34,8 @@ BOOK_TYPES = {
     "price": "double",
 }
 
+BOOK_COLUMNS = ["book_id", "title", "price", "rating", "stock", "author_id", "category_id", "created_at"]
+
 # Inclusive range of acceptable book ratings.
 RATING_RANGE = (1, 5)
 
@@ -55,17 +57,33 @@ ENRICHED_COLUMNS = [
 def clean_authors(author_snaps: DataFrame) -> DataFrame:
     """Cast, trim, upper-case country, keep the newest version per author,
     then drop null names."""
-    typed = cast_columns(author_snaps, AUTHOR_TYPES).withColumns(
+    return named_authors(newest_per_key(typed_authors(author_snaps), ["author_id"]))
+
+
+def typed_authors(author_snaps: DataFrame) -> DataFrame:
+    """Author versions cast, trimmed and with the country in upper case."""
+    return cast_columns(author_snaps, AUTHOR_TYPES).withColumns(
         {"name": trim_spaces("name"), "country": normalize_code("country")}
     )
-    newest = newest_per_key(typed, ["author_id"])
+
+
+def named_authors(newest: DataFrame) -> DataFrame:
+    """The attributes of those newest author versions that have a name."""
     return newest.filter(F.col("name").isNotNull()).select("author_id", "name", "country")
 
 
 def clean_categories(category_snaps: DataFrame) -> DataFrame:
     """Cast, trim, keep the newest version per category, then drop null names."""
-    typed = cast_columns(category_snaps, CATEGORY_TYPES).withColumn("category_name", trim_spaces("category_name"))
-    newest = newest_per_key(typed, ["category_id"])
+    return named_categories(newest_per_key(typed_categories(category_snaps), ["category_id"]))
+
+
+def typed_categories(category_snaps: DataFrame) -> DataFrame:
+    """Category versions cast and trimmed."""
+    return cast_columns(category_snaps, CATEGORY_TYPES).withColumn("category_name", trim_spaces("category_name"))
+
+
+def named_categories(newest: DataFrame) -> DataFrame:
+    """The attributes of those newest category versions that have a name."""
     return newest.filter(F.col("category_name").isNotNull()).select("category_id", "category_name")
 
 
@@ -78,8 +96,7 @@ def usable_books(book_snaps: DataFrame) -> DataFrame:
 
 def clean_books(book_snaps: DataFrame) -> DataFrame:
     """Keep each book's newest usable version (stock is not checked)."""
-    newest = newest_per_key(usable_books(book_snaps), ["book_id"])
-    return newest.select("book_id", "title", "price", "rating", "stock", "author_id", "category_id", "created_at")
+    return newest_per_key(usable_books(book_snaps), ["book_id"]).select(*BOOK_COLUMNS)
 
 
 def star_join(books: DataFrame, authors: DataFrame, categories: DataFrame) -> DataFrame:
@@ -129,7 +146,7 @@ def enrich_histories(
     author_snaps: DataFrame,
     category_snaps: DataFrame,
     book_snaps: DataFrame,
-    run_ts: dt.datetime | None = None,
+    run_ts: dt.datetime | Column | None = None,
 ) -> DataFrame:
     """Clean the three histories and enrich the books."""
     if run_ts is None:
@@ -209,12 +226,7 @@ def enriched_books_as_of(
         day = F.lit(as_of).cast("date")
     stamp = F.timestamp_seconds((F.unix_date(day) + 1) * F.lit(86_400)) if run_ts is None else run_timestamp(run_ts)
     keep = F.col("ingest_date") <= day
-    return enrich_books(
-        clean_books(books.filter(keep)),
-        clean_authors(authors.filter(keep)),
-        clean_categories(categories.filter(keep)),
-        stamp,
-    )
+    return enrich_histories(authors.filter(keep), categories.filter(keep), books.filter(keep), stamp)
 
 
 def author_book_counts(spark: SparkSession, root: str) -> DataFrame:

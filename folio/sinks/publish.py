@@ -6,8 +6,13 @@
 * partitioned: a full refresh split into one folder per value,
 * compacted: a fixed number of data files (``repartition``, so the
   computation upstream stays parallel),
+* versioned: a full refresh that readers see only once it is complete; read
+  such a target with ``folio.sinks.versions.read_version``,
 * mirrored: the same result to several destinations, computed once.
 
+A plain overwrite deletes the old files first, so a run that stops midway
+leaves the target incomplete; versioned targets keep their old version.
+
 Write-once checks and then writes; it assumes one writer per target.
 """
 
@@ -21,13 +26,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from folio.sinks.storage import holds_anything
+from folio.sinks.versions import begin_version, commit_version
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Destination:
-    """Where and how to publish: ``policy`` is ``once`` or ``overwrite``;
+    """Where and how to publish: ``policy`` is ``once``, ``overwrite`` or ``versioned``;
     ``files`` fixes the number of data files; ``partition_by`` splits the
     output into folders."""
 
@@ -65,12 +71,24 @@ def publish_once(df: DataFrame, path: str, files: int | None = None, partition_b
     return publish_overwrite(df, path, files, partition_by)
 
 
+def publish_version(
+    df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = (), label: str = ""
+) -> bool:
+    """Publish ``df`` as the new version of the table under ``path``."""
+    version = begin_version(df.sparkSession, path, label)
+    publish_overwrite(df, version.folder, files, partition_by)
+    commit_version(df.sparkSession, version)
+    return True
+
+
 def publish(df: DataFrame, dest: Destination) -> bool:
     """Publish ``df`` to one destination under its policy."""
     if dest.policy == "once":
         return publish_once(df, dest.path, dest.files, dest.partition_by)
     if dest.policy == "overwrite":
         return publish_overwrite(df, dest.path, dest.files, dest.partition_by)
+    if dest.policy == "versioned":
+        return publish_version(df, dest.path, dest.files, dest.partition_by)
     raise ValueError(f"unknown write policy {dest.policy!r}")
 
 

@@ -51,3 +51,18 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (none when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isFile()]
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails when it exists already."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)

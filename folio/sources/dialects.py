@@ -23,18 +23,3 @@ BRONZE_CSV_READ = {
     "nullValue": "\u0000",
     "emptyValue": "",
 }
-
-# Source catalogue export: ISO-8859-1, comma separated, header line, doubled
-# quotes, quoted line breaks; files are found at any depth under the path.
-EXPORT_CSV_READ = {
-    "recursiveFileLookup": "true",
-    "sep": ",",
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "ISO-8859-1",
-    "multiLine": "true",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}

@@ -1,4 +1,4 @@
-"""File sources: CSV, JSON arrays, Parquet and file listings."""
+"""File sources: bronze CSV, JSON arrays, Parquet and file listings."""
 
 from __future__ import annotations
 
@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.sinks.storage import exists, qualified
-from folio.sources.dialects import BRONZE_CSV_READ, EXPORT_CSV_READ
-
-# Extra column that catches the first field beyond the header's width.
-OVERFLOW_COLUMN = "__overflow"
-
-# Column receiving the raw text of rows whose field count differs from the schema.
-RAW_RECORD_COLUMN = "__raw_record"
+from folio.sources.dialects import BRONZE_CSV_READ
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("size_bytes", T.LongType())])
 
@@ -26,34 +20,6 @@ def scan_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**BRONZE_CSV_READ).csv(path)
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Lenient read of ISO-8859-1 comma-separated export files with a header.
-
-    Quoted fields may hold commas, doubled quotes and line breaks.  Rows with
-    fewer fields than the header are padded with nulls; rows with more are
-    skipped.  Empty fields are null.  A missing path fails.
-
-    The schema is the header plus one overflow column plus Spark's
-    corrupt-record column.  Spark marks a row whose field count differs from
-    the schema's as malformed and keeps its raw text, in which the separators
-    outside quotes are counted.  A row as wide as the schema is not malformed
-    and one field too wide.  The raw text is dropped right after the filter.
-    """
-    header = spark.read.options(**EXPORT_CSV_READ).csv(path).columns
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in [*header, OVERFLOW_COLUMN, RAW_RECORD_COLUMN]]
-    )
-    rows = (
-        spark.read.options(**EXPORT_CSV_READ, enforceSchema="true", columnNameOfCorruptRecord=RAW_RECORD_COLUMN)
-        .schema(schema)
-        .csv(path)
-    )
-    unquoted = F.regexp_replace(RAW_RECORD_COLUMN, '"[^"]*"', "")
-    separators = F.length(F.regexp_replace(unquoted, "[^,]+", ""))
-    within_header = F.col(RAW_RECORD_COLUMN).isNotNull() & (separators < len(header))
-    return rows.filter(within_header).select(*header)
-
-
 def scan_json_arrays(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Files each holding one top-level JSON array of records, one row per
     element.  Without ``schema`` it is inferred and columns are ordered by

@@ -14,7 +14,8 @@ from folio.plans.flows import lenient_web_flow
 from folio.sinks.promote import promote_dataset
 from folio.sinks.publish import publish_overwrite
 from folio.sinks.snapshots import write_csv_snapshot, write_json_snapshot, write_parquet_snapshot
-from folio.sources.files import file_manifest, read_export_csv
+from folio.sources.exports import read_export_csv
+from folio.sources.files import file_manifest
 from folio.sources.pages import cards_of_crawls, crawl_pages
 
 DAY, OTHER = dt.date(2025, 6, 1), dt.date(2025, 6, 2)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from folio.sinks.promote import PromotionError, promote_dataset, promote_sources
 from folio.sinks.publish import Destination, publish_mirrored, publish_once, publish_overwrite
 from folio.sinks.snapshots import write_csv_snapshot, write_json_snapshot, write_parquet_snapshot
-from folio.sources.files import file_manifest, read_export_csv, scan_bronze_csv, scan_json_arrays
+from folio.sources.exports import read_export_csv
+from folio.sources.files import file_manifest, scan_bronze_csv, scan_json_arrays
 
 D1, D2 = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
 
