@@ -2,10 +2,12 @@
 
 A passage is any run of 20 words.  Every run contains a short phrase that is
 chosen by its own words alone, so equal runs choose equal phrases, and only
-about one phrase in seven has to be counted.  Phrases that recur anywhere are
-confirmed, compiled into one Aho-Corasick automaton per group of documents, and
-each document streams through the automaton of its group.  Runs around the
-phrases found are then compared exactly, and all words of later ones go.
+about one phrase in seven has to be counted.  The documents are dealt to groups
+of bounded size.  A phrase that recurs anywhere is confirmed and named once to
+each group that holds it.  Each group compiles its phrases into an Aho-Corasick
+automaton and streams all its documents through it, which finds every place.
+The runs around these places are then compared by 64-bit hashes of their words,
+and all words of later ones go.
 """
 
 from __future__ import annotations
@@ -19,23 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm import recurrence, wordarrays
-from folio.llm.storage import stored
 
 RUN = 20
 PHRASE = 8
+#: Bytes of text that share an automaton.
+GROUP = 8 << 20
 
 
-def read_words(batch: pa.RecordBatch) -> tuple[wordarrays.Texts, wordarrays.Words, np.ndarray]:
+def read_words(batch: pa.RecordBatch) -> tuple[wordarrays.Words, np.ndarray]:
     t = wordarrays.texts(batch.column("text"))
     w = wordarrays.words(t)
-    return t, w, wordarrays.word_hashes(t, w)
+    return w, wordarrays.word_hashes(t, w)
 
 
-def chosen_phrases(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the phrases that stand for the runs: in each run, the phrase with the smallest hash."""
+def chosen_phrases(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every run, and hash and first word of the phrase that stands for it: the one with the smallest hash."""
     count = len(hashes) - RUN + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     phrases = np.zeros(len(hashes) - PHRASE + 1, np.uint64)
     for i in range(PHRASE):
         phrases = phrases * np.uint64(wordarrays.BASE) + hashes[i : len(phrases) + i]
@@ -45,20 +48,41 @@ def chosen_phrases(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np
         lower = phrases[i : count + i] < least
         least[lower] = phrases[i : count + i][lower]
         at[lower] = np.flatnonzero(lower) + i
-    at = at[text[:count] == text[RUN - 1 :]]
-    at = at[recurrence.runs(at)] if len(at) else at
-    return phrases[at], at
+    whole = np.flatnonzero(text[:count] == text[RUN - 1 :])
+    return whole, least[whole], at[whole]
 
 
 def phrase_entries(batch: pa.RecordBatch) -> tuple[recurrence.Entries, recurrence.Notes]:
-    _, w, hashes = read_words(batch)
-    keys, at = chosen_phrases(hashes, w.text)
+    w, hashes = read_words(batch)
+    _, keys, at = chosen_phrases(hashes, w.text)
+    new = recurrence.runs(at)
+    keys, at = keys[new], at[new]
     first = np.searchsorted(w.text, w.text[at])
     return recurrence.Entries(keys, batch.column("doc_id").to_numpy()[w.text[at]], at - first), []
 
 
+def once_per_group(groups: int) -> recurrence.Rule:
+    """Reports one place per group of documents for every phrase that recurs anywhere."""
+
+    def rule(e: recurrence.Entries, known: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        recurs = recurrence.repeated(e.keys)
+        # A phrase is known to recur if one of its entries says so.
+        new = recurrence.runs(e.keys)
+        if len(new):
+            recurs |= np.logical_or.reduceat(known, np.flatnonzero(new))[np.cumsum(new) - 1]
+        group = e.docs % groups
+        order = np.lexsort((group, e.keys))
+        stays = np.zeros(len(new), bool)
+        stays[order[recurrence.runs(e.keys[order], group[order])]] = True
+        return stays & recurs & last, stays, recurs[stays]
+
+    return rule
+
+
 def occurrences(words: np.ndarray, text: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     """First words of all places where a phrase that starts at one of ``phrases`` occurs in these texts."""
+    if not len(phrases):
+        return phrases
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for phrase in np.unique(words[phrases[:, None] + np.arange(PHRASE)], axis=0).tolist():
         automaton.add_word(tuple(phrase))
@@ -70,25 +94,33 @@ def occurrences(words: np.ndarray, text: np.ndarray, phrases: np.ndarray) -> np.
     return np.array(found, np.int64)
 
 
-def run_entries(batch: pa.RecordBatch) -> tuple[recurrence.Entries, recurrence.Notes]:
-    """All runs that contain a recurring phrase; ``phrases`` names the confirmed ones by their first word."""
-    none = recurrence.Entries(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)), []
-    _, w, hashes = read_words(batch)
-    lists = batch.column("phrases").to_pylist()
-    doc = np.repeat(np.arange(len(lists)), [len(x or ()) for x in lists])
-    if not len(doc):
-        return none
-    start = np.searchsorted(w.text, np.arange(len(lists)))
-    confirmed = start[doc] + np.concatenate([np.array(x, np.int64) for x in lists if x])
-    confirmed = confirmed[confirmed + PHRASE <= np.searchsorted(w.text, doc, side="right")]  # rows may share a doc_id
-    at = occurrences((hashes >> np.uint64(32)).astype(np.int64), w.text, confirmed)
+def run_entries(docs: pa.Table, named: pa.Table) -> recurrence.Entries:
+    """All runs of a group of documents that contain one of its phrases, each ``named`` by a document and a first word."""
+    text, hashes, before = [], [], 0
+    for piece in wordarrays.pieces(docs.to_batches()):
+        w, h = read_words(piece)
+        text.append(w.text + before), hashes.append(h)
+        before += len(piece)
+    text, hashes = np.concatenate(text), np.concatenate(hashes)
+    ids = docs.column("doc_id").to_numpy()
+    # Rows may share a doc_id; a place named for it is then looked up in each of them.
+    order = np.argsort(named.column("doc_id").to_numpy(), kind="stable")
+    owner, place = named.column("doc_id").to_numpy()[order], named.column("found").to_numpy()[order]
+    low, high = np.searchsorted(owner, ids), np.searchsorted(owner, ids, side="right")
+    row = np.repeat(np.arange(len(ids)), high - low)
+    place = place[np.arange(len(row)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+    start = np.searchsorted(text, np.arange(len(ids) + 1))
+    phrases = start[row] + place
+    phrases = phrases[phrases + PHRASE <= start[row + 1]]
+    at = occurrences((hashes >> np.uint64(32)).astype(np.int64), text, phrases)
     near = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(near, np.maximum(at - (RUN - PHRASE), 0), 1)
     np.add.at(near, at + 1, -1)
-    keys, first = wordarrays.sequence_hashes(hashes, w.text, RUN)
+    keys, _ = wordarrays.sequence_hashes(hashes, text, RUN)
+    first, homes, _ = chosen_phrases(hashes, text)
     wanted = np.cumsum(near)[first] > 0
-    keys, first = keys[wanted], first[wanted]
-    return recurrence.Entries(keys, batch.column("doc_id").to_numpy()[w.text[first]], first - start[w.text[first]]), []
+    keys, first, homes = keys[wanted], first[wanted], homes[wanted]
+    return recurrence.Entries(keys, ids[text[first]], first - start[text[first]], homes)
 
 
 def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,28 +128,19 @@ def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in wordarrays.pieces(batches):
         t = wordarrays.texts(batch.column("text"))
         w = wordarrays.words(t)
-        raw = t.raw.tobytes()
-        bounds = np.searchsorted(w.text, np.arange(len(batch) + 1))
-        kept, n_words, n_removed = [], np.diff(bounds), []
-        for i, runs in enumerate(batch.column("later").to_pylist()):
-            begin, end = bounds[i], bounds[i + 1]
-            stays = np.ones(end - begin, bool)
-            if runs:
-                covered = np.zeros(end - begin + 1, np.int64)
-                np.add.at(covered, np.minimum(runs, end - begin), 1)
-                np.add.at(covered, np.minimum(np.array(runs) + RUN, end - begin), -1)
-                stays = np.cumsum(covered)[:-1] == 0
-            at = np.flatnonzero(stays) + begin
-            kept.append(b" ".join([raw[s:e] for s, e in zip(w.start[at].tolist(), w.end[at].tolist(), strict=True)]).decode())
-            n_removed.append(end - begin - len(at))
-        columns = [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
+        first = np.searchsorted(w.text, np.arange(len(batch) + 1))
+        later = batch.column("later")
+        row = np.repeat(np.arange(len(batch)), later.value_lengths().fill_null(0).to_numpy())
+        start, n = (later.flatten().field(i).to_numpy() for i in (0, 1))
+        covered = np.zeros(len(w.text) + 1, np.int64)
+        np.add.at(covered, np.minimum(first[row] + start, first[row + 1]), 1)
+        np.add.at(covered, np.minimum(first[row] + start + n - 1 + RUN, first[row + 1]), -1)
+        stays = np.cumsum(covered)[:-1] == 0
+        kept = np.bincount(w.text[stays], minlength=len(batch))
+        columns = [batch.column("doc_id"), wordarrays.joined(t, w, stays).cast(pa.string()), pa.array(np.diff(first)), pa.array(np.diff(first) - kept)]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "n_words", "n_removed"])
 
 
-def gathered(found: DataFrame, name: str) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias(name))
-
-
 def dedup_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``n_words`` and ``n_removed`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -128,13 +151,21 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
     whole.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    phrases = gathered(recurrence.recurring(docs.where("doc_id is not null"), phrase_entries, recurrence.shared), "phrases")
-    marked = stored(docs.join(phrases, "doc_id", "left"))
-    suspects = marked.where("phrases is not null")
-    later = gathered(recurrence.recurring(suspects, run_entries, recurrence.later), "later")
-    checked = suspects.select("doc_id", "text").join(later, "doc_id", "left")
-    clean = marked.where("phrases is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("later"))
-    return checked.union(clean).mapInArrow(cut_runs, CUT_SCHEMA)
+    keyed = docs.where("doc_id is not null")
+    parts = recurrence.part_count(keyed)
+    groups = parts * (recurrence.PART // GROUP) + 1
+    named = recurrence.recurring(keyed, phrase_entries, once_per_group(groups))
+
+    def locate(own: pa.Table, phrases: pa.Table) -> pa.Table:
+        if not len(own) or not len(phrases):
+            return recurrence.SCHEMA.empty_table()
+        return pa.Table.from_batches([recurrence.dealt(run_entries(own, phrases), [], recurrence.later, parts)])
+
+    group = F.pmod("doc_id", F.lit(groups)).alias("group")
+    blocks = keyed.groupBy(group).cogroup(named.select("doc_id", "found").groupBy(group)).applyInArrow(locate, recurrence.BLOCKS)
+    later = recurrence.settled(blocks, recurrence.later, stretches=True)
+    later = later.groupBy("doc_id").agg(F.collect_list(F.struct("found", "n")).alias("later"))
+    return docs.join(later, "doc_id", "left").mapInArrow(cut_runs, CUT_SCHEMA)
 
 
 CUT_SCHEMA = "doc_id long, text string, n_words long, n_removed long"

@@ -164,7 +164,7 @@ def segment_entries(slack: dict[int, int]):
             (SHORT, dealt_to[room < 0], bands[room < 0]),
             *((kind, dealt_to[at], np.maximum(room[at], 0)) for odd, kind in enumerate(ROOM) for at in [bands % 2 == odd]),
         ]
-        return recurrence.Entries(keys, docs, keys.view(np.int64)), notes
+        return recurrence.Entries(keys, docs, None), notes
 
     return read
 
@@ -220,12 +220,12 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = notes = stored(recurrence.recurring(docs, segment_entries({}), recurrence.shared))
     slack = {}
     while short := {
-        r[0] for r in latest.where(F.col("kind") == SHORT).select(F.explode("found")).distinct().collect()
+        r.found for r in latest.where(F.col("kind") == SHORT).select("found").distinct().collect()
     }:
         slack = {band: 4 * slack.get(band, 6) for band in short}
         latest = stored(recurrence.recurring(docs.join(in_bands(notes, short), "doc_id", "left_semi"), segment_entries(slack), recurrence.shared))
         notes = notes.union(latest)
-    members = notes.where(F.col("kind") == recurrence.FOUND).select(F.explode("found").alias("segment"), "doc_id")
+    members = notes.where(F.col("kind") == recurrence.FOUND).select(F.col("found").alias("segment"), "doc_id")
     return without_common(stored(members), notes), notes
 
 
@@ -234,7 +234,7 @@ def in_bands(notes: DataFrame, bands: set[int]) -> DataFrame:
     edges = [1]
     while len(edges) < max(bands) + 2:
         edges.append(next_edge(edges[-1]))
-    sizes = notes.where(F.col("kind") == SIZE).select("doc_id", F.explode("found").alias("size"))
+    sizes = notes.where(F.col("kind") == SIZE).select("doc_id", F.col("found").alias("size"))
     dealt = [F.col("size").between(edges[max(b - 1, 0)], edges[b + 1] - 1) for b in sorted(bands)]
     return stored(sizes.where(reduce(or_, dealt)).select("doc_id").distinct())
 
@@ -247,10 +247,11 @@ def without_common(members: DataFrame, notes: DataFrame) -> DataFrame:
     """
     odd = F.col("segment") < 0
     room = notes.where(F.col("kind").isin(*ROOM)).groupBy("doc_id", (F.col("kind") == ROOM[1]).alias("odd"))
-    room = room.agg(F.min(F.array_min("found")).alias("room"))
+    room = room.agg(F.min("found").alias("room"))
     common = members.groupBy("segment").agg(F.count("*").alias("n"))
     by_use = Window.partitionBy("doc_id", "odd").orderBy(F.desc("n"), "segment")
-    ranked = members.join(common, "segment").withColumn("odd", odd).withColumn("rank", F.row_number().over(by_use))
+    # Stored, so that Spark can split a segment that very many documents share.
+    ranked = members.join(stored(common), "segment").withColumn("odd", odd).withColumn("rank", F.row_number().over(by_use))
     return ranked.join(room, ["doc_id", "odd"]).where("rank > room").select("segment", "doc_id")
 
 
@@ -289,7 +290,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("task")
         .applyInArrow(compare, "a long, b long")
     )
-    equal = notes.where(F.col("kind") == EQUAL).select(F.col("doc_id").alias("a"), F.explode("found").alias("b"))
+    equal = notes.where(F.col("kind") == EQUAL).select(F.col("doc_id").alias("a"), F.col("found").alias("b"))
     joined = components(links.union(equal)).withColumnRenamed("node", "doc_id")
-    sizes = notes.where(F.col("kind") == SIZE).groupBy("doc_id").agg(F.max(F.array_max("found")).alias("n_shingles"))
+    sizes = notes.where(F.col("kind") == SIZE).groupBy("doc_id").agg(F.max("found").alias("n_shingles"))
     return sizes.join(joined, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
