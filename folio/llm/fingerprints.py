@@ -5,7 +5,7 @@ text is; those within a band of document frequency form the lexicon.  A
 fingerprint hashes the sorted distinct lexicon terms of a text once for each of
 several random subsets of the lexicon, so that texts which share most terms
 agree in some subsets.  Texts that have many near copies hold hardly any lexicon
-terms; all their terms are hashed instead, so that they still agree.  Only
+terms, so every fingerprint also hashes a few subsets of all terms.  Only
 built-in column functions are used.
 
 Terms are hashed to 2**20 codes.  The lexicon is therefore one bit per code,
@@ -25,11 +25,13 @@ from folio.llm.text import column, words
 CODE_BITS = 20
 #: Share of all documents in which a lexicon term occurs.
 BAND = (0.001, 0.05)
-#: A text is told apart by all its terms if fewer than one in so many are in the lexicon.
-FEWEST = 8
 #: Families of subsets: (subsets, one subset holds one in so many terms, code bits that the choice skips).
 #: Dense subsets tell short texts apart, sparse ones find what long texts share.
 FAMILIES = ((8, 8, 0), (32, 64, 3), (16, 1024, 9))
+#: The same for the subsets of all terms.  The dense ones hold every term between them, so no text with terms has only empty subsets.
+PLAIN_FAMILIES = ((2, 2, 3), (32, 256, 6))
+#: Bytes of text that one task puts in order.
+RANGE = 16 << 20
 #: Hash of no terms at all.
 NOTHING = "0000002A"
 
@@ -83,7 +85,7 @@ def family_hashes(known: Column, subsets: int, rate: int, skipped: int) -> Colum
 
 
 def subset_hashes(codes: Column, bits: Column, whole_text: Column) -> Column:
-    """Eight hexadecimal digits for each subset of a text's lexicon terms, or of all its terms if too few are known.
+    """Eight hexadecimal digits for each subset of a text's lexicon terms, then for each subset of all its terms.
 
     A text without terms has hashes of ``whole_text``, a number that stands
     for all of it.
@@ -93,28 +95,30 @@ def subset_hashes(codes: Column, bits: Column, whole_text: Column) -> Column:
         mask = F.element_at(bits, F.shiftright(code, 6) + 1)
         return F.call_function("shiftright", mask, code.bitwiseAND(63)).bitwiseAND(1) == 1
 
-    def telling(own: Column) -> Column:
-        return bound(F.filter(own, is_known), lambda known: F.when(F.size(known) * FEWEST < F.size(own), own).otherwise(known))
-
     def hashed(terms: Column) -> Column:
-        parts = F.concat(*(family_hashes(terms, *family) for family in FAMILIES))
-        whole = F.transform(F.sequence(F.lit(1), F.lit(sum(f[0] for f in FAMILIES))), lambda k: F.xxhash64(k, whole_text))
-        return F.when(F.size(terms) > 0, parts).otherwise(whole)
+        plain = F.concat(*(family_hashes(terms, *family) for family in PLAIN_FAMILIES))
+        told = bound(F.filter(terms, is_known), lambda known: F.concat(*(family_hashes(known, *family) for family in FAMILIES)))
+        subsets = sum(f[0] for f in FAMILIES + PLAIN_FAMILIES)
+        whole = F.transform(F.sequence(F.lit(1), F.lit(subsets)), lambda k: F.xxhash64(k, whole_text))
+        return F.when(F.size(terms) > 0, F.concat(told, plain)).otherwise(whole)
 
-    hashes = bound(F.array_sort(bound(codes, telling)), hashed)
+    hashes = bound(F.sort_array(codes), hashed)
     return F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
-def coded_texts(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with the term ``codes`` and ``whole_text`` of a text column."""
-    return docs.withColumns({"codes": term_codes(text), "whole_text": F.xxhash64(text)})
+def lexicon_of(docs: DataFrame, text: str, band: tuple[float, float] = BAND) -> DataFrame:
+    """The ``lexicon`` of a column of texts."""
+    return lexicon(docs.select(term_codes(text).alias("codes"), F.xxhash64(text).alias("whole_text")), band)
+
 
+def fingerprinted(docs: DataFrame, text: str, lexicon_row: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the subset hashes of a text column in ``name``; null and empty texts have the same."""
+    held = docs.withColumn("__bits", lexicon_row.scalar())
 
-def fingerprinted(coded: DataFrame, lexicon_row: DataFrame, name: str) -> DataFrame:
-    """``coded`` with the subset hashes of its ``codes`` in ``name`` in place of ``codes`` and ``whole_text``."""
-    held = coded.withColumn("_bits", lexicon_row.scalar())
-    hashes = subset_hashes(F.col("codes"), F.col("_bits"), F.col("whole_text"))
-    return held.withColumn(name, hashes).drop("_bits", "codes", "whole_text")
+    def hashed(whole: Column) -> Column:
+        return subset_hashes(term_codes(whole), F.col("__bits"), F.xxhash64(whole))
+
+    return held.withColumn(name, bound(F.coalesce(text, F.lit("")), hashed)).drop("__bits")
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
@@ -123,40 +127,38 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return F.size(F.filter(pairs, lambda p: p["a"] == p["b"])) / F.size(pairs)
 
 
-def next_keys(docs: DataFrame, key: str) -> DataFrame:
-    """Every distinct ``key`` with the one that follows it; the last is followed by the first.
+def with_next(docs: DataFrame, key: str, text: str, columns: list[str]) -> DataFrame:
+    """``docs`` with ``next``: the given ``columns`` of the row that follows by ``key``; the last is followed by the first.
 
-    Keys are dealt to ranges and ordered within them; only the first key of
-    each range passes through one task.
+    Keys are cut into ranges of equal width, about one for every 16 MB of
+    text, and each range is put in order by itself.  The first rows of a range
+    are also sent to the filled range before it, so rows travel once.  Rows
+    that share a key follow each other in the order of their texts.  Rows
+    without a key come first.
     """
-    ranges = stored(docs.select(key).distinct().repartitionByRange(key).withColumn("part", F.spark_partition_id()))
-    firsts = ranges.groupBy("part").agg(F.min(key).alias("first"))
-    firsts = firsts.withColumn("following", F.lead("first").over(Window.orderBy("part")))
-    least = ranges.agg(F.min(key)).scalar()
-    within = F.lead(key).over(Window.partitionBy("part").orderBy(key))
-    return (
-        ranges.withColumn("within", within)
-        .join(firsts, "part")
-        .select(key, F.coalesce("within", "following", least).alias("next_key"))
+    order = F.coalesce(key, F.lit(-(1 << 63)))
+    low, high, size = docs.agg(F.min(order), F.max(order), F.sum(F.octet_length(text))).first()
+    if low is None:
+        return docs.withColumn("next", F.struct(*columns))
+    width = (high - low) // max(1, -(-(size or 0) // RANGE)) + 1
+    part = F.floor((order.cast("decimal(38,0)") - F.lit(low).cast("decimal(38,0)")) / F.lit(width).cast("decimal(38,0)")).cast("long")
+    # One row per range, which is one for every 16 MB of text at most.
+    firsts = docs.groupBy(part.alias("part")).agg(F.min(order).alias("first"))
+    before = F.lag("part").over(Window.orderBy("part"))
+    firsts = firsts.select("first", F.coalesce(before, F.max("part").over(Window.partitionBy())).alias("sent_to"), before.isNull().alias("wraps"))
+    places = F.array_compact(
+        F.array(
+            F.struct(part.alias("part"), F.lit(False).alias("wraps"), F.lit(False).alias("guest")),
+            F.when(F.col("sent_to").isNotNull(), F.struct(F.col("sent_to").alias("part"), "wraps", F.lit(True).alias("guest"))),
+        )
     )
+    sent = docs.join(F.broadcast(stored(firsts)), order == F.col("first"), "left").withColumn("place", F.explode(places))
+    following = Window.partitionBy("place.part").orderBy("place.wraps", order, text)
+    held = sent.withColumn("next", F.lead(F.struct(*columns)).over(following))
+    return held.where(~F.col("place.guest")).select(*docs.columns, "next")
 
 
-def half_replaced(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``next_key`` and ``edited``: each text with its second half replaced by the start of the next document.
-
-    ``docs`` has ``doc_id`` and ``text`` without nulls.  As many characters
-    are taken as are replaced, or all of a shorter text.
-    """
-    half = F.floor(F.length("text") / 2).cast("int")
-    follows = next_keys(docs, "doc_id").withColumnRenamed("doc_id", "owner")
-    owners = docs.select(F.col("doc_id").alias("owner"), half.alias("half")).join(follows, "owner")
-    heads = (
-        owners.join(docs.select(F.col("doc_id").alias("next_key"), "text"), "next_key")
-        .select("owner", "half", "next_key", F.expr("substring(text, 1, half)").alias("head"))
-        .groupBy("owner", "half")  # rows may share a key
-        .agg(F.min(F.struct("next_key", "head")).alias("next"))
-    )
-    fronts = docs.select("doc_id", half.alias("half"), F.substring("text", F.lit(1), F.length("text") - half).alias("front"))
-    return fronts.join(heads, (F.col("doc_id") == F.col("owner")) & (fronts["half"] == heads["half"])).select(
-        "doc_id", "next.next_key", F.concat("front", "next.head").alias("edited")
-    )
+def half_replaced(text: Column | str, following: Column | str) -> Column:
+    """The text with its second half replaced by as many characters from the start of the ``following`` text, or all of it."""
+    half = F.floor(F.length(text) / 2).cast("int")
+    return F.concat(F.left(text, F.length(text) - half), F.left(following, half))

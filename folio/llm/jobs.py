@@ -146,26 +146,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     Null texts count as empty.
     """
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = stored(
-        fingerprints.coded_texts(docs, "text").select("doc_id", F.length("text").cast("long").alias("n_chars"), "codes", "whole_text")
-    )
-    terms = fingerprints.lexicon(coded)
-    own = stored(fingerprints.fingerprinted(coded, terms, "hashes"))
-    halves = fingerprints.half_replaced(docs).withColumn("edited_sha256", F.sha2("edited", 256))
-    edited = fingerprints.fingerprinted(fingerprints.coded_texts(halves, "edited").drop("edited"), terms, "edited_hashes")
-    following = own.select(F.col("doc_id").alias("next_key"), F.col("hashes").alias("next_hashes"))
-    return (
-        own.join(edited, "doc_id")
-        .join(following, "next_key")
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            F.array_join("hashes", "").alias("fingerprint"),
-            F.array_join("edited_hashes", "").alias("edited_fingerprint"),
-            fingerprints.likeness("hashes", "edited_hashes").alias("near_edited"),
-            fingerprints.likeness("hashes", "next_hashes").alias("near_next"),
-        )
+    terms = fingerprints.lexicon_of(docs, "text")
+    own = fingerprints.fingerprinted(docs, "text", terms, "hashes")
+    followed = fingerprints.with_next(own, "doc_id", "text", ["text", "hashes"])
+    edited = followed.withColumn("edited", fingerprints.half_replaced("text", "next.text"))
+    hashed = fingerprints.fingerprinted(edited, "edited", terms, "edited_hashes")
+    return hashed.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.array_join("hashes", "").alias("fingerprint"),
+        F.array_join("edited_hashes", "").alias("edited_fingerprint"),
+        fingerprints.likeness("hashes", "edited_hashes").alias("near_edited"),
+        fingerprints.likeness("hashes", "next.hashes").alias("near_next"),
     )
 
 

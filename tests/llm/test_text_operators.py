@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
 import re
 from collections import Counter
@@ -156,16 +157,30 @@ def test_near_vectors_join_whatever_their_order(spark):
     assert sum(r.kept for r in found.values()) == 12
 
 
-def test_fingerprints_of_equal_and_edited_texts(docs):
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = fingerprints.coded_texts(texts, "text")
-    rows = fingerprints.fingerprinted(coded, fingerprints.lexicon(coded, (0.0, 1.0)), "hashes").collect()
-    by_text = {}
-    for r in rows:
-        assert by_text.setdefault(r.text, r.hashes) == r.hashes
-    assert len({tuple(h) for h in by_text.values()}) > 80
-    following = {r.doc_id: r.next_key for r in fingerprints.next_keys(docs, "doc_id").collect()}
-    assert following == {i: (i + 1) % len(rows) for i in range(len(rows))}
+def test_fingerprints_of_equal_and_edited_texts(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = sorted(jobs.document_fingerprints(spark, scratch).collect())
+    texts = [r.text or "" for r in sorted(docs.collect())]
+    assert len(rows) == len(texts)
+    for i, (row, text) in enumerate(zip(rows, texts, strict=True)):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + texts[(i + 1) % len(texts)][:half]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert 0 <= row.near_edited <= 1 and (edited != text or row.near_edited == 1)
+    by_text = {text: row.fingerprint for text, row in zip(texts, rows, strict=True)}
+    assert all(by_text[text] == row.fingerprint for text, row in zip(texts, rows, strict=True))
+    assert len(set(by_text.values())) > 80
+
+
+def test_the_next_row_crosses_ranges_and_wraps(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE", 3)
+    rows = [(5, "e"), (1, "a"), (None, "n"), (700, "y"), (700, "z"), (6, None), (9, "i"), (-40, "m")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "k long, text string, part string").repartition(3)
+    found = fingerprints.with_next(docs, "k", "text", ["k", "text"]).collect()
+    order = [(None, "n"), (-40, "m"), (1, "a"), (5, "e"), (6, None), (9, "i"), (700, "y"), (700, "z")]
+    assert {(r.k, r.text): tuple(r.next) for r in found} == dict(zip(order, order[1:] + order[:1], strict=True))
+    assert len(found) == len(rows)
+    assert fingerprints.with_next(docs.limit(0), "k", "text", ["k"]).count() == 0
 
 
 def test_fingerprints_of_common_texts_still_find_near_copies(spark):
@@ -174,8 +189,7 @@ def test_fingerprints_of_common_texts_still_find_near_copies(spark):
     copies = [" ".join(copied)] * 40 + [" ".join([*copied[:-1], "changed"])]
     near = [" ".join([*edited[:i], f"new{i}", *edited[i + 1 :]]) for i in range(30)]
     texts = spark.createDataFrame(list(enumerate(copies + near + others)), "doc_id long, text string")
-    coded = fingerprints.coded_texts(texts, "text")
-    rows = fingerprints.fingerprinted(coded, fingerprints.lexicon(coded), "hashes")
+    rows = fingerprints.fingerprinted(texts, "text", fingerprints.lexicon_of(texts, "text"), "hashes")
     pairs = rows.alias("a").join(rows.alias("b"), F.expr("a.doc_id + 1 = b.doc_id"))
     alike = {r[0]: r[1] for r in pairs.select("a.doc_id", fingerprints.likeness("a.hashes", "b.hashes")).collect()}
     assert alike[0] == 1 and alike[39] > 0.5
