@@ -87,6 +87,7 @@ def family_hashes(known: Column, subsets: int, rate: int, skipped: int) -> Colum
 def subset_hashes(codes: Column, bits: Column, whole_text: Column) -> Column:
     """Eight hexadecimal digits for each subset of a text's lexicon terms, then for each subset of all its terms.
 
+    ``codes`` are sorted.
     A text without terms has hashes of ``whole_text``, a number that stands
     for all of it.
     """
@@ -102,7 +103,7 @@ def subset_hashes(codes: Column, bits: Column, whole_text: Column) -> Column:
         whole = F.transform(F.sequence(F.lit(1), F.lit(subsets)), lambda k: F.xxhash64(k, whole_text))
         return F.when(F.size(terms) > 0, F.concat(told, plain)).otherwise(whole)
 
-    hashes = bound(F.sort_array(codes), hashed)
+    hashes = bound(codes, hashed)
     return F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
@@ -113,12 +114,11 @@ def lexicon_of(docs: DataFrame, text: str, band: tuple[float, float] = BAND) ->
 
 def fingerprinted(docs: DataFrame, text: str, lexicon_row: DataFrame, name: str) -> DataFrame:
     """``docs`` with the subset hashes of a text column in ``name``; null and empty texts have the same."""
-    held = docs.withColumn("__bits", lexicon_row.scalar())
-
-    def hashed(whole: Column) -> Column:
-        return subset_hashes(term_codes(whole), F.col("__bits"), F.xxhash64(whole))
-
-    return held.withColumn(name, bound(F.coalesce(text, F.lit("")), hashed)).drop("__bits")
+    whole = F.coalesce(text, F.lit(""))
+    # The lexicon is added last, so that it stays one value for all rows and is not copied into each.
+    held = docs.withColumn("__codes", F.sort_array(term_codes(whole))).withColumn("__bits", lexicon_row.scalar())
+    hashes = subset_hashes(F.col("__codes"), F.col("__bits"), F.xxhash64(whole))
+    return held.withColumn(name, hashes).drop("__bits", "__codes")
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

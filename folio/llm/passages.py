@@ -79,19 +79,27 @@ def once_per_group(groups: int) -> recurrence.Rule:
     return rule
 
 
-def occurrences(words: np.ndarray, text: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    """First words of all places where a phrase that starts at one of ``phrases`` occurs in these texts."""
+def occurrences(hashes: np.ndarray, text: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """First words of all places where a phrase that starts at one of ``phrases`` occurs in these texts.
+
+    The automaton reads every word as three letters out of 64, taken from its
+    hash: it looks for the next letter among all that can follow, so a small
+    alphabet keeps it fast.  Different words may read alike; the runs around
+    the places found are compared in full.
+    """
     if not len(phrases):
         return phrases
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in np.unique(words[phrases[:, None] + np.arange(PHRASE)], axis=0).tolist():
-        automaton.add_word(tuple(phrase))
+    letters = np.stack([(hashes >> np.uint64(shift)) & np.uint64(63) for shift in (58, 52, 46)], axis=1).astype(np.uint8) + 48
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    spelt = letters[phrases[:, None] + np.arange(PHRASE)].reshape(len(phrases), -1)
+    for phrase in np.unique(np.ascontiguousarray(spelt).view(f"S{spelt.shape[1]}")).tolist():
+        automaton.add_word(phrase.decode("ascii"))
     automaton.make_automaton()
-    bounds = np.flatnonzero(np.append(recurrence.runs(text), True))
-    found = []
-    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        found += [begin + last - PHRASE + 1 for last, _ in automaton.iter(tuple(words[begin:end].tolist()))]
-    return np.array(found, np.int64)
+    whole = letters.tobytes().decode("ascii")
+    bounds = (np.flatnonzero(np.append(recurrence.runs(text), True)) * 3).tolist()
+    ends = [begin + last + 1 for begin, end in zip(bounds[:-1], bounds[1:], strict=True) for last, _ in automaton.iter(whole[begin:end])]
+    ends = np.array(ends, np.int64)
+    return ends[ends % 3 == 0] // 3 - PHRASE
 
 
 def run_entries(docs: pa.Table, named: pa.Table) -> recurrence.Entries:
@@ -112,7 +120,7 @@ def run_entries(docs: pa.Table, named: pa.Table) -> recurrence.Entries:
     start = np.searchsorted(text, np.arange(len(ids) + 1))
     phrases = start[row] + place
     phrases = phrases[phrases + PHRASE <= start[row + 1]]
-    at = occurrences((hashes >> np.uint64(32)).astype(np.int64), text, phrases)
+    at = occurrences(hashes, text, phrases)
     near = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(near, np.maximum(at - (RUN - PHRASE), 0), 1)
     np.add.at(near, at + 1, -1)
