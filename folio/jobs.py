@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folio.plans import catalog, crawl, overview, relational, scans, snapshots, web
+from folio.plans import catalog, crawl, matching, overview, prices, relational, scans, snapshots, web
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -60,4 +60,8 @@ JOBS: dict[str, Job] = {
     # Several sources together.
     "bronze_column_profile": overview.bronze_column_profile,
     "titles_across_sources": overview.titles_across_sources,
+    "missing_author_suggestions": matching.missing_author_suggestions,
+    "catalog_works": matching.catalog_works,
+    "shop_price_vs_own": prices.shop_price_vs_own,
+    "web_price_outliers": prices.web_price_outliers,
 }

@@ -66,3 +66,14 @@ def create_file(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.createNewFile(hpath):
         raise FileExistsError(path)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a UTF-8 text file; only its start is read."""
+    fs, hpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return lines.readLine() or ""
+    finally:
+        lines.close()

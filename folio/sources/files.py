@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.sinks.storage import exists, qualified
+from folio.sinks.storage import exists, first_line, list_files, list_folders, qualified
 from folio.sources.dialects import BRONZE_CSV_READ
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("size_bytes", T.LongType())])
@@ -15,9 +17,21 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructFi
 def scan_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
     """All dated CSV snapshots under ``path`` as text columns plus the day
     from the folder name.  Short rows are padded with nulls and long rows cut
-    to the header's width.  Multi-line records make each file one task;
-    parallelism comes from the number of files."""
-    return spark.read.options(**BRONZE_CSV_READ).csv(path)
+    to the header's width.  Days whose headers differ are read apart and joined
+    by column name; a column that a day lacks is null there.  Multi-line
+    records make each file one task; parallelism comes from the number of files."""
+    headers: dict[str, list[str]] = {}
+    for day in sorted(list_folders(spark, path)):
+        folder = f"{path.rstrip('/')}/{day}"
+        files = sorted(name for name in list_files(spark, folder) if not name.startswith(("_", ".")))
+        if files:
+            headers.setdefault(first_line(spark, f"{folder}/{files[0]}"), []).append(folder)
+    if len(headers) < 2:
+        return spark.read.options(**BRONZE_CSV_READ).csv(path)
+    parts = [spark.read.options(**BRONZE_CSV_READ, basePath=path).csv(folders) for folders in headers.values()]
+    days = [c for c in parts[0].columns if any(f"/{c}=" in f for f in next(iter(headers.values())))]
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return joined.select(*[f"`{c}`" for c in joined.columns if c not in days], *days)
 
 
 def scan_json_arrays(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from folio.sinks.promote import PromotionError, promote_dataset, promote_sources
 from folio.sinks.publish import Destination, publish_mirrored, publish_once, publish_overwrite
 from folio.sinks.snapshots import write_csv_snapshot, write_json_snapshot, write_parquet_snapshot
@@ -181,3 +182,12 @@ def test_mirrored_publishing_computes_once(spark, scratch):
     assert publish_mirrored(df, dests) == [True, True, True]
     assert evaluated.value == 100
     assert all(spark.read.parquet(d.path).count() == 100 for d in dests)
+
+
+def test_bronze_csv_days_are_read_under_their_own_headers(spark, scratch):
+    write_csv_snapshot(spark.createDataFrame([("1", "2")], "a string, b string"), scratch, "2025-06-01")
+    write_csv_snapshot(spark.createDataFrame([("4", "3"), (None, "5")], "b string, a string"), scratch, "2025-06-02")
+    write_csv_snapshot(spark.createDataFrame([("6", "7")], "a string, c string"), scratch, "2025-06-03")
+    back = scan_bronze_csv(spark, scratch)
+    assert back.columns == ["a", "b", "c", "ingest_date"]
+    assert [r[:3] for r in rows_of(back)] == sorted([("1", "2", None), ("3", "4", None), ("5", None, None), ("6", None, "7")], key=repr)
