@@ -99,14 +99,20 @@ def clean_books(book_snaps: DataFrame) -> DataFrame:
     return newest_per_key(usable_books(book_snaps), ["book_id"]).select(*BOOK_COLUMNS)
 
 
-def star_join(books: DataFrame, authors: DataFrame, categories: DataFrame) -> DataFrame:
-    """Clean books left-joined to clean authors, then to clean categories."""
+def star_join(
+    books: DataFrame, authors: DataFrame, categories: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
+    """Clean books left-joined to clean authors, then to clean categories.
+
+    Frequent keys are measured on ``counted``, for instance the uncleaned
+    books, which are cheaper to read (default: ``books``)."""
     return star_lookup(
         books,
         [
             (authors, "author_id", {"name": "author_name", "country": "author_country"}),
             (categories, "category_id", {"category_name": "category_name"}),
         ],
+        counted,
     )
 
 
@@ -115,11 +121,12 @@ def enrich_books(
     authors: DataFrame,
     categories: DataFrame,
     run_ts: dt.datetime | Column,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per clean book with author and category attributes, a
     completeness flag and the run's audit time (a fixed instant, or a column
-    that is constant over the run)."""
-    joined = star_join(books, authors, categories)
+    that is constant over the run).  ``counted`` is as in ``star_join``."""
+    joined = star_join(books, authors, categories, counted)
     stamp = run_ts if isinstance(run_ts, Column) else run_timestamp(run_ts)
     return joined.withColumns(
         {
@@ -152,7 +159,7 @@ def enrich_histories(
     if run_ts is None:
         run_ts = default_run_time(author_snaps, category_snaps, book_snaps)
     return enrich_books(
-        clean_books(book_snaps), clean_authors(author_snaps), clean_categories(category_snaps), run_ts
+        clean_books(book_snaps), clean_authors(author_snaps), clean_categories(category_snaps), run_ts, book_snaps
     )
 
 
@@ -181,10 +188,9 @@ def cleaned_books(spark: SparkSession, root: str) -> DataFrame:
 
 def books_with_authors(spark: SparkSession, root: str) -> DataFrame:
     """Clean books left-joined to clean authors: one row per clean book."""
-    books = cleaned_books(spark, root)
-    authors = cleaned_authors(spark, root)
+    authors, _, books = _histories(spark, root)
     author_columns = {"name": "author_name", "country": "author_country"}
-    return star_lookup(books, [(authors, "author_id", author_columns)]).select(
+    return star_lookup(clean_books(books), [(clean_authors(authors), "author_id", author_columns)], books).select(
         "book_id", "author_id", "author_name", "author_country"
     )
 
@@ -192,7 +198,7 @@ def books_with_authors(spark: SparkSession, root: str) -> DataFrame:
 def books_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Clean books left-joined to clean authors and clean categories."""
     authors, categories, books = _histories(spark, root)
-    joined = star_join(clean_books(books), clean_authors(authors), clean_categories(categories))
+    joined = star_join(clean_books(books), clean_authors(authors), clean_categories(categories), books)
     return joined.select("book_id", "author_id", "category_id", "author_name", "author_country", "category_name")
 
 
@@ -264,6 +270,7 @@ def orphan_book_keys(spark: SparkSession, root: str) -> DataFrame:
             ("author", "author_id", clean_authors(authors), "author_id"),
             ("category", "category_id", clean_categories(categories), "category_id"),
         ],
+        books,
     )
 
 

@@ -9,13 +9,16 @@ empty), the crawl's cards are emitted once and the state shrinks to an
 most ``MAX_PAGES`` pages, which bounds the state per key.
 
 A listing that ends without an empty page stays pending, since another page
-could still arrive.  ``finish_crawls`` closes such crawls once all pages are
-there, and corrects those whose pages were fetched again after they were
-emitted; ``read_cards`` reads both.
+could still arrive.  A stream started with ``close_after`` closes such a crawl
+by itself once no page has arrived for that long, and forgets it later.
+``finish_crawls`` does the same for streams that stop after each run, and
+corrects crawls whose pages were fetched again after they were emitted;
+``read_cards`` reads both.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import sys
 import time
@@ -36,23 +39,30 @@ OUTPUT_SCHEMA = "crawl_id long, page_no int, " + ", ".join(f"{f} string" for f i
 STATE_SCHEMA = "emitted boolean, pages string"
 
 
-def _ready_pages(pages: dict[str, dict]) -> set[int] | None:
+def _ready_pages(pages: dict[str, dict], closing: bool = False) -> set[int] | None:
     """Page numbers whose cards are final, or None while the cut-off is not
-    yet known.  ``pages`` maps page ids to ``{page_no, loaded, cards}``."""
+    yet known.  ``pages`` maps page ids to ``{page_no, loaded, cards}``.  When
+    ``closing``, no page is waited for."""
     arrived = {v["page_no"] for v in pages.values()}
     empty = [v["page_no"] for v in pages.values() if v["loaded"] and not v["cards"]]
     limit = min(empty) if empty else MAX_PAGES + 1
-    if any(p not in arrived for p in range(1, limit)):
+    if not closing and any(p not in arrived for p in range(1, limit)):
         return None
     return set(range(1, limit))
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _advance(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, close_ms: int = 0, forget_ms: int = 0
+) -> Iterator[pd.DataFrame]:
+    """Takes in a crawl's new pages, or its timeout: a pending crawl closes, an emitted one is forgotten."""
     crawl_id = key[0]
     emitted, pages = False, {}
     if state.exists:
         emitted, raw = state.get
         pages = json.loads(raw or "{}")
+    if state.hasTimedOut and emitted:
+        state.remove()
+        return
     for batch in batches:
         if emitted:
             continue
@@ -64,10 +74,14 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
                 "cards": json.loads(cards) if cards else [],
             }
     if emitted:
+        if forget_ms:
+            state.setTimeoutDuration(forget_ms)
         return
-    ready = _ready_pages(pages)
+    ready = _ready_pages(pages, closing=state.hasTimedOut)
     if ready is None:
         state.update((False, json.dumps(pages)))
+        if close_ms:
+            state.setTimeoutDuration(close_ms)
         return
     out = [
         {"crawl_id": crawl_id, "page_no": v["page_no"], **{f: card.get(f) for f in CARD_FIELDS}}
@@ -76,6 +90,8 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         for card in v["cards"]
     ]
     state.update((True, ""))
+    if forget_ms:
+        state.setTimeoutDuration(forget_ms)
     if out:
         yield pd.DataFrame(out, columns=["crawl_id", "page_no", *CARD_FIELDS])
 
@@ -91,8 +107,25 @@ def start_card_stream(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    close_after: dt.timedelta | None = None,
+    forget_after: dt.timedelta = dt.timedelta(days=7),
 ) -> StreamingQuery:
-    """Emit each crawl's cut-off cards to Parquet ``output`` once known."""
+    """Emit each crawl's cut-off cards to Parquet ``output`` once known.
+
+    With ``close_after``, a crawl for which no page has arrived for that long
+    is emitted as it stands, by the batch cut-off rule over its pages so far.
+    Its state is released ``forget_after`` its last page; pages of the crawl
+    that arrive within that time are ignored, later ones start it anew.  This
+    needs a stream that keeps running (``available_now=False``), and a
+    checkpoint folder that was begun the same way.
+    """
+    if close_after and available_now:
+        raise ValueError("crawls close by themselves only in a stream that keeps running")
+    waits = [int(t / dt.timedelta(milliseconds=1)) for t in (close_after, forget_after)] if close_after else [0, 0]
+
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _advance(key, batches, state, *waits)
+
     parsed = parse_pages(pages.filter(F.col("page_no") <= MAX_PAGES), ["crawl_id", "page_id", "page_no"])
     complete = F.filter("cards", lambda c: c["complete"])
     facts = parsed.select(
@@ -105,7 +138,11 @@ def start_card_stream(
         ),
     )
     cards = facts.groupBy("crawl_id").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        advance,
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout if close_after else GroupStateTimeout.NoTimeout,
     )
     writer = cards.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer

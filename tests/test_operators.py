@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from folio.operators.history import change_log, latest_state, value_periods
-from folio.operators.lookup import completeness, left_lookup, orphan_keys
+from folio.operators.lookup import completeness, left_lookup, orphan_keys, spread_keys
 from folio.operators.quality import invalid_rows, quality_counts, rule_failures, valid_rows
 from folio.operators.shaping import cast_columns, first_per_key, rename_if_absent, select_exact
 from folio.operators.sketches import group_distinct_estimates, group_quantiles
@@ -198,6 +198,21 @@ def test_hot_key_is_spread_when_the_dimension_is_large(spark):
     assert sum(r["count"] for r in hot) == 1600 and len(hot) > 3
 
 
+def test_only_frequent_keys_are_copied(spark):
+    facts = spark.range(20_000).selectExpr("int(id) AS id", "if(id % 10 < 3, 7, if(id % 10 = 3, null, int(id))) AS k")
+    dim = spark.range(5000).selectExpr("id AS k", "string(id) AS name")
+    rows, copied = spread_keys(facts, dim, "k", facts, 16)
+    assert copied.count() == 5000 + 15
+    assert copied.where("k = 7").select("__salt").distinct().count() == 16
+    assert rows.where("k = 7 OR k IS NULL").select("k", "__salt").distinct().count() == 32
+    # The fact's int keys meet the dimension's bigint keys, and hot orphans are all reported.
+    named = left_lookup(facts, dim, "k", {"name": "name"})
+    assert named.count() == 20_000 and named.where("k < 5000 AND NOT name <=> string(k)").count() == 0
+    orphans = orphan_keys(facts, "id", [("d", "k", dim.where("k <> 7"), "k")])
+    assert orphans.count() == facts.where("k = 7 OR k >= 5000").count()
+    assert left_lookup(facts.limit(0), dim, "k", {"name": "name"}).count() == 0
+
+
 def test_first_per_key_orders_wall_clock_times_in_any_zone(spark):
     # Two wall-clock times inside a daylight-saving fall-back hour.
     rows = [(1, dt.datetime(2025, 11, 2, 1, 10), "early"), (1, dt.datetime(2025, 11, 2, 1, 50), "late")]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+
+import pytest
 
 from folio.sources.pages import listing_cards
 from folio.streaming.book_state import compact, current_state, start_upsert_stream
@@ -116,3 +119,34 @@ def test_short_crawls_and_late_pages_end_like_the_batch(spark, scratch):
         finish_crawls(pages, output)
         assert sorted((r.crawl_id, r.page_no, r.title) for r in read_cards(spark, output).collect()) == expected
     assert spark.read.parquet(output + "-closed").count() == 2
+
+
+def test_a_short_crawl_closes_by_itself_and_is_forgotten(spark, scratch):
+    # Listing pages made up for the test: two full pages and one that never arrives.
+    card = (
+        '<article class="product_pod"><h3><a href="b{0}.html" title="Book {0}">b</a></h3><p class="star-rating One"></p>'
+        '<div><p class="price_color">£1.00</p><p class="instock availability">In stock</p></div></article>'
+    )
+    schema = "crawl_id long, crawl_date date, page_id long, page_no int, html string"
+    incoming, output, chk = (os.path.join(scratch, n) for n in ("in", "cards", "chk"))
+    rows = [(1, D1, 1, 1, card.format(1)), (1, D1, 2, 2, card.format(2)), (1, D1, 4, 4, card.format(4))]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(incoming)
+    pages = spark.readStream.schema(schema).parquet(incoming)
+    with pytest.raises(ValueError, match="keeps running"):
+        start_card_stream(pages, output, chk, close_after=dt.timedelta(seconds=1))
+    wait = dt.timedelta(seconds=1)
+    stream = start_card_stream(pages, output, chk, available_now=False, close_after=wait, forget_after=3 * wait)
+    held = []
+    try:
+        for _ in range(240):
+            time.sleep(0.25)
+            last = stream.lastProgress
+            held.append(last.stateOperators[0].numRowsTotal if last and last.stateOperators else None)
+            if 1 in held and held[-1] == 0:
+                break
+    finally:
+        stream.stop()
+    assert 1 in held and held[-1] == 0
+    expected = sorted((r.crawl_id, r.page_no, r.title) for r in listing_cards(spark.read.parquet(incoming)).collect())
+    assert sorted((r.crawl_id, r.page_no, r.title) for r in read_cards(spark, output).collect()) == expected
+    assert [page for _, page, _ in expected] == [1, 2, 4]
