@@ -56,8 +56,7 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     """Every document's shard; shards hold nearly the same number of bytes.
 
     Documents that are alike in length, line structure and script share a
-    shard.  Copies of a text stay together unless they would fill more than a
-    twentieth of a shard.
+    shard.  Copies of a text stay together unless no shard has room for them.
     """
     size = byte_count("text") + 1
     rows = stored(
@@ -71,17 +70,10 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
             F.log2(F.length(F.regexp_replace("text", r"[^\n]+", "")) + 1).alias("lines"),
         )
     )
-    heavy = sharding.heavy_texts(rows, "text_hash", shards).withColumn("heavy", F.lit(True))
-    rows = stored(rows.join(F.broadcast(heavy), "text_hash", "left"))
-    tie = F.when(F.col("heavy"), F.xxhash64("doc_id")).otherwise(F.col("text_hash"))
-    placed = sharding.shard(
-        rows,
-        {c: F.col(c) for c in ("length", "script", "lines")},
-        F.shiftrightunsigned(tie, 64 - sharding.TIE_BITS),
-        shards,
-    )
+    tie = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - sharding.TIE_BITS)
+    placed = sharding.shard_groups(rows, "text_hash", ["length", "script", "lines"], tie, shards)
     blocks = max(32, rows.count() // 1_000_000)
-    return sharding.with_slots(stored(placed), "doc_id", blocks).select(
+    return sharding.with_slots(stored(placed), "doc_id", blocks, "text_hash").select(
         "doc_id",
         "size",
         "text_crc32",

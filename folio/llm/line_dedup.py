@@ -76,7 +76,9 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     Null text stays null with 0 lines; an empty text is one empty line.  Rows
     that share a key are treated as one document: lines found repeated in one
-    of them go from all.  All rows and other columns are kept.
+    of them go from all.  A row without a key comes before all others, so its
+    lines stay and their repeats elsewhere go.  All rows and other columns are
+    kept; columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     removed = (
         later_windows(line_windows(docs, key, text))
@@ -89,8 +91,9 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     cleaned = F.when(F.col("r.starts").isNull(), F.col(f"d.{text}")).otherwise(F.array_join(kept, "\n"))
     n_lines = F.coalesce(F.size(all_lines), F.lit(0))
     n_kept = F.when(F.col("r.starts").isNull(), n_lines).otherwise(F.size(kept))
+    own = docs.drop("n_lines", "n_removed")
     return joined.select(
-        *(cleaned.alias(c) if c == text else F.col(f"d.{c}") for c in docs.columns),
+        *(cleaned.alias(c) if c == text else F.col(f"d.`{c}`") for c in own.columns),
         F.greatest(n_lines, F.lit(0)).cast("long").alias("n_lines"),
         F.greatest(n_lines - n_kept, F.lit(0)).cast("long").alias("n_removed"),
     )

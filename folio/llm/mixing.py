@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm.storage import stored
-from folio.llm.text import fraction
+from folio.llm.text import columns_except
 
 #: A draw has DRAW_BITS bits; every histogram pass looks at the next PASS_BITS of them.
 DRAW_BITS = 30
@@ -105,11 +105,16 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, drawn: Column) -> DataFrame:
-    """``docs`` with ``copies``, how often the mix takes each document, and its source's ``source_size`` and ``target``."""
-    copies = F.col("p.whole") + (drawn < F.col("p.cut")).cast("int")
-    kept = [F.col(f"d.{c}") for c in docs.columns]
+    """``docs`` with ``copies``, how often the mix takes each document, and its source's ``source_size`` and ``target``.
+
+    Columns of ``docs`` with these names are replaced.  Documents of a source without a plan have 0 copies.
+    """
+    copies = F.col("p.whole") + (F.col("drawn") < F.col("p.cut")).cast("int")
+    kept = columns_except(docs, "copies", "source_size", "target", of="d")
+    # The draw is computed before the join, where only the documents' own columns can be meant.
+    drawn_docs = docs.select(F.struct("*").alias("d"), drawn.alias("drawn"))
     return (
-        docs.alias("d")
+        drawn_docs
         .join(plan.alias("p"), same_source("d", "p"), "left")
         .select(*kept, F.coalesce(copies, F.lit(0)).alias("copies"), "p.source_size", "p.target")
     )

@@ -9,12 +9,14 @@ codes; no rows are sorted or gathered, and the driver sees one row per part.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.llm.text import columns_except
+
 #: A dimension is coded in 62 bits: 30 of the value, then 32 that order equal values.
 VALUE_BITS = 30
 TIE_BITS = 32
@@ -34,42 +36,41 @@ class Split:
 
 
 def coded(rows: DataFrame, dimensions: Mapping[str, Column], tie: Column) -> DataFrame:
-    """Adds an array ``code`` with one whole number for each dimension.
+    """``row`` (all columns of ``rows``), its ``size`` and an array ``code`` with one whole number for each dimension.
 
     Values are spread over the range found in ``rows``; null counts as the
     smallest.  ``tie`` (32 bits) orders rows that are equal in a dimension, so
     a part can be halved even if all its values are the same.
     """
-    names = list(dimensions)
-    rows = rows.withColumns({f"_{n}": c.cast("double") for n, c in dimensions.items()})
-    ends = rows.agg(
-        *(F.min(f"_{n}").alias(f"low_{n}") for n in names), *(F.max(f"_{n}").alias(f"high_{n}") for n in names)
-    ).first()
+    values = F.array(*(c.cast("double") for c in dimensions.values()))
+    rows = rows.select(F.struct("*").alias("row"), "size", values.alias("values"), tie.alias("tie"))
+    value = [F.get("values", F.lit(i)) for i in range(len(dimensions))]
+    ends = rows.agg(F.array(*map(F.min, value)).alias("low"), F.array(*map(F.max, value)).alias("high")).first()
     codes = []
-    for n in names:
-        low, high = ends[f"low_{n}"] or 0.0, ends[f"high_{n}"] or 0.0
-        scale = ((1 << VALUE_BITS) - 1) / (high - low) if high > low else 0.0
-        value = F.coalesce(((F.col(f"_{n}") - low) * scale).cast("long"), F.lit(0).cast("long"))
-        codes.append(F.shiftleft(value, TIE_BITS) + tie)
-    return rows.withColumn("code", F.array(*codes)).drop(*(f"_{n}" for n in names))
+    for v, low, high in zip(value, ends.low, ends.high, strict=True):
+        scale = ((1 << VALUE_BITS) - 1) / (high - low) if high is not None and high > low else 0.0
+        scaled = F.coalesce(((v - (low or 0.0)) * scale).cast("long"), F.lit(0).cast("long"))
+        codes.append(F.shiftleft(scaled, TIE_BITS) + F.col("tie"))
+    return rows.select("row", "size", F.array(*codes).alias("code"))
 
 
-def grow(rows: DataFrame, dimensions: list[str], shards: int) -> list[list[Split]]:
+def grow(rows: DataFrame, dimensions: list[str], room: Sequence[float]) -> list[list[Split]]:
     """The splits of every level of the tree over ``rows`` (``code`` and ``size``).
 
-    A part that stands for n shards is split so that n // 2 shards' bytes go
-    left.  The number of parts never exceeds ``shards``.
+    ``room`` has the share of the bytes that every shard takes.  A part that
+    stands for n shards is split so that the bytes of its first n // 2 go
+    left.  The number of parts never exceeds that of the shards.
     """
     spark = rows.sparkSession
     levels: list[list[Split]] = []
-    parts, following = {0: shards}, 1
+    parts, following = {0: tuple(room)}, 1
     placed = rows.withColumn("node", F.lit(0))
-    while any(n > 1 for n in parts.values()):
+    while any(len(shares) > 1 for shares in parts.values()):
         spans = [F.max(F.col("code")[i]) - F.min(F.col("code")[i]) for i in range(len(dimensions))]
         found = placed.groupBy("node").agg(F.sum("size").alias("bytes"), F.array(*spans).alias("spans")).collect()
         wide = {r.node: r.spans.index(max(r.spans)) for r in found}
         size = {r.node: r.bytes for r in found}
-        wanted = {n: size.get(n, 0) * (k // 2) / k for n, k in parts.items() if k > 1}
+        wanted = {n: size.get(n, 0) * sum(k[: len(k) // 2]) / (sum(k) or 1) for n, k in parts.items() if len(k) > 1}
         cuts = dict.fromkeys(wanted, 0)
         open_parts = {n for n in wanted if wanted[n] > 0}
         for left in range(VALUE_BITS + TIE_BITS, 0, -PASS_BITS):
@@ -97,7 +98,7 @@ def grow(rows: DataFrame, dimensions: list[str], shards: int) -> list[list[Split
                 wanted[node] -= end.before
                 cuts[node] = end.bucket << finer
                 # A single row, or a bucket within a ten-thousandth of a shard, goes to the nearer side as a whole.
-                if finer == 0 or end.rows == 1 or end.bytes * parts[node] <= size[node] / 10_000:
+                if finer == 0 or end.rows == 1 or end.bytes * len(parts[node]) <= size[node] / 10_000:
                     open_parts.discard(node)
                     if wanted[node] * 2 >= end.bytes:
                         cuts[node] += 1 << finer
@@ -105,7 +106,7 @@ def grow(rows: DataFrame, dimensions: list[str], shards: int) -> list[list[Split
         for node in sorted(wanted):
             level.append(Split(node, dimensions[wide.get(node, 0)], cuts[node], following, following + 1))
             k = parts.pop(node)
-            parts |= {following: k // 2, following + 1: k - k // 2}
+            parts |= {following: k[: len(k) // 2], following + 1: k[len(k) // 2 :]}
             following += 2
         levels.append(level)
         placed = descend(placed, [level], dimensions)
@@ -126,14 +127,16 @@ def descend(rows: DataFrame, levels: list[list[Split]], dimensions: list[str]) -
     return rows
 
 
-def shard(rows: DataFrame, dimensions: Mapping[str, Column], tie: Column, shards: int) -> DataFrame:
+def shard(rows: DataFrame, dimensions: Mapping[str, Column], tie: Column, room: int | Sequence[float]) -> DataFrame:
     """``rows`` (with a ``size``) with their ``shard``, numbered from 0 in the order of the tree's leaves.
 
-    Empty input gives no rows.  With fewer rows than shards some shards stay empty.
+    ``room`` is the number of equal shards, or the share of the bytes for each.
+    Empty input gives no rows.  With fewer rows than shards some shards stay
+    empty.  A column named ``shard`` is replaced; other columns may have any name.
     """
     names = list(dimensions)
     placed = coded(rows, dimensions, tie)
-    levels = grow(placed, names, shards)
+    levels = grow(placed, names, [1.0] * room if isinstance(room, int) else room)
     splits = {s.node: s for level in levels for s in level}
 
     def leaves(node: int) -> list[int]:
@@ -141,32 +144,66 @@ def shard(rows: DataFrame, dimensions: Mapping[str, Column], tie: Column, shards
 
     numbers = rows.sparkSession.createDataFrame([(n, i) for i, n in enumerate(leaves(0))], "node int, shard int")
     placed = descend(placed.withColumn("node", F.lit(0)), levels, names)
-    return placed.join(F.broadcast(numbers), "node").drop("node", "code")
+    return placed.join(F.broadcast(numbers), "node").select(*columns_except(rows, "shard", of="row"), "shard")
+
 
+def place_groups(rows: DataFrame, key: str, shards: int, share: float = 0.05) -> tuple[dict[int, int | None], list[float]]:
+    """Shards for the large groups of equal ``key``, and the bytes that they leave in every shard.
 
-def heavy_texts(rows: DataFrame, key: str, shards: int, share: float = 0.05) -> DataFrame:
-    """Values of ``key`` that hold more than ``share`` of a shard's bytes: at most ``shards / share`` rows."""
+    A group is large when it holds more than ``share`` of a shard's bytes, so
+    at most ``shards / share`` groups are looked at.  From the largest on,
+    each goes to the emptiest shard, or to none if it doesn't fit there.
+    """
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    return rows.groupBy(key).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / shards * share).select(key)
+    groups = rows.groupBy(key).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    large = groups.where((F.col("bytes") > total / shards * share) & (F.col("n") > 1)).collect()
+    room, placed = [total / shards] * shards, {}
+    for group in sorted(large, key=lambda g: (-g.bytes, g[key])):
+        emptiest = max(range(shards), key=lambda i: room[i])
+        fits = group.bytes <= room[emptiest]
+        placed[group[key]] = emptiest if fits else None
+        room[emptiest] -= group.bytes if fits else 0
+    return placed, room
+
+
+def shard_groups(rows: DataFrame, key: str, dimensions: Sequence[str], tie: Column, shards: int) -> DataFrame:
+    """As ``shard`` over the columns ``dimensions``, but rows with an equal ``key`` share a shard wherever they fit into one.
+
+    ``key`` is a 64-bit hash; rows that are equal in it must be equal in all
+    dimensions.  Large groups are placed first, and the tree fills the room
+    that they leave.  Only groups for which no shard has room are split, in
+    the order of ``tie``.
+    """
+    placed, room = place_groups(rows, key, shards)
+    large = rows.sparkSession.createDataFrame([(k, n, True) for k, n in placed.items()], "of long, own int, large boolean")
+    marked = rows.select(F.struct("*").alias("row"), "size", F.col(key).alias("of"), tie.alias("tie")).join(
+        F.broadcast(large), "of", "left"
+    )
+    order = F.when(F.col("large"), F.col("tie")).otherwise(F.shiftrightunsigned("of", 64 - TIE_BITS))
+    inner = {name: F.col(f"row.`{name}`") for name in dimensions}
+    whole = marked.where("own IS NOT NULL").select("row", F.col("own").alias("shard"))
+    spread = shard(marked.where("own IS NULL"), inner, order, room).select("row", "shard")
+    return spread.union(whole).select(*columns_except(rows, "shard", of="row"), "shard")
 
 
-def with_slots(rows: DataFrame, order: str, blocks: int) -> DataFrame:
-    """Numbers the rows of every ``shard`` from 0 without gaps.
+def with_slots(rows: DataFrame, order: str, blocks: int, *ties: str) -> DataFrame:
+    """Numbers the rows of every ``shard`` from 0 without gaps in a column ``slot``.
 
     A shard is numbered in ``blocks`` parts by hash of ``order``; each part
     starts where the parts before it end, so no task numbers a whole shard.
+    ``ties`` order the rows that are equal in ``order``.
     """
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(order), F.lit(blocks)).cast("int"))
+    block = F.pmod(F.xxhash64(order), F.lit(blocks)).cast("int")
+    packed = rows.select(F.struct("*").alias("row"), "shard", block.alias("block"))
     earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy("shard", "block")
+        packed.groupBy("shard", "block")
         .agg(F.count("*").alias("n"))
         .select("shard", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     )
-    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy(order)) - 1
+    within = Window.partitionBy("shard", "block").orderBy(*(f"row.`{c}`" for c in (order, *ties)))
     return (
-        rows.withColumn("place", place.cast("long"))
+        packed.withColumn("place", F.row_number().over(within).cast("long") - 1)
         .join(starts, ["shard", "block"])
-        .withColumn("slot", F.col("start") + F.col("place"))
-        .drop("block", "place", "start")
+        .select(*columns_except(rows, "slot", of="row"), (F.col("start") + F.col("place")).alias("slot"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
@@ -35,6 +35,7 @@ def byte_count(text: Column | str) -> Column:
     return F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("long")
 
 
-def fraction(*parts: Column | str, seed: int = 0) -> Column:
-    """A number in [0, 1) that depends on ``parts`` and ``seed`` alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 11) / F.lit(float(1 << 53))
+def columns_except(df: DataFrame, *names: str, of: str | None = None) -> list[Column]:
+    """The columns of ``df`` but for ``names``, which the caller adds anew; ``of`` is an alias or struct that holds them."""
+    added = {n.lower() for n in names}
+    return [F.col(f"{of}.`{c}`" if of else f"`{c}`") for c in df.columns if c.lower() not in added]

@@ -2,6 +2,8 @@
 
 A text is cut where white space follows something else.  A byte-level tokenizer
 never joins characters across such a place, so the counts of the parts add up.
+Long stretches without white space, such as Chinese prose, are also cut between
+two characters whose adjoining bytes stand next to each other in no token.
 The parts are the leaves of a tree of sums per document.  An edit touches the
 leaves it overlaps and those whose border it might remove; only these are
 encoded again, and the sums above them follow.
@@ -12,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A safe place to cut: before a space or line feed that follows something other than white space.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
-#: Pre-tokens in a leaf, and remembered pre-token counts.
+#: Parts in a leaf, characters from which a part is cut further and the least that is cut off it, and remembered counts.
 LEAF = 64
+LONG = 256
+SHORT = 32
 REMEMBERED = 500_000
 
 TREE = "struct<lengths: array<int>, sums: array<int>>"
@@ -35,30 +39,53 @@ def rank_file(path: str | None) -> bytes:
         return f.read()
 
 
-def counter(ranks: bytes) -> Callable[[str], int]:
-    """Counts the tokens of a pre-token, remembering frequent ones."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    known: dict[str, int] = {}
+class Vocabulary:
+    """Counts the tokens of a text's parts, remembering frequent ones."""
 
-    def count(part: str) -> int:
-        n = known.get(part)
+    def __init__(self, ranks: bytes):
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.known: dict[str, int] = {}
+        #: Neighbouring bytes within some token, both beyond ASCII.
+        self.joined = {pair for token in table for pair in zip(token, token[1:]) if min(pair) > 127}
+
+    def count(self, part: str) -> int:
+        n = self.known.get(part)
         if n is None:
-            n = len(encoding.encode_ordinary(part))
-            if len(known) >= REMEMBERED:
-                known.clear()
+            n = len(self.encoding.encode_ordinary(part))
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
             if len(part) < 50:
-                known[part] = n
+                self.known[part] = n
         return n
 
-    return count
-
-
-def leaves(text: str, count: Callable[[str], int]) -> tuple[list[int], list[int]]:
+    def parts(self, text: str) -> list[str]:
+        """``text`` in parts whose tokens add up to those of the text."""
+        parts = CUT.split(text)
+        if all(len(part) <= LONG for part in parts):
+            return parts
+        return [piece for part in parts for piece in (self.pieces(part) if len(part) > LONG else [part])]
+
+    def pieces(self, part: str) -> list[str]:
+        """A long part, cut between letters or signs beyond ASCII that no token can join."""
+        places, last = [0], 0
+        for i in range(SHORT, len(part)):
+            if i - last >= SHORT and self.apart(part[i - 1], part[i]):
+                places.append(i)
+                last = i
+        return [part[a:b] for a, b in zip(places, [*places[1:], len(part)], strict=True)]
+
+    def apart(self, left: str, right: str) -> bool:
+        if left < "\x80" or right < "\x80" or left.isspace() or right.isspace():
+            return False
+        return (left.encode()[-1], right.encode()[0]) not in self.joined
+
+
+def leaves(text: str, vocabulary: Vocabulary) -> tuple[list[int], list[int]]:
     """Characters and tokens of every leaf of ``text``."""
-    parts = CUT.split(text)
+    parts = vocabulary.parts(text)
     groups = [parts[i : i + LEAF] for i in range(0, len(parts), LEAF)]
-    return [sum(map(len, g)) for g in groups], [sum(map(count, g)) for g in groups]
+    return [sum(map(len, g)) for g in groups], [sum(map(vocabulary.count, g)) for g in groups]
 
 
 def tree(lengths: list[int], counts: list[int]) -> dict[str, list[int]]:
@@ -73,7 +100,7 @@ def total(node: dict[str, list[int]]) -> int:
     return node["sums"][1]
 
 
-def edit(text: str, node: dict[str, list[int]], start: int, end: int, new: str, count: Callable[[str], int]):
+def edit(text: str, node: dict[str, list[int]], start: int, end: int, new: str, vocabulary: Vocabulary):
     """The text with characters ``start`` to ``end`` replaced by ``new``, its tree, and how many characters were encoded.
 
     Positions beyond the text mean its end.
@@ -92,12 +119,15 @@ def edit(text: str, node: dict[str, list[int]], start: int, end: int, new: str,
         at += length
     edited = text[:start] + new + text[end:]
     region = text[begin:start] + new + text[end:stop]
-    if len(region) > 16 * LEAF * 8 * (last - first + 1):  # outgrown: lay out this text's leaves anew
-        return edited, tree(*leaves(edited, count)), len(edited)
-    lengths[first : last + 1] = [len(region)] + [0] * (last - first)
     n = len(lengths)
-    for i in range(first, last + 1):
-        sums[n + i] = sum(map(count, CUT.split(region))) if i == first else 0
+    parts = vocabulary.parts(region)
+    if len(parts) > 2 * LEAF * (last - first + 1):  # Too much for these leaves: more are put in, the others keep their counts.
+        new_lengths, new_counts = leaves(region, vocabulary)
+        lengths[first : last + 1] = new_lengths
+        return edited, tree(lengths, sums[n : n + first] + new_counts + sums[n + last + 1 :]), len(region)
+    emptied = [0] * (last - first)
+    lengths[first : last + 1] = [len(region), *emptied]
+    sums[n + first : n + last + 1] = [sum(map(vocabulary.count, parts)), *emptied]
     for i in range(first, last + 1):
         up = (n + i) // 2
         while up:
@@ -116,9 +146,9 @@ def count_tokens(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     docs = docs.drop("n_tokens", "token_tree")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(vocabulary.value)
+        words = Vocabulary(vocabulary.value)
         for batch in batches:
-            trees = [tree(*leaves(t or "", count)) for t in batch.column("text").to_pylist()]
+            trees = [tree(*leaves(t or "", words)) for t in batch.column("text").to_pylist()]
             yield with_columns(batch, n_tokens=pa.array(map(total, trees), pa.int64()), token_tree=pa.array(trees, TREE_ARROW))
 
     return docs.mapInArrow(build, extended(docs, f"n_tokens long, token_tree {TREE}"))
@@ -136,13 +166,13 @@ def apply_edits(counted: DataFrame, ranks: str | None = None) -> DataFrame:
     counted = counted.drop("encoded")
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(vocabulary.value)
+        words = Vocabulary(vocabulary.value)
         for batch in batches:
             texts, trees, encoded = batch.column("text").to_pylist(), batch.column("token_tree").to_pylist(), []
             for i, edits in enumerate(batch.column("edits").to_pylist()):
                 work = 0
                 for e in edits or []:
-                    texts[i], trees[i], n = edit(texts[i] or "", trees[i], e["start"], e["end"], e["text"] or "", count)
+                    texts[i], trees[i], n = edit(texts[i] or "", trees[i], e["start"], e["end"], e["text"] or "", words)
                     work += n
                 encoded.append(work)
             changed = {"text": pa.array(texts, pa.string()), "token_tree": pa.array(trees, TREE_ARROW)}
