@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from folio.sources.html_cards import page_cards
-from folio.sources.pages import card_classes, crawl_report, listing_cards, product_cards
+from folio.sources.pages import card_classes, crawl_report, listing_cards, product_cards, spread
 
 
 def card(title="T", href="catalogue/t/index.html", price="£1.00", avail="In stock", rating_class="star-rating One",
@@ -136,3 +138,15 @@ def test_product_cards_and_classes(spark):
     classes = card_classes(pages)
     assert classes.count() == 22
     assert classes.filter("class_text = 'star-rating One'").count() == 22
+
+
+def test_pages_of_a_stream_are_spread(spark, scratch):
+    pages, rows = _pages(spark)
+    pages.coalesce(1).write.parquet(f"{scratch}/pages")
+    stream = spread(spark.readStream.schema(pages.schema).parquet(f"{scratch}/pages"))
+    placed = stream.select("page_id", F.spark_partition_id().alias("part"))
+    writer = placed.writeStream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True)
+    writer.start(f"{scratch}/placed", format="parquet").awaitTermination()
+    placed = spark.read.parquet(f"{scratch}/placed")
+    assert placed.count() == len(rows)
+    assert placed.select("part").distinct().count() > 1
