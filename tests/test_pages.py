@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from folio.sources.html_cards import page_cards
-from folio.sources.pages import card_classes, crawl_report, listing_cards, product_cards, spread
+from folio.sources.pages import PIECE, card_classes, crawl_report, listing_cards, parsed_pieces, product_cards, spread
 
 
 def card(title="T", href="catalogue/t/index.html", price="£1.00", avail="In stock", rating_class="star-rating One",
@@ -140,6 +141,14 @@ def test_product_cards_and_classes(spark):
     assert classes.filter("class_text = 'star-rating One'").count() == 22
 
 
+def test_parsed_pages_leave_in_small_pieces():
+    html = page(card()) + " " * (PIECE // 3)
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(8)), "html": [html] * 7 + [None]})
+    pieces = list(parsed_pieces([batch, batch.slice(0, 0)]))
+    assert [p.column("page_id").to_pylist() for p, _ in pieces] == [[0, 1, 2], [3, 4, 5], [6, 7]]
+    assert [[len(c) for c in cards] for _, cards in pieces] == [[1, 1, 1], [1, 1, 1], [1, 0]]
+
+
 def test_pages_of_a_stream_are_spread(spark, scratch):
     pages, rows = _pages(spark)
     pages.coalesce(1).write.parquet(f"{scratch}/pages")
