@@ -4,8 +4,8 @@
   folder is written; a filled one is left as is),
 * overwrite: a full refresh,
 * partitioned: a full refresh split into one folder per value,
-* compacted: a fixed number of data files (``repartition``, so the
-  computation upstream stays parallel),
+* compacted: a fixed number of data files; the computation upstream stays
+  parallel, and a single file is put together from compressed parts,
 * versioned: a full refresh that readers see only once it is complete; read
   such a target with ``folio.sinks.versions.read_version``,
 * mirrored: the same result to several destinations, computed once.
@@ -25,11 +25,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from folio.sinks.storage import holds_anything
+from folio.sinks.storage import folder_beside, holds_anything
 from folio.sinks.versions import begin_version, commit_version
 
 log = logging.getLogger(__name__)
 
+# Parquet options for the parts of a single file, which one task reads whole.
+SMALL_PARTS = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -43,24 +46,31 @@ class Destination:
     partition_by: tuple[str, ...] = ()
 
 
-def _shaped(df: DataFrame, files: int | None) -> DataFrame:
-    return df.repartition(files) if files else df
-
-
 def publish_overwrite(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> bool:
     """Replace whatever ``path`` held with ``df``.
 
     Without a fixed number of files, partitioned output is first rebalanced by
     its partition columns: each folder gets few files, and large ones are
-    written by several tasks.
+    written by several tasks.  A single file is written by one task, so the
+    rows are first written in parallel as compressed columns beside ``path``;
+    those are several times smaller to read than shuffled rows.
     """
-    if partition_by and not files:
-        df = df.hint("rebalance", *partition_by)
-    writer = _shaped(df, files).write.mode("overwrite")
+    if files == 1:
+        with folder_beside(df.sparkSession, path) as folder:
+            df.write.options(**SMALL_PARTS).parquet(f"{folder}/rows")
+            _write(df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows").coalesce(1), path, partition_by)
+    elif files:
+        _write(df.repartition(files), path, partition_by)
+    else:
+        _write(df.hint("rebalance", *partition_by) if partition_by else df, path, partition_by)
+    return True
+
+
+def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return True
 
 
 def publish_once(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> bool:

@@ -3,6 +3,10 @@ configuration."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +49,18 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+@contextmanager
+def folder_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder next to ``path``, hidden from readers of the parent folder and removed at the end."""
+    fs, hpath = _fs_and_path(spark, qualified(spark, path))
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent() or hpath, f"_parts-{uuid.uuid4().hex}")
+    fs.mkdirs(made)
+    try:
+        yield str(made.toString())
+    finally:
+        fs.delete(made, True)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (none when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

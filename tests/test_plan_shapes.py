@@ -7,9 +7,11 @@ import datetime as dt
 import os
 
 from conftest import data_root
+from pyspark.sql import functions as F
 
 from folio.operators.history import restrict_days
 from folio.plans import catalog, relational, snapshots, web
+from folio.sinks import publish
 from folio.sinks.snapshots import write_partitions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -58,3 +60,16 @@ def test_day_range_prunes_partitions(spark, scratch):
     plan = physical(history)
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
     assert {r.ingest_date for r in history.select("ingest_date").distinct().collect()} == {dt.date(2025, 6, 2)}
+
+
+def test_a_single_file_is_written_without_shuffling_its_rows(spark, scratch, monkeypatch):
+    plans, write = [], publish._write
+    monkeypatch.setattr(publish, "_write", lambda df, *where: (plans.append(physical(df)), write(df, *where)))
+    rows = spark.range(1000, numPartitions=4).withColumn("half", F.col("id") % 2)
+    publish.publish_overwrite(rows, f"{scratch}/lake/one", files=1)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert len([f for f in os.listdir(f"{scratch}/lake/one") if f.endswith(".parquet")]) == 1
+    assert os.listdir(f"{scratch}/lake") == ["one"]
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/lake/one").collect())) == [(i, i % 2) for i in range(1000)]
+    publish.publish_overwrite(rows.limit(0), f"{scratch}/lake/one", files=1)
+    assert spark.read.parquet(f"{scratch}/lake/one").count() == 0
