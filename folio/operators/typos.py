@@ -33,12 +33,20 @@ def typo_pairs(left: DataFrame, right: DataFrame, left_name: str, right_name: st
     Each frame has one text column; nulls match nothing.  Two such texts are
     equal after at most one character is removed from each, so an equi-join on
     hashes of the shortened texts finds every pair and brings few others
-    together; those are compared exactly.  A text of n characters gives n + 1 short rows.
+    together; those are compared exactly.  A text of n characters gives n + 1
+    rows of two numbers, the text's own short hash standing for it; only texts
+    that met another are looked up again.
     """
 
-    def keyed(texts: DataFrame, name: str) -> DataFrame:
-        distinct = texts.toDF(name).where(F.col(name).isNotNull()).distinct()
-        return distinct.select(name, F.explode(shortened_hashes(F.col(name))).alias("__key"))
+    def distinct(texts: DataFrame, name: str) -> DataFrame:
+        return texts.toDF(name).where(F.col(name).isNotNull()).distinct()
 
-    met = keyed(left, left_name).join(keyed(right, right_name), "__key")
-    return met.where(one_typo_apart(F.col(left_name), F.col(right_name))).select(left_name, right_name).distinct()
+    def keyed(texts: DataFrame, name: str, number: str) -> DataFrame:
+        return texts.select(F.hash(name).alias(number), F.explode(shortened_hashes(F.col(name))).alias("__key"))
+
+    left, right = distinct(left, left_name), distinct(right, right_name)
+    met = keyed(left, left_name, "__left").join(keyed(right, right_name, "__right"), "__key").select("__left", "__right").distinct()
+    texts = met.join(left.withColumn("__left", F.hash(left_name)), "__left").join(
+        right.withColumn("__right", F.hash(right_name)), "__right"
+    )
+    return texts.where(one_typo_apart(F.col(left_name), F.col(right_name))).select(left_name, right_name)

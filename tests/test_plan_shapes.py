@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from conftest import data_root
 from pyspark.sql import functions as F
 
 from folio.operators.history import restrict_days
+from folio.operators.typos import typo_pairs
 from folio.plans import catalog, relational, snapshots, web
 from folio.sinks import publish
 from folio.sinks.snapshots import write_partitions
@@ -62,6 +64,12 @@ def test_day_range_prunes_partitions(spark, scratch):
     assert {r.ingest_date for r in history.select("ingest_date").distinct().collect()} == {dt.date(2025, 6, 2)}
 
 
+def test_typo_candidates_are_numbers_before_texts_are_looked_up(spark):
+    texts = spark.createDataFrame([("winter",), ("wintr",)], "t string")
+    plan = typo_pairs(texts, texts, "a", "b")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[__left#\d+, __right#\d+\]", plan)
+
+
 def test_a_single_file_is_written_without_shuffling_its_rows(spark, scratch, monkeypatch):
     plans, write = [], publish._write
     monkeypatch.setattr(publish, "_write", lambda df, *where: (plans.append(physical(df)), write(df, *where)))
