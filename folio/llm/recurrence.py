@@ -142,12 +142,12 @@ def settled(blocks: DataFrame, rule: Rule, stretches: bool = False) -> DataFrame
     return blocks.groupBy("part").applyInArrow(settle, "doc_id long, kind int, found long, n long")
 
 
-def recurring(docs: DataFrame, read: Callable[[pa.RecordBatch], tuple[Entries, Notes]], rule: Rule) -> DataFrame:
-    """What ``settled`` reports on the entries that ``read`` finds in ``docs`` (with a ``text``)."""
+def recurring(docs: DataFrame, read: Callable[[pa.RecordBatch], tuple[Entries, Notes]], rule: Rule, piece: int = wordarrays.PIECE) -> DataFrame:
+    """What ``settled`` reports on the entries that ``read`` finds in ``docs`` (with a ``text``), given ``piece`` bytes of text at a time."""
     parts = part_count(docs)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wordarrays.pieces(batches):
+        for batch in wordarrays.pieces(batches, piece):
             yield dealt(*read(batch), rule, parts)
 
     return settled(docs.mapInArrow(spread, BLOCKS), rule)

@@ -31,6 +31,8 @@ SHINGLE = 5
 #: Kinds of notes about documents: their set size, an equal set read with them, a band with too few segments, and
 #: how many segments they can leave out in bands of even and of odd number.
 SIZE, EQUAL, SHORT, ROOM = 2, 3, 4, (5, 6)
+#: Bytes of text dealt to segments at a time: a set has several keys per shingle, each with its document.
+PIECE = 2 << 20
 #: Documents compared at once, and documents sent to one comparing task.
 BLOCK = 512
 TASK = 1500
@@ -212,18 +214,18 @@ def compare(group: pa.Table) -> pa.Table:
 
 
 def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents that share a segment, as ``segment`` and ``doc_id``, and the notes on all documents.
+    """Documents that share a segment, as ``segment``, ``doc_id`` and ``kept`` (see ``without_common``), and the notes on all documents.
 
     Should the segments of some document be too few for the guarantee, the
     documents of its band are dealt again with more segments.
     """
-    latest = notes = stored(recurrence.recurring(docs, segment_entries({}), recurrence.shared))
+    latest = notes = stored(recurrence.recurring(docs, segment_entries({}), recurrence.shared, PIECE))
     slack = {}
     while short := {
         r.found for r in latest.where(F.col("kind") == SHORT).select("found").distinct().collect()
     }:
         slack = {band: 4 * slack.get(band, 6) for band in short}
-        latest = stored(recurrence.recurring(docs.join(in_bands(notes, short), "doc_id", "left_semi"), segment_entries(slack), recurrence.shared))
+        latest = stored(recurrence.recurring(docs.join(in_bands(notes, short), "doc_id", "left_semi"), segment_entries(slack), recurrence.shared, PIECE))
         notes = notes.union(latest)
     members = notes.where(F.col("kind") == recurrence.FOUND).select(F.col("found").alias("segment"), "doc_id")
     return without_common(stored(members), notes), notes
@@ -243,22 +245,24 @@ def without_common(members: DataFrame, notes: DataFrame) -> DataFrame:
     """``members`` without the most common segments of each document, as many as it has room for.
 
     Of the segments that two similar documents share, the least common one
-    stays in both: each has more shared segments than it leaves out.
+    stays in both: each has more shared segments than it leaves out.  ``kept``
+    is how many segments the document is left with.
     """
     odd = F.col("segment") < 0
-    room = notes.where(F.col("kind").isin(*ROOM)).groupBy("doc_id", (F.col("kind") == ROOM[1]).alias("odd"))
-    room = room.agg(F.min("found").alias("room"))
+    room = notes.where(F.col("kind").isin(*ROOM)).groupBy("doc_id")
+    room = room.agg(*(F.min(F.when(F.col("kind") == kind, F.col("found"))).alias(c) for kind, c in zip(ROOM, ("even_room", "odd_room"), strict=True)))
     common = members.groupBy("segment").agg(F.count("*").alias("n"))
     by_use = Window.partitionBy("doc_id", "odd").orderBy(F.desc("n"), "segment")
-    ranked = members.join(common, "segment").withColumn("odd", odd).withColumn("rank", F.row_number().over(by_use))
-    return ranked.join(room, ["doc_id", "odd"]).where("rank > room").select("segment", "doc_id")
+    # Dealt by document once: the join with its room and both windows need no other shuffle.
+    used = members.join(common, "segment").repartition("doc_id").join(room, "doc_id").withColumn("odd", odd)
+    rare = used.withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") > F.when(F.col("odd"), F.col("odd_room")).otherwise(F.col("even_room")))
+    return rare.select("segment", "doc_id", F.count("*").over(Window.partitionBy("doc_id")).alias("kept"))
 
 
 def meetings(members: DataFrame) -> DataFrame:
     """Which documents are compared: those of one ``lead``, ``low`` and ``high`` with each other."""
     # The document with the most shared segments leads, so that copies of one text meet in few groups.
-    known = stored(members.groupBy("doc_id").agg((-F.count("*")).alias("fewest")))
-    leads = members.join(known, "doc_id").groupBy("segment").agg(F.min(F.struct("fewest", "doc_id"))["doc_id"].alias("lead"))
+    leads = members.groupBy("segment").agg(F.min(F.struct(-F.col("kept"), "doc_id"))["doc_id"].alias("lead"))
     pairs = stored(members.join(stored(leads), "segment").select("lead", "doc_id").distinct())
     # A large group is cut into blocks; every block meets itself and every other block once.
     groups = stored(pairs.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1"))
@@ -271,6 +275,20 @@ def meetings(members: DataFrame) -> DataFrame:
     )
 
 
+def mostly_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``doc_id`` is in ``wanted``, and about one in eight of the others.
+
+    One byte per wanted document is enough to tell, so most texts that nothing
+    is joined to need not be sent to the join.
+    """
+    size = 8 * max(1, wanted.select("doc_id").distinct().count())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(maps), bucket == F.col("bucket")).where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document of ``docs`` (``doc_id``, ``text``).
 
@@ -284,7 +302,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared = stored(meetings(stored(members)))
     tasks = max(1, -(-compared.count() // TASK))
     links = (
-        compared.join(docs, "doc_id")
+        compared.join(mostly_in(docs, compared), "doc_id")
         .withColumn("task", F.pmod(F.xxhash64("lead", "low", "high"), F.lit(tasks)))
         .groupBy("task")
         .applyInArrow(compare, "a long, b long")

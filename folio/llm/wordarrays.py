@@ -42,10 +42,10 @@ def texts(column: pa.Array) -> Texts:
     return Texts(raw, bounds - bounds[0])
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``PIECE`` bytes of ``text``; a longer text is a batch of its own."""
+def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``; a longer text is a batch of its own."""
     for batch in batches:
-        piece = texts(batch.column("text")).offsets[1:] // PIECE
+        piece = texts(batch.column("text")).offsets[1:] // size
         bounds = [0, *(np.flatnonzero(piece[1:] != piece[:-1]) + 1).tolist(), len(batch)]
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             yield batch.slice(begin, end - begin)

@@ -239,6 +239,16 @@ def test_barely_similar_texts_link_although_a_passage_is_common_to_all(spark):
     assert found == expected
 
 
+def test_texts_that_are_never_compared_mostly_stay_out_of_the_join(spark):
+    rows = spark.range(-5000, 5000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    wanted = rows.where("doc_id % 50 = 0").select("doc_id")
+    left = set_join.mostly_in(rows, wanted.union(wanted))
+    assert left.columns == rows.columns
+    assert left.join(wanted, "doc_id").count() == 200
+    assert left.count() < 2500
+    assert set_join.mostly_in(rows, wanted.limit(0)).count() == 0
+
+
 def test_passages_that_start_earlier_go(docs, empty):
     seen, expected = set(), {}
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):
