crawl_cards_stream: parse only crawls that may have changed again

Symptom: Finishing the crawls parsed the HTML of every page a second time, although the stream had parsed them all before.
Evidence: On 20,000 pages that second parse took 277 of 716 seconds of task time, and no emitted crawl had changed.
Fix: finish_crawls compares page numbers with the emitted cards first. It parses one page per emitted crawl, the one after its last cards, and whole crawls only if they are pending, had pages fetched again or go on there.
Effect: at 1 GB of input CPU 2073 -> 1813 s, shuffle 1.37 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.00 GB, longest task 129 -> 19 s, peak JVM execution memory of a task 169 -> 143 MB; at 6 GB of input CPU 9124 -> 6457 s, shuffle 8.21 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 11.75 GB, longest task 291 -> 89 s, peak JVM execution memory of a task 172 -> 186 MB; with hot keys, at 1 GB of input CPU 2022 -> 2306 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.88 GB, longest task 113 -> 145 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -164,7 +164,47 @@ def finish_crawls(pages: DataFrame, output: str) -> None:
 
     Only crawls whose cards differ from those emitted are written, so running
     it again adds nothing.  Run it while the stream is stopped.
+
+    The stream has parsed the pages already.  A crawl is parsed again only if
+    its page numbers, or the first page after its last emitted one, show that
+    its cards may differ.  What decides this is one row per crawl; it is
+    persisted, so that Spark knows its true size when it joins it to the pages.
+    """
+    emitted = read_cards(pages.sparkSession, output)
+    progress = _emitted_up_to(pages, emitted).persist()
+    progress.count()
+    following = progress.where("in_order").select("crawl_id", F.col("next_page").alias("page_no"))
+    grown = listing_cards(pages.join(following, ["crawl_id", "page_no"], "left_semi"))
+    doubtful = progress.where("NOT in_order").select("crawl_id").union(grown.select("crawl_id")).distinct().persist()
+    if doubtful.count():
+        _close_crawls(*(rows.join(doubtful, "crawl_id", "left_semi") for rows in (pages, emitted)), output)
+    doubtful.unpersist()
+    progress.unpersist()
+
+
+def _emitted_up_to(pages: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Per crawl of ``pages``: ``in_order`` and ``next_page``, the first loaded page without emitted cards.
+
+    A crawl is in order when each page with emitted cards was loaded once and
+    all of them come before ``next_page``.  If that page is missing or has no
+    complete card, the emitted cards are those of the batch cut-off rule.
     """
+    loads = F.count(F.when(F.col("page_no") <= MAX_PAGES, F.col("html"))).alias("loads")
+    arrived = pages.groupBy("crawl_id", "page_no").agg(loads)
+    with_cards = emitted.select("crawl_id", "page_no").distinct().withColumn("emitted", F.lit(True))
+    numbers = arrived.join(with_cards, ["crawl_id", "page_no"], "full").fillna({"loads": 0, "emitted": False})
+    crawls = numbers.groupBy("crawl_id").agg(
+        F.bool_and(~F.col("emitted") | (F.col("loads") == 1)).alias("once"),
+        F.max(F.when(F.col("emitted"), F.col("page_no"))).alias("last_page"),
+        F.min(F.when(~F.col("emitted") & (F.col("loads") > 0), F.col("page_no"))).alias("next_page"),
+    )
+    before = F.col("last_page") < F.coalesce("next_page", F.lit(MAX_PAGES + 1))
+    in_order = F.col("once") & F.coalesce(before, F.lit(False))
+    return crawls.select("crawl_id", "next_page", in_order.alias("in_order"))
+
+
+def _close_crawls(pages: DataFrame, emitted: DataFrame, output: str) -> None:
+    """Write the cards of those crawls of ``pages`` whose cards differ from the ``emitted`` ones."""
     cards = listing_cards(pages)
 
     def summary(rows: DataFrame, name: str) -> DataFrame:
@@ -172,7 +212,7 @@ def finish_crawls(pages: DataFrame, output: str) -> None:
         total = F.sum(F.xxhash64("page_no", *CARD_FIELDS).cast("decimal(38,0)"))
         return rows.groupBy("crawl_id").agg(F.struct(F.count("*"), total).alias(name))
 
-    both = summary(cards, "wanted").join(summary(read_cards(pages.sparkSession, output), "emitted"), "crawl_id", "full")
+    both = summary(cards, "wanted").join(summary(emitted, "emitted"), "crawl_id", "full")
     arrived = pages.select("crawl_id").distinct()
     changed = both.filter(~F.col("wanted").eqNullSafe(F.col("emitted"))).join(arrived, "crawl_id", "left_semi")
     # A crawl has at most MAX_PAGES pages of cards, so they fit one row.

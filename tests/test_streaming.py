@@ -9,6 +9,7 @@ import time
 import pytest
 
 from folio.sources.pages import listing_cards
+from folio.streaming import crawl_cards
 from folio.streaming.book_state import compact, current_state, start_upsert_stream
 from folio.streaming.crawl_cards import _ready_pages, finish_crawls, read_cards, start_card_stream
 from folio.streaming.web_quality import read_batches, running_counts, start_web_quality_stream
@@ -121,6 +122,49 @@ def test_short_crawls_and_late_pages_end_like_the_batch(spark, scratch):
     assert spark.read.parquet(output + "-closed").count() == 2
 
 
+def test_only_crawls_that_may_have_changed_are_parsed_again(spark, scratch, monkeypatch):
+    # Listing pages and emitted cards made up for the test.
+    card = (
+        '<article class="product_pod"><h3><a href="b{0}.html" title="Book {0}">b</a></h3><p class="star-rating One"></p>'
+        '<div><p class="price_color">£1.00</p><p class="instock availability">In stock</p></div></article>'
+    )
+    schema = "crawl_id long, crawl_date date, page_id long, page_no int, html string"
+    incoming, output, chk = (os.path.join(scratch, n) for n in ("in", "cards", "chk"))
+    first, empty = [(1, card.format(1)), (2, None), (3, card.format(3))], "<p></p>"
+    late = {
+        1: [(5, card.format(5))],  # after the cut-off
+        2: [(2, card.format(2))],  # a failed page loads at last
+        3: [(3, card.format(9))],  # a page fetched again
+        4: [(3, empty)],  # fetched again, now without cards: an earlier cut-off
+        5: [(4, card.format(4))],  # the empty page fetched again, now with cards
+        6: [(0, card.format(0))],  # before the listing's first page
+        None: [(1, card.format(1))],
+    }
+
+    def arrive(rows: dict, start: int) -> None:
+        pages = [(crawl, D1, start + i, *page) for i, (crawl, page) in enumerate((c, p) for c in rows for p in rows[c])]
+        spark.createDataFrame(pages, schema).write.mode("append").parquet(incoming)
+        start_card_stream(spark.readStream.schema(schema).parquet(incoming), output, chk).awaitTermination()
+
+    arrive({crawl: [*first, (4, empty)] for crawl in range(1, 7)} | {8: [*first[:2], (3, empty)]}, 0)
+    arrive(late | {7: first, 8: [(2, card.format(2))]}, 100)  # crawl 7 is still pending, crawl 8 grows at its end
+    parsed = []
+
+    def listed(pages):
+        parsed.append(sorted((r.crawl_id, r.page_no) for r in pages.collect()))
+        return listing_cards(pages)
+
+    monkeypatch.setattr(crawl_cards, "listing_cards", listed)
+    pages = spark.read.parquet(incoming)
+    finish_crawls(pages, output)
+    known = listing_cards(pages).where("crawl_id IS NOT NULL").collect()
+    assert sorted((r.crawl_id, r.page_no, r.title) for r in read_cards(spark, output).collect()) == sorted(
+        (r.crawl_id, r.page_no, r.title) for r in known
+    )
+    assert parsed[0] == [(1, 4), (5, 4), (5, 4), (8, 2), (8, 2)]
+    assert {crawl for crawl, _ in parsed[1]} == {2, 3, 4, 6, 7, 8}
+
+
 def test_a_short_crawl_closes_by_itself_and_is_forgotten(spark, scratch):
     # Listing pages made up for the test: two full pages and one that never arrives.
     card = (
