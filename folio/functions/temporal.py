shop_price_vs_own: read capture times with one match per value

Symptom: Most of the CPU time went into typing the shop records, not into joining them to the own prices.
Evidence: The two stages that type the records took 15 CPU seconds each for 537,000 records. Timed alone, reading the capture time was the costliest expression: it ran the same pattern again for each part of the text.
Fix: parse_iso_instant matches a text once and completes it by position, since text that matches has its parts at fixed places.
Effect: at 1 GB of input CPU 766 -> 445 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3580 -> 1743 s, shuffle 4.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 72 -> 24 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 726 -> 559 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,33 +10,27 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, then optionally T or space, HH:mm, :ss, a fraction of up to six
 # digits and a Z or +hh:mm offset.
 _ISO_INSTANT = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
 def parse_iso_instant(c: str | Column) -> Column:
     """ISO date-time text to a timestamp; text without an offset is UTC.
 
-    The text is matched against the accepted ISO shapes first and rewritten
-    to a complete ``yyyy-MM-ddTHH:mm:ss[.f]offset`` form, so the result does
-    not depend on the session time zone.  Unreadable text is null.
+    The text is matched against the accepted ISO shapes first and completed
+    to ``yyyy-MM-ddTHH:mm:ss[.f]offset``, so the result does not depend on the
+    session time zone.  Unreadable text is null.
+
+    Text that matches has its parts at fixed places, so one match per value is enough.
     """
     col = F.col(c) if isinstance(c, str) else c
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, _ISO_INSTANT, i)
-
-    def or_default(p: Column, default: str) -> Column:
-        return F.when(p == "", F.lit(default)).otherwise(p)
-
-    full = F.concat(
-        part(1),
-        F.lit("T"),
-        or_default(part(2), "00:00"),
-        or_default(part(3), ":00"),
-        part(4),
-        or_default(part(5), "Z"),
+    length = F.char_length(col)
+    has_seconds = F.substring(col, 17, 1) == ":"
+    to_seconds = F.when(has_seconds, col).otherwise(F.concat(F.substring(col, 1, 16), F.lit(":00"), F.substring(col, F.lit(17), length)))
+    has_offset = F.endswith(col, F.lit("Z")) | F.substring(col, -6, 1).isin("+", "-")
+    full = F.when(length == 10, F.concat(col, F.lit("T00:00:00Z"))).otherwise(
+        F.concat(to_seconds, F.when(has_offset, F.lit("")).otherwise(F.lit("Z")))
     )
     return F.when(col.rlike(_ISO_INSTANT), F.try_to_timestamp(full))
 

@@ -81,6 +81,16 @@ def test_decade(spark):
     assert one_column(spark, [1999, 2020, 1000, None], decade_of, "int") == [1990, 2020, 1000, None]
 
 
+def test_parse_iso_instant_reads_every_accepted_shape(spark):
+    parts = [(sep, sec, part, zone) for sep in "T " for sec in ("", ":14") for part in ("", ".5", ".12345", ".123456") for zone in ("", "Z", "+02:00", "-11:30")]
+    texts = [f"2025-06-01{sep}06:23{sec}{part}{zone}" for sep, sec, part, zone in parts]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_micros(parse_iso_instant("t"))).collect()
+    hours = {"": 0, "Z": 0, "+02:00": 2, "-11:30": -11.5}
+    start = dt.datetime(2025, 6, 1, 6, 23, tzinfo=dt.timezone.utc).timestamp()
+    expected = [round((start + (14 if sec else 0) - hours[zone] * 3600) * 10**6) + round(float(f"0{part or '.0'}") * 10**6) for _, sec, part, zone in parts]
+    assert [tuple(r) for r in got] == list(zip(texts, expected))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
 def test_parse_iso_instant_is_utc_in_any_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)

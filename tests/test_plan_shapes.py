@@ -10,6 +10,7 @@ import re
 from conftest import data_root
 from pyspark.sql import functions as F
 
+from folio.functions import parse_iso_instant
 from folio.operators.history import restrict_days
 from folio.operators.typos import typo_pairs
 from folio.plans import catalog, relational, snapshots, web
@@ -64,6 +65,12 @@ def test_day_range_prunes_partitions(spark, scratch):
     assert {r.ingest_date for r in history.select("ingest_date").distinct().collect()} == {dt.date(2025, 6, 2)}
 
 
+def test_capture_times_are_matched_once(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("t"))
+    plan = texts.select(parse_iso_instant("t").alias("at"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("(?i)rlike|regexp", plan)) == 1
+
+
 def test_typo_candidates_are_numbers_before_texts_are_looked_up(spark):
     texts = spark.createDataFrame([("winter",), ("wintr",)], "t string")
     plan = typo_pairs(texts, texts, "a", "b")._jdf.queryExecution().optimizedPlan().toString()
