@@ -13,6 +13,21 @@ def shortened_hashes(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(text)), shorter))
 
 
+def intact_parts(text: Column, length: Column) -> Column:
+    """Three hashes of what ``text`` holds around a third of its characters, its partner having ``length`` characters.
+
+    The thirds overlap by one character, so one of them holds the whole typing
+    error, a swap too, and around it both texts are equal.
+    """
+
+    def around(third: Column) -> Column:
+        start = F.floor(length * third / 3).cast("int")
+        end = F.least(length, F.floor(length * (third + 1) / 3).cast("int") + 1)
+        return F.xxhash64(length, third, F.left(text, start), F.right(text, length - end))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(2)), around)
+
+
 def one_typo_apart(a: Column, b: Column) -> Column:
     """True when one character is inserted, removed or replaced, or two different neighbours are swapped."""
     distance = F.levenshtein(a, b, 2)
@@ -36,6 +51,9 @@ def typo_pairs(left: DataFrame, right: DataFrame, left_name: str, right_name: st
     together; those are compared exactly.  A text of n characters gives n + 1
     rows of two numbers, the text's own short hash standing for it; only texts
     that met another are looked up again.
+
+    Texts of ``right`` that share no two thirds with any text of ``left`` are
+    left out first, at three rows each, so let ``right`` be the larger frame.
     """
 
     def distinct(texts: DataFrame, name: str) -> DataFrame:
@@ -44,9 +62,12 @@ def typo_pairs(left: DataFrame, right: DataFrame, left_name: str, right_name: st
     def keyed(texts: DataFrame, name: str, number: str) -> DataFrame:
         return texts.select(F.hash(name).alias(number), F.explode(shortened_hashes(F.col(name))).alias("__key"))
 
-    left, right = distinct(left, left_name), distinct(right, right_name)
-    met = keyed(left, left_name, "__left").join(keyed(right, right_name, "__right"), "__key").select("__left", "__right").distinct()
-    texts = met.join(left.withColumn("__left", F.hash(left_name)), "__left").join(
-        right.withColumn("__right", F.hash(right_name)), "__right"
-    )
+    left, right = distinct(left, left_name), distinct(right, right_name).withColumn("__right", F.hash(right_name))
+    size = F.char_length(left_name)
+    partners = F.flatten(F.transform(F.array(size - 1, size, size + 1), lambda n: intact_parts(F.col(left_name), n)))
+    parts = right.select("__right", F.explode(intact_parts(F.col(right_name), F.char_length(right_name))).alias("__part"))
+    alike = parts.join(left.select(F.explode(partners).alias("__part")), "__part", "left_semi").select("__right").distinct()
+    near = right.join(alike, "__right", "left_semi").select(right_name)
+    met = keyed(left, left_name, "__left").join(keyed(near, right_name, "__right"), "__key").select("__left", "__right").distinct()
+    texts = met.join(left.withColumn("__left", F.hash(left_name)), "__left").join(right, "__right")
     return texts.where(one_typo_apart(F.col(left_name), F.col(right_name))).select(left_name, right_name)

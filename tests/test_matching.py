@@ -52,6 +52,16 @@ def test_typo_pairs_are_those_of_comparing_all(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_typos_are_found_at_every_place_of_longer_texts(spark):
+    rng = random.Random(7)
+    right = ["".join(rng.choices("abé😀", k=n)) for n in range(6, 15)] * 2
+    left = {t[:i] + new + t[i + gone :] for t in right for i in range(len(t) + 1) for new, gone in (("", 1), ("b", 0), ("b", 1), (t[i : i + 2][::-1], 2))}
+    left |= {t[::-1] for t in right}
+    found = typo_pairs(spark.createDataFrame([(t,) for t in left], "t string"), spark.createDataFrame([(t,) for t in right], "t string"), "l", "r")
+    expected = {(a, b) for a, b in itertools.product(left, right) if one_typo(a, b)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def plain_groups(links) -> dict:
     """Smallest reachable key per key, by merging sets."""
     group = {}

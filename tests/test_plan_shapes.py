@@ -77,6 +77,14 @@ def test_typo_candidates_are_numbers_before_texts_are_looked_up(spark):
     assert re.search(r"Aggregate \[__left#\d+, __right#\d+\]", plan)
 
 
+def test_texts_unlike_all_others_are_left_out_before_they_are_shortened(spark):
+    texts = spark.createDataFrame([("winter",), ("wintr",)], "t string")
+    plan = typo_pairs(texts, texts, "a", "b")._jdf.queryExecution().optimizedPlan().toString()
+    shortened = plan[plan.rindex("[__key#") :]
+    assert re.search(r"Join LeftSemi, \(__right#\d+ = __right#\d+\)", shortened)
+    assert re.search(r"Join LeftSemi, \(__part#\d+L? = __part#\d+L?\)", shortened)
+
+
 def test_a_single_file_is_written_without_shuffling_its_rows(spark, scratch, monkeypatch):
     plans, write = [], publish._write
     monkeypatch.setattr(publish, "_write", lambda df, *where: (plans.append(physical(df)), write(df, *where)))
